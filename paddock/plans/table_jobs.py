@@ -21,10 +21,10 @@ from paddock.plans.queries import _database, _report, _scratch
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.sinks import writers
 from paddock.sinks.views import global_temp_view, permanent_view, temp_view
-from paddock.sources.feeds import FEEDS, PROCESSED_SCHEMAS, RAW_LAYER_TYPES, raw_columns
+from paddock.sources.feeds import FEEDS, PROCESSED_SCHEMAS, RAW_LAYER_TYPES, ddl_columns
 from paddock.sources.readers import ParquetFeeds
 
-RACE_RESULTS_COLUMNS = StructType.fromDDL(RACE_RESULTS_SCHEMA).fieldNames()
+RACE_RESULTS_COLUMNS = ddl_columns(RACE_RESULTS_SCHEMA)
 
 
 # ------------------------------------------------------------- raw layer
