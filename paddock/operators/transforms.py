@@ -60,12 +60,30 @@ def filter_batch(df: DataFrame, file_date: str) -> DataFrame:
 def affected_partitions(df: DataFrame, batch: DataFrame, col: str) -> DataFrame:
     """Every row of ``df`` whose ``col`` value occurs in ``batch``.
 
-    A left semi join on the distinct values: when ``df`` is laid out by
-    ``col`` and the value set is small, dynamic partition pruning limits the
-    scan to the touched folders; the value set is never collected."""
+    A left semi join on the distinct values, never collected; when ``df`` is
+    laid out by ``col`` and the value side is small enough to broadcast,
+    dynamic partition pruning limits the scan to the touched folders.  For
+    merges into a laid-out table use ``touched_partition_values`` and
+    ``rows_in_partitions``, which prune whatever the batch size."""
     return df.join(batch.select(col).distinct(), col, "left_semi")
 
 
+def touched_partition_values(batch: DataFrame, col: str) -> list:
+    """Distinct values of a layout column in a batch.
+
+    The list is bounded by the number of folders of the table the batch is
+    merged into (a few per drop), so it is layout metadata, not data; it lets
+    the read of the target prune folders statically whatever the batch size."""
+    return [r[0] for r in batch.select(col).distinct().collect()]
+
+
+def rows_in_partitions(df: DataFrame, col: str, values: list) -> DataFrame:
+    """Rows of the folders ``col = value``; the filter prunes folders at planning time."""
+    if not values:
+        return df.limit(0)
+    return df.filter(F.col(col).isin(values))
+
+
 def cast_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Cast (and order) columns to a target schema, as a merge into a typed table implies."""
     if isinstance(schema, str):

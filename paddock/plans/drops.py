@@ -10,6 +10,7 @@ drop that is already loaded changes nothing.
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,12 @@ from paddock.plans import reports
 from paddock.plans.ingest import load_feed
 from paddock.plans.warehouse import Warehouse
 from paddock.session import application_root, digest
-from paddock.sources.feeds import FEEDS, PROCESSED_SCHEMAS
+from paddock.sources.feeds import DEFAULT_RACES_PER_FOLDER, FEEDS, PROCESSED_SCHEMAS
 from paddock.sources.readers import ParquetFeeds
 
+# The feeds the reporting tables read.
+REPORT_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 _LOADERS: dict[str, "DropLoader"] = {}
@@ -49,10 +53,11 @@ def run_concurrently(*fns) -> None:
 
 
 class DropLoader:
-    def __init__(self, spark: SparkSession, source, root: str, data_source: str = "feed"):
+    def __init__(self, spark: SparkSession, source, root: str, data_source: str = "feed",
+                 races_per_folder: int = DEFAULT_RACES_PER_FOLDER):
         self.spark = spark
         self.source = source
-        self.wh = Warehouse(spark, root, data_source)
+        self.wh = Warehouse(spark, root, data_source, races_per_folder)
         self._drops: list[str] | None = None
 
     # ------------------------------------------------------------ calendar
@@ -71,11 +76,7 @@ class DropLoader:
     # ---------------------------------------------------------------- steps
     def ingest_drop(self, file_date: str) -> None:
         for feed in FEEDS:
-            step = f"ingest:{feed}"
-            if self.wh.is_done(file_date, step):
-                continue
-            rows, qn = load_feed(self.wh, self.source, feed, file_date)
-            self.wh.record(file_date, step, feed, row_count=rows, quarantined=qn)
+            self.ingest_feed(feed, file_date)
 
     def report_drop(self, file_date: str) -> None:
         """Refresh the four reporting tables from one drop.  race_results and
@@ -108,52 +109,59 @@ class DropLoader:
 
         run_concurrently(race_results_then_standings, calculated)
 
-    def run(self, through: str | None = None, reports: bool = False, parallel: bool = True) -> "DropLoader":
+    def run(
+        self,
+        through: str | None = None,
+        reports: bool = False,
+        parallel: bool = True,
+        feeds: Iterable[str] | None = None,
+    ) -> "DropLoader":
         """Apply every drop up to ``through`` (default: the latest) in date order.
 
-        Each feed's drops form a chain that depends only on itself, so the
-        eight chains run as concurrent Spark jobs from separate threads; the
-        reporting chain follows, starting drop ``d`` once every feed has
-        loaded ``d``.  With ``parallel=False`` everything runs in one thread."""
+        ``feeds`` limits the loads to the feeds a caller needs (default: all);
+        the reporting tables need the four dimensions and results.  Each
+        feed's drops form a chain that depends only on itself, so the chains
+        run as concurrent Spark jobs from separate threads, and a feed whose
+        drop is rejected stops only its own chain; the reporting chain starts
+        drop ``d`` once the feeds it reads have loaded ``d``."""
         drops = self.drops_through(through)
+        wanted = list(FEEDS) if feeds is None else [f for f in FEEDS if f in set(feeds)]
+        if reports:
+            wanted = [f for f in FEEDS if f in set(wanted) | set(REPORT_INPUTS)]
         if not parallel:
             for d in drops:
-                self.ingest_drop(d)
+                for feed in wanted:
+                    self.ingest_feed(feed, d)
                 if reports:
                     self.report_drop(d)
             return self
-        loaded = {(f, d): threading.Event() for f in FEEDS for d in drops}
-        failed: list[BaseException] = []
+        loaded = {(f, d): threading.Event() for f in wanted for d in drops}
+        failed: dict[str, BaseException] = {}
 
         def feed_chain(feed: str) -> None:
             for d in drops:
-                if failed:
-                    return
-                step = f"ingest:{feed}"
                 try:
-                    if not self.wh.is_done(d, step):
-                        rows, qn = load_feed(self.wh, self.source, feed, d)
-                        self.wh.record(d, step, feed, row_count=rows, quarantined=qn)
-                except BaseException as e:  # stop this chain and the report chain
-                    failed.append(e)
-                    for ev in loaded.values():
-                        ev.set()
+                    self.ingest_feed(feed, d)
+                except BaseException as e:  # this feed stops; others go on
+                    failed[feed] = e
+                    for dd in drops:
+                        loaded[(feed, dd)].set()
                     return
                 loaded[(feed, d)].set()
 
         def report_chain() -> None:
             for d in drops:
-                for f in FEEDS:
+                for f in REPORT_INPUTS:
                     loaded[(f, d)].wait()
-                if failed:
+                if any(f in failed for f in REPORT_INPUTS):
                     return
                 try:
                     self.report_drop(d)
                 except BaseException as e:
-                    failed.append(e)
+                    failed["reports"] = e
                     return
 
-        threads = [threading.Thread(target=feed_chain, args=(f,)) for f in FEEDS]
+        threads = [threading.Thread(target=feed_chain, args=(f,)) for f in wanted]
         if reports:
             threads.append(threading.Thread(target=report_chain))
         for t in threads:
@@ -161,9 +169,15 @@ class DropLoader:
         for t in threads:
             t.join()
         if failed:
-            raise failed[0]
+            raise next(iter(failed.values()))
         return self
 
+    def ingest_feed(self, feed: str, file_date: str) -> None:
+        step = f"ingest:{feed}"
+        if not self.wh.is_done(file_date, step):
+            rows, qn = load_feed(self.wh, self.source, feed, file_date)
+            self.wh.record(file_date, step, feed, row_count=rows, quarantined=qn)
+
     # --------------------------------------------------------------- tables
     def table(self, name: str) -> DataFrame:
         """Current state of a processed or reporting table."""
@@ -182,25 +196,28 @@ def load_feeds(
     through: str | None = None,
     reports_too: bool = False,
     data_source: str = "feed",
+    races_per_folder: int = DEFAULT_RACES_PER_FOLDER,
+    feeds: Iterable[str] | None = None,
 ) -> DropLoader:
     """The loader over Parquet feeds in ``feeds_dir``, brought up to date
-    through drop ``through``.  Tables live in a folder of this application
+    through drop ``through`` for the ``feeds`` asked for (default: all; the
+    reporting tables add the feeds they read).  Tables live in a folder of this application
     below the shared root, one per feed folder and target drop, so every job
     of the application reuses the loads already done."""
     source = ParquetFeeds(feeds_dir)
     app = application_root(spark)
     calendar = drop_calendar(spark, feeds_dir)
     target = through or calendar[-1]
-    root = f"{app}/{digest(feeds_dir, target, data_source)}"
+    root = f"{app}/{digest(feeds_dir, target, data_source, str(races_per_folder))}"
     with _LOCKS_GUARD:
         lock = _LOCKS.setdefault(root, threading.Lock())
     with lock:
         p = _LOADERS.get(root)
         if p is None or p.spark is not spark:
-            p = DropLoader(spark, source, root, data_source)
+            p = DropLoader(spark, source, root, data_source, races_per_folder)
             p._drops = calendar
             _LOADERS[root] = p
-        p.run(through=target, reports=reports_too)
+        p.run(through=target, reports=reports_too, feeds=feeds)
     return p
 
 

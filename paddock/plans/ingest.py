@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, parse_race_timestamp
 from paddock.operators.changes import assert_unique_keys, upsert_all
-from paddock.operators.transforms import add_lineage, affected_partitions, first_per_key
+from paddock.operators.transforms import add_lineage, first_per_key, rows_in_partitions, touched_partition_values
 from paddock.plans.warehouse import Warehouse
 from paddock.sinks.writers import overwrite_partitions, write_partitioned, write_path
 from paddock.sources.feeds import (
     FEEDS,
     PROCESSED_SCHEMAS,
+    RACE_GROUP,
     FeedSpec,
     ddl_columns,
     null_key_condition,
+    race_group_of,
     raw_columns,
 )
 
@@ -97,11 +99,17 @@ def load_dimension(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tup
 
 
 def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[int, int]:
-    """Upsert one drop of a fact feed.  Returns (rows after the load, quarantined)."""
+    """Upsert one drop of a fact feed.  Returns (rows after the load, quarantined).
+
+    The batch is cleaned and stored first (it is also the drop's record of
+    what it delivered).  Only the race-range folders the batch touches are
+    read; their next state is staged, recorded, then swapped in with a
+    dynamic partition overwrite, so a stop between the two is repaired by
+    repeating the swap."""
     spark = wh.spark
     schema = PROCESSED_SCHEMAS[spec.name]
+    stored = f"{schema}, {RACE_GROUP} BIGINT"
     target = wh.table_path(spec.name)
-    part = spec.partition_by
     step_staged = f"ingest:{spec.name}:staged"
     qn = None
     if not wh.is_done(file_date, step_staged):
@@ -110,14 +118,17 @@ def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[in
         batch = shape(spec, clean_drop(spec, raw), wh.data_source, file_date)
         overwrite_partitions(batch, wh.batch_path(spec.name), "file_date")
         batch = wh.read_drop(wh.batch_path(spec.name), schema, file_date)
-        assert_unique_keys(batch, spec.upsert_keys, f"{spec.name} drop {file_date}", rows_distinct=True)
+        if spec.reject_conflicts:
+            assert_unique_keys(batch, spec.upsert_keys, f"{spec.name} drop {file_date}", rows_distinct=True)
+        batch = batch.withColumn(RACE_GROUP, race_group_of(F.col("race_id"), wh.races_per_folder))
         if wh.exists(target):
-            current = affected_partitions(wh.read(target, schema), batch, part)
+            touched = touched_partition_values(batch, RACE_GROUP)
+            current = rows_in_partitions(wh.read(target, stored), RACE_GROUP, touched)
             merged = upsert_all(current, batch, spec.upsert_keys)
             write_path(merged, wh.staging_path(spec.name, file_date))
             wh.record(file_date, step_staged, spec.name, quarantined=qn)
         else:
-            write_partitioned(batch, target, part)
+            write_partitioned(batch, target, RACE_GROUP)
             wh.record(file_date, step_staged, spec.name, quarantined=qn)
             return _finish(wh, spec, file_date, qn, staged=False)
     return _finish(wh, spec, file_date, qn, staged=True)
@@ -125,11 +136,11 @@ def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[in
 
 def _finish(wh: Warehouse, spec: FeedSpec, file_date: str, qn: int | None, staged: bool) -> tuple[int, int]:
     schema = PROCESSED_SCHEMAS[spec.name]
+    stored = f"{schema}, {RACE_GROUP} BIGINT"
     target = wh.table_path(spec.name)
     staging = wh.staging_path(spec.name, file_date)
     if staged and wh.exists(staging):
-        merged = wh.read(staging, schema)
-        overwrite_partitions(merged, target, spec.partition_by)
+        overwrite_partitions(wh.read(staging, stored), target, RACE_GROUP)
     if qn is None:
         qn = int(wh._load_log()[(file_date, f"ingest:{spec.name}:staged")]["quarantined"] or 0)
     rows = wh.read(target, schema).count()

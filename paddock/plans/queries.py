@@ -15,28 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.functions.columns import first_word, format_date, second_word, string_concat
-from paddock.operators import history
-from paddock.operators.changes import delete_where, update_where
 from paddock.operators.checks import duplicate_keys, partition_row_counts
-from paddock.operators.transforms import first_per_key
 from paddock.plans import analysis
-from paddock.plans.drops import drop_calendar, load_feeds
-from paddock.plans.ingest import clean_drop, shape
-from paddock.plans.reports import RACE_RESULTS_SCHEMA, CALCULATED_SCHEMA
+from paddock.plans.drops import REPORT_INPUTS, load_feeds
+from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.session import application_root, digest
-from paddock.sinks import writers
-from paddock.sources.feeds import FACTS, FEEDS, PROCESSED_SCHEMAS, RAW_LAYER_TYPES, raw_columns
-from paddock.sources.readers import ParquetFeeds, scan_parquet
+from paddock.sources.feeds import FACTS, FEEDS
 
 
 # ----------------------------------------------------------------- helpers
 def _processed(spark: SparkSession, feeds_dir: str, table: str, file_date: str | None = None,
                data_source: str = "feed") -> DataFrame:
-    return load_feeds(spark, feeds_dir, through=file_date, data_source=data_source).table(table)
+    """A processed table after drop ``file_date``; only that feed is loaded."""
+    return load_feeds(spark, feeds_dir, through=file_date, data_source=data_source, feeds=[table]).table(table)
+
+
+def _reports(spark: SparkSession, feeds_dir: str, file_date: str | None = None):
+    """The loader with the reporting tables current through ``file_date``."""
+    return load_feeds(spark, feeds_dir, through=file_date, reports_too=True, feeds=REPORT_INPUTS)
 
 
 def _report(spark: SparkSession, feeds_dir: str, table: str, file_date: str | None = None) -> DataFrame:
-    return load_feeds(spark, feeds_dir, through=file_date, reports_too=True).table(table)
+    return _reports(spark, feeds_dir, file_date).table(table)
 
 
 def _scratch(spark: SparkSession, what: str) -> str:
@@ -142,7 +142,7 @@ def calculated_race_results(spark, feeds_dir, file_date=None):
 
 def touched_seasons(spark, feeds_dir):
     """Distinct seasons of each drop's race results batch."""
-    loader = load_feeds(spark, feeds_dir, reports_too=True)
+    loader = _reports(spark, feeds_dir)
     wh = loader.wh
     batches = wh.read(wh.batch_path("race_results"), RACE_RESULTS_SCHEMA)
     return batches.select("file_date", "race_year").distinct()
@@ -150,7 +150,7 @@ def touched_seasons(spark, feeds_dir):
 
 def affected_season_rows(spark, feeds_dir, file_date=None):
     """Every race_results row of the seasons that drop ``file_date`` touched."""
-    loader = load_feeds(spark, feeds_dir, reports_too=True)
+    loader = _reports(spark, feeds_dir)
     wh = loader.wh
     d = file_date or loader.last_drop()
     seasons = wh.read_drop(wh.batch_path("race_results"), RACE_RESULTS_SCHEMA, d).select("race_year").distinct()
@@ -161,7 +161,7 @@ def affected_season_rows(spark, feeds_dir, file_date=None):
 
 def merge_reconcile_counts(spark, feeds_dir):
     """Per drop: qualifying batch rows against calculated_race_results rows after it."""
-    loader = load_feeds(spark, feeds_dir, reports_too=True)
+    loader = _reports(spark, feeds_dir)
     return (
         loader.steps()
         .filter(F.col("step") == "report:calculated_race_results")
@@ -213,7 +213,7 @@ def top10_teams_by_year(spark, feeds_dir):
 # --------------------------------------------------------------- checks
 def race_row_counts(spark, feeds_dir):
     """Rows per race in each processed fact table, newest race first."""
-    loader = load_feeds(spark, feeds_dir)
+    loader = load_feeds(spark, feeds_dir, feeds=FACTS)
     out = None
     for feed in FACTS:
         part = partition_row_counts(loader.table(feed), "race_id").select(

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_when, position_score
-from paddock.operators.changes import upsert_all, upsert_columns
-from paddock.operators.transforms import affected_partitions, first_per_key
+from paddock.operators.changes import upsert_columns
+from paddock.operators.transforms import first_per_key, rows_in_partitions, touched_partition_values
 from paddock.plans.warehouse import Warehouse
 from paddock.sinks.writers import (
     delete_partition_folders,
@@ -267,7 +267,7 @@ def refresh_race_results(wh: Warehouse, file_date: str) -> None:
         seasons = batch.select("race_year").distinct()
         if current is None:
             return batch, seasons
-        cur = affected_partitions(current, batch, "race_year")
+        cur = rows_in_partitions(current, "race_year", touched_partition_values(batch, "race_year"))
         keys = batch.filter(F.col("driver_name").isNotNull()).select("driver_name", "race_id")
         nxt = cur.join(keys, ["driver_name", "race_id"], "left_anti").unionByName(batch)
         return nxt, seasons
@@ -281,8 +281,8 @@ def touched_seasons_of(wh: Warehouse, file_date: str) -> DataFrame:
 
 def refresh_standings(wh: Warehouse, file_date: str, table: str) -> None:
     """Recompute the seasons touched by a drop and replace only those partitions."""
-    seasons = touched_seasons_of(wh, file_date)
-    rr = affected_partitions(wh.read(wh.table_path("race_results"), RACE_RESULTS_SCHEMA), seasons, "race_year")
+    seasons = touched_partition_values(touched_seasons_of(wh, file_date), "race_year")
+    rr = rows_in_partitions(wh.read(wh.table_path("race_results"), RACE_RESULTS_SCHEMA), "race_year", seasons)
     if table == "driver_standings":
         st = driver_standings_of(rr)
     else:
@@ -310,7 +310,7 @@ def refresh_calculated(wh: Warehouse, file_date: str) -> tuple[int, int]:
         seasons = batch.select("race_year").distinct()
         if current is None:
             return merge_calculated(None, batch), seasons
-        cur = affected_partitions(current, batch, "race_year")
+        cur = rows_in_partitions(current, "race_year", touched_partition_values(batch, "race_year"))
         return merge_calculated(cur, batch), seasons
 
     _staged_merge(wh, "calculated_race_results", CALCULATED_SCHEMA, file_date, "race_year", merged)

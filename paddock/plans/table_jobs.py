@@ -17,7 +17,7 @@ from paddock.operators.changes import delete_where, update_where
 from paddock.operators.history import VersionedTable
 from paddock.operators.transforms import affected_partitions
 from paddock.plans.drops import drop_calendar, load_feeds
-from paddock.plans.queries import _database, _report, _scratch
+from paddock.plans.queries import _database, _report, _reports, _scratch
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.sinks import writers
 from paddock.sinks.views import global_temp_view, permanent_view, temp_view
@@ -61,7 +61,7 @@ def raw_feed_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def races_partitioned_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Store the processed races laid out by season, then count each season as
     read back from the stored folders."""
-    races = load_feeds(spark, feeds_dir).table("races")
+    races = load_feeds(spark, feeds_dir, feeds=["races"]).table("races")
     path = _scratch(spark, "races_by_year")
     writers.write_partitioned(races, path, "race_year")
     back = spark.read.schema(StructType.fromDDL(PROCESSED_SCHEMAS["races"])).parquet(path)
@@ -80,8 +80,8 @@ def results_partition_overwrite(spark: SparkSession, feeds_dir: str, target_drop
     cal = drop_calendar(spark, feeds_dir)
     target_drop = target_drop or cal[-2]
     batch_drop = batch_drop or cal[-1]
-    before = load_feeds(spark, feeds_dir, through=target_drop).table("results")
-    latest = load_feeds(spark, feeds_dir, through=batch_drop)
+    before = load_feeds(spark, feeds_dir, through=target_drop, feeds=["results"]).table("results")
+    latest = load_feeds(spark, feeds_dir, through=batch_drop, feeds=["results"])
     wh = latest.wh
     batch = wh.read_drop(wh.batch_path("results"), PROCESSED_SCHEMAS["results"], batch_drop)
     path = _scratch(spark, "results_by_race")
@@ -153,7 +153,7 @@ def season_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
     catalog view (2000) over race results; which of them a second session sees."""
     db = _database(spark)
     rr_table = f"{db}.race_results_catalog"
-    wh = load_feeds(spark, feeds_dir, reports_too=True).wh
+    wh = _reports(spark, feeds_dir).wh
     spark.sql(f"DROP TABLE IF EXISTS {rr_table}")
     writers.register_external_table(spark, rr_table, wh.table_path("race_results"))
     rr = _race_results(spark, feeds_dir)
@@ -211,7 +211,7 @@ RESULT_CHANGE_COLUMNS = ["result_id", "race_id", "driver_id", "position", "point
 
 
 def _results_copy(spark: SparkSession, feeds_dir: str, what: str) -> tuple[str, DataFrame]:
-    results = load_feeds(spark, feeds_dir).table("results")
+    results = load_feeds(spark, feeds_dir, feeds=["results"]).table("results")
     path = _scratch(spark, what)
     writers.write_partitioned(results, path, "race_id")
     schema = StructType.fromDDL(PROCESSED_SCHEMAS["results"])
@@ -257,6 +257,6 @@ def seed_table_history(spark: SparkSession, feeds_dir: str, changed_at: datetime
     """Start version tracking for the stored races table: its rows become the
     version-0 inserts of a change table."""
     changed_at = changed_at or datetime(2024, 7, 1, tzinfo=timezone.utc)
-    races = load_feeds(spark, feeds_dir).table("races")
+    races = load_feeds(spark, feeds_dir, feeds=["races"]).table("races")
     vt = VersionedTable(spark, _scratch(spark, "races_history"), PROCESSED_SCHEMAS["races"], ["race_id"])
     return vt.seed(races, changed_at)

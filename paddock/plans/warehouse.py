@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.sinks.writers import path_exists, write_small_file
+from paddock.sources.feeds import DEFAULT_RACES_PER_FOLDER
 
 LOG_SCHEMA = (
     "file_date STRING, step STRING, table_name STRING, row_count BIGINT, quarantined BIGINT, "
@@ -32,10 +33,12 @@ LOG_SCHEMA = (
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, data_source: str = "feed"):
+    def __init__(self, spark: SparkSession, root: str, data_source: str = "feed",
+                 races_per_folder: int = DEFAULT_RACES_PER_FOLDER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_source = data_source
+        self.races_per_folder = races_per_folder
         self._done: dict[tuple[str, str], dict] | None = None
         self._log_lock = threading.Lock()
 

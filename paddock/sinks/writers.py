@@ -76,6 +76,15 @@ def overwrite_partitions(df: DataFrame, path: str, col: str | Sequence[str]) ->
     )
 
 
+def drop_partitions_and_append(spark: SparkSession, df: DataFrame, path: str, col: str) -> None:
+    """Replace the partitions present in ``df`` by removing their folders and
+    appending the new rows; the same end state as ``overwrite_partitions``.
+    The incoming values are bounded by the table's folder count."""
+    values = [str(r[0]) for r in df.select(col).distinct().collect()]
+    delete_partition_folders(spark, path, col, values)
+    clustered(df, [col]).write.mode("append").partitionBy(col).parquet(path)
+
+
 def overwrite_catalog_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace only the partitions present in ``df`` of a catalog table.
 

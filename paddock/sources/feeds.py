@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 
 DROP_COLUMN = "file_date"
 
+# Fact tables are laid out in folders by ranges of race ids: folder
+# ``race_group=g`` holds races ``g * width`` to ``(g + 1) * width - 1``.  One
+# folder per race would mean millions of tiny folders at scale; a range keeps
+# files large while an upsert still rewrites only the folders of its races.
+RACE_GROUP = "race_group"
+DEFAULT_RACES_PER_FOLDER = 256
+
+
+def race_group_of(race_id: Column, width: int) -> Column:
+    """The layout folder of a race id."""
+    return F.floor(race_id / F.lit(width)).cast("bigint")
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -31,6 +43,10 @@ class FeedSpec:
     upsert_keys: tuple[str, ...] = ()  # processed names; facts only
     partition_by: str | None = None
     derived: tuple[str, ...] = field(default=())  # processed columns computed by the shaper
+    # Whether two different rows for one key in a drop reject the drop.  Results
+    # are instead reduced to one row per race and driver, and every survivor
+    # is upserted.
+    reject_conflicts: bool = True
 
     @property
     def processed_columns(self) -> list[str]:
@@ -150,9 +166,10 @@ RESULTS = FeedSpec(
         ("fastestLapSpeed", "fastest_lap_speed"),
     ),
     upsert_keys=("result_id", "race_id"),
+    reject_conflicts=False,
     landing="results.json",
     landing_format="json_lines",
-    partition_by="race_id",
+    partition_by=RACE_GROUP,
 )
 
 PIT_STOPS = FeedSpec(
@@ -175,7 +192,7 @@ PIT_STOPS = FeedSpec(
     upsert_keys=("race_id", "driver_id", "stop"),
     landing="pit_stops.json",
     landing_format="json_multiline",
-    partition_by="race_id",
+    partition_by=RACE_GROUP,
 )
 
 LAP_TIMES = FeedSpec(
@@ -194,7 +211,7 @@ LAP_TIMES = FeedSpec(
     upsert_keys=("race_id", "driver_id", "lap"),
     landing="lap_times",
     landing_format="csv_folder",
-    partition_by="race_id",
+    partition_by=RACE_GROUP,
 )
 
 QUALIFYING = FeedSpec(
@@ -219,7 +236,7 @@ QUALIFYING = FeedSpec(
     upsert_keys=("qualify_id", "race_id"),
     landing="qualifying",
     landing_format="json_multiline_folder",
-    partition_by="race_id",
+    partition_by=RACE_GROUP,
 )
 
 # Load order of one drop: the four snapshots, then the four incremental facts.

@@ -69,3 +69,20 @@ def test_untyped_csv_and_inferred_json(spark, scratch):
     df = scan_json_inferred(spark, f"{scratch}/d.json")
     assert df.columns == ["dob", "driverId", "name"]
     assert dict(df.dtypes)["driverId"] == "bigint" and dict(df.dtypes)["dob"] == "string"
+
+
+def test_external_tables_over_raw_files(spark, scratch):
+    from paddock.sources.catalog import external_csv_table, external_json_table
+
+    write(f"{scratch}/raw/c.csv", "circuitId,circuitRef\n1,a\n2,b\n")
+    write(f"{scratch}/rawj/r.json", '[{"raceId": 1, "date": "2020-01-01"}, {"raceId": 2, "date": "\\\\N"}]')
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw_test")
+    spark.sql("DROP TABLE IF EXISTS raw_test.c")
+    spark.sql("DROP TABLE IF EXISTS raw_test.r")
+    c = external_csv_table(spark, "raw_test.c", f"{scratch}/raw", "circuitId INT, circuitRef STRING")
+    assert sorted(tuple(r) for r in c.collect()) == [(1, "a"), (2, "b")]
+    r = external_json_table(spark, "raw_test.r", f"{scratch}/rawj", "raceId INT, date DATE", multiline=True)
+    got = {row["raceId"]: row["date"] for row in r.collect()}
+    assert got[2] is None and str(got[1]) == "2020-01-01"
+    spark.sql("DROP TABLE raw_test.c")
+    assert os.path.exists(f"{scratch}/raw/c.csv")
