@@ -435,3 +435,52 @@ def young_drivers_of_nationality(spark, feeds_dir, nationality=None, born_from="
 def early_rounds_2019(spark, feeds_dir, year=2019, max_round=5):
     r = _processed(spark, feeds_dir, "races")
     return r.filter((F.col("race_year") == year) & (F.col("round") <= max_round))
+
+
+# ------------------------------------------------------ lap and stop timing
+def fastest_laps(spark, feeds_dir):
+    """Per race, the fastest timed lap with its driver; equal best times all
+    appear.  The minimum is taken per race (a window over one race's laps), so
+    a driver holding many rows costs nothing extra."""
+    laps = _processed(spark, feeds_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
+    return (
+        laps.withColumn("best", best)
+        .filter(F.col("milliseconds") == F.col("best"))
+        .select("race_id", "driver_id", "lap", "time", "milliseconds")
+    )
+
+
+def driver_season_laps(spark, feeds_dir):
+    """Per driver and season: laps timed, best and mean lap time.  The season
+    comes from the races table; the aggregate combines map-side, so the
+    driver with a tenth of all laps is reduced before the shuffle."""
+    laps = load_feeds(spark, feeds_dir, feeds=["lap_times", "races"])
+    lt = laps.table("lap_times").select("race_id", "driver_id", "milliseconds")
+    races = laps.table("races").select("race_id", "race_year")
+    return (
+        lt.join(races, "race_id")
+        .groupBy("driver_id", "race_year")
+        .agg(
+            F.count(F.lit(1)).alias("laps"),
+            F.min("milliseconds").alias("best_milliseconds"),
+            F.avg("milliseconds").alias("mean_milliseconds"),
+        )
+    )
+
+
+def stop_seconds(duration):
+    """Seconds of a pit-stop duration written as ``22.792`` or ``m:ss.fff``;
+    null for anything else."""
+    parts = F.split(duration, ":")
+    minutes_form = parts.getItem(0).try_cast("double") * 60 + parts.getItem(1).try_cast("double")
+    return F.when(F.size(parts) == 2, minutes_form).when(F.size(parts) == 1, duration.try_cast("double"))
+
+
+def pit_stop_summary(spark, feeds_dir):
+    """Per race and driver: number of stops and their total duration in seconds."""
+    stops = _processed(spark, feeds_dir, "pit_stops")
+    return stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.sum(stop_seconds(F.col("duration"))).alias("total_seconds"),
+    )

@@ -345,3 +345,23 @@ UNION ALL SELECT 'pit_stops', file_date, count(*),
        count(*) FILTER (WHERE stop IS NOT NULL AND TRY_CAST(stop AS INTEGER) IS NULL) FROM pit_stops GROUP BY file_date
 UNION ALL SELECT 'lap_times', file_date, count(*), 0 FROM lap_times GROUP BY file_date
 UNION ALL SELECT 'qualifying', file_date, count(*), 0 FROM qualifying GROUP BY file_date"""
+
+# -- lap and stop timing -----------------------------------------------------------
+FASTEST_LAPS_SQL = _with(_CALENDAR, _FACTS) + """
+SELECT raceId AS race_id, driverId AS driver_id, lap, time, milliseconds FROM lap_final
+WHERE milliseconds IS NOT NULL
+QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY raceId)"""
+
+DRIVER_SEASON_LAPS_SQL = _with(_CALENDAR, _DIMENSIONS, _FACTS) + """
+SELECT l.driverId AS driver_id, r.year AS race_year, count(*) AS laps,
+       min(l.milliseconds) AS best_milliseconds, avg(l.milliseconds) AS mean_milliseconds
+FROM lap_final l JOIN ra r ON r.raceId = l.raceId AND r.file_date = (SELECT d FROM last_drop)
+GROUP BY l.driverId, r.year"""
+
+PIT_STOP_SUMMARY_SQL = _with(_CALENDAR, _FACTS) + """
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
+       sum(CASE WHEN len(string_split(duration, ':')) = 2
+                THEN TRY_CAST(string_split(duration, ':')[1] AS DOUBLE) * 60
+                     + TRY_CAST(string_split(duration, ':')[2] AS DOUBLE)
+                WHEN len(string_split(duration, ':')) = 1 THEN TRY_CAST(duration AS DOUBLE) END) AS total_seconds
+FROM pit_final GROUP BY raceId, driverId"""
