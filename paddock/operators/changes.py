@@ -130,3 +130,11 @@ def restore_missing(target: DataFrame, earlier: DataFrame, keys: Sequence[str])
     """Insert-only merge: rows of an earlier state whose key is absent now."""
     back = earlier.select(*target.columns).join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(back)
+
+
+def latest_delivery(batches: DataFrame, keys: Sequence[str], order_col: str = "file_date") -> DataFrame:
+    """The state that upserting ``batches`` in ``order_col`` order leaves: per
+    key, every row of the latest batch that delivered it.  The latest batch
+    per key is an aggregate (combined map-side), joined back with a semi join."""
+    latest = batches.groupBy(*keys).agg(F.max(order_col).alias(order_col))
+    return batches.join(latest, list(keys) + [order_col], "left_semi")

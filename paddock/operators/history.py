@@ -15,7 +15,7 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,13 +47,16 @@ def with_change_columns(df: DataFrame, version: int, operation: str | Column, ch
 
 def as_of_version(changes: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     """The table as it stood right after ``version``: per key the latest change
-    at or before it, unless that change is a deletion.  One shuffle by key."""
+    at or before it, unless that change is a deletion.  A ``max_by``
+    aggregate per key, combined map-side, so a key changed in every version
+    costs no more than any other."""
     payload = [c for c in changes.columns if c not in META]
-    w = Window.partitionBy(*keys).orderBy(F.col("version").desc())
+    others = [c for c in payload if c not in keys]
     latest = (
         changes.filter(F.col("version") <= version)
-        .withColumn("__rn", F.row_number().over(w))
-        .filter(F.col("__rn") == 1)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*others, "operation"), F.col("version")).alias("__row"))
+        .select(*keys, "__row.*")
     )
     return latest.filter(F.col("operation") != "delete").select(*payload)
 

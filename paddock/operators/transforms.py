@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def add_lineage(df: DataFrame, data_source: str, file_date: str, now: Column | None = None) -> DataFrame:
-    """Tag rows with the source label, the drop date and the load time."""
+def add_lineage(df: DataFrame, data_source: str, file_date: str | None, now: Column | None = None) -> DataFrame:
+    """Tag rows with the source label, the drop date and the load time.  With
+    ``file_date=None`` the rows keep the drop date they carry."""
     return df.withColumns(
         {
             "data_source": F.lit(data_source),
-            "file_date": F.lit(file_date),
+            "file_date": F.lit(file_date) if file_date is not None else F.col("file_date"),
             "ingestion_date": now if now is not None else F.current_timestamp(),
         }
     )
@@ -36,19 +37,42 @@ def partition_column_last(df: DataFrame, col: str) -> DataFrame:
     return df.select(*[c for c in df.columns if c != col], col)
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key: the first by ``order``.  Rows with a null key
-    part form their own groups like any other value.  The window shuffles by
-    the key and sorts only within it, so a hot key is sorted once, never
-    gathered on the driver."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+# How one ordering column ranks rows: ascending, with nulls first or last.
+ASC_NULLS_FIRST = "asc_nulls_first"
+ASC_NULLS_LAST = "asc_nulls_last"
+DESC_NULLS_LAST = "desc_nulls_last"
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
+def _sort_part(col: str, mode: str) -> list[Column]:
+    """Struct fields that make ``min`` pick the first row under ``mode``."""
+    c = F.col(col)
+    if mode == ASC_NULLS_FIRST:
+        return [c.isNotNull(), c]
+    if mode == ASC_NULLS_LAST:
+        return [c.isNull(), c]
+    if mode == DESC_NULLS_LAST:
+        return [c.isNull(), -c]
+    raise ValueError(f"unknown order {mode!r}")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
+    """Keep one row per key: the first under ``order``, a list of
+    ``(column, mode)`` pairs (modes above; descending for numbers only).
+    Rows with a null key part form their own groups like any other value.
+
+    Implemented as a ``min_by`` aggregate over an ordering struct, which
+    combines map-side: a key holding a third of all rows is reduced in every
+    task before the shuffle instead of being sorted in a single task."""
+    others = [c for c in df.columns if c not in keys]
+    ordering = F.struct(*[p for col, mode in order for p in _sort_part(col, mode)])
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), ordering).alias("__row"))
+    return picked.select(*[F.col(k) for k in keys], "__row.*").select(*df.columns)
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Deterministic one-row-per-key.  Without an order, every column breaks ties."""
     if order is None:
-        order = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+        order = [(c, ASC_NULLS_FIRST) for c in df.columns if c not in keys]
     return first_per_key(df, keys, order)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import reports
+from paddock.plans.backfill import backfill_dimension, backfill_fact
 from paddock.plans.ingest import load_feed
 from paddock.plans.warehouse import Warehouse
 from paddock.session import application_root, digest
@@ -54,10 +55,11 @@ def run_concurrently(*fns) -> None:
 
 class DropLoader:
     def __init__(self, spark: SparkSession, source, root: str, data_source: str = "feed",
-                 races_per_folder: int = DEFAULT_RACES_PER_FOLDER):
+                 races_per_folder: int = DEFAULT_RACES_PER_FOLDER, backfill: bool = True):
         self.spark = spark
         self.source = source
         self.wh = Warehouse(spark, root, data_source, races_per_folder)
+        self.backfill = backfill
         self._drops: list[str] | None = None
 
     # ------------------------------------------------------------ calendar
@@ -129,6 +131,8 @@ class DropLoader:
         if reports:
             wanted = [f for f in FEEDS if f in set(wanted) | set(REPORT_INPUTS)]
         if not parallel:
+            for feed in wanted:
+                self.catch_up(feed, drops)
             for d in drops:
                 for feed in wanted:
                     self.ingest_feed(feed, d)
@@ -139,6 +143,13 @@ class DropLoader:
         failed: dict[str, BaseException] = {}
 
         def feed_chain(feed: str) -> None:
+            try:
+                self.catch_up(feed, drops)
+            except BaseException as e:
+                failed[feed] = e
+                for dd in drops:
+                    loaded[(feed, dd)].set()
+                return
             for d in drops:
                 try:
                     self.ingest_feed(feed, d)
@@ -172,6 +183,19 @@ class DropLoader:
             raise next(iter(failed.values()))
         return self
 
+    def catch_up(self, feed: str, drops: list[str]) -> None:
+        """Load a never-loaded feed's drops in one pass (see ``backfill``);
+        drops already recorded, or a single drop, go the drop-by-drop way."""
+        if not self.backfill or len(drops) < 2:
+            return
+        if any(self.wh.is_done(d, f"ingest:{feed}") for d in drops):
+            return
+        spec = FEEDS[feed]
+        if spec.is_fact:
+            backfill_fact(self.wh, self.source, spec, drops)
+        else:
+            backfill_dimension(self.wh, self.source, spec, drops)
+
     def ingest_feed(self, feed: str, file_date: str) -> None:
         step = f"ingest:{feed}"
         if not self.wh.is_done(file_date, step):

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, parse_race_timestamp
 from paddock.operators.changes import assert_unique_keys, upsert_all
-from paddock.operators.transforms import add_lineage, first_per_key, rows_in_partitions, touched_partition_values
+from paddock.operators.transforms import (
+    ASC_NULLS_FIRST,
+    ASC_NULLS_LAST,
+    add_lineage,
+    first_per_key,
+    rows_in_partitions,
+    touched_partition_values,
+)
 from paddock.plans.warehouse import Warehouse
 from paddock.sinks.writers import overwrite_partitions, write_partitioned, write_path
 from paddock.sources.feeds import (
@@ -31,31 +38,29 @@ def quarantine_schema(spec: FeedSpec) -> str:
     return f"{spec.schema}, file_date STRING"
 
 
-def results_dedupe_order(spec: FeedSpec) -> list[Column]:
+def results_dedupe_order(spec: FeedSpec) -> list[tuple[str, str]]:
     """Which of several results for one race and driver in a drop survives:
     lowest resultId, then lowest points (nulls last), then a null position,
     then every remaining column ascending."""
-    head = [
-        F.col("resultId").asc_nulls_last(),
-        F.col("points").asc_nulls_last(),
-        F.col("position").asc_nulls_first(),
-    ]
+    head = [("resultId", ASC_NULLS_LAST), ("points", ASC_NULLS_LAST), ("position", ASC_NULLS_FIRST)]
     used = {"resultId", "points", "position", "raceId", "driverId"}
-    rest = [F.col(c).asc_nulls_first() for c in raw_columns(spec) if c not in used]
-    return head + rest
+    return head + [(c, ASC_NULLS_FIRST) for c in raw_columns(spec) if c not in used]
 
 
 def clean_drop(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     """Rows with every key present, exact repeats once, and for results one
-    row per race and driver."""
+    row per race and driver - all within each drop (``raw`` may hold several)."""
     clean = raw.filter(~null_key_condition(spec)).dropDuplicates()
     if spec.name == "results":
-        clean = first_per_key(clean, ["raceId", "driverId"], results_dedupe_order(spec))
+        clean = first_per_key(clean, ["file_date", "raceId", "driverId"], results_dedupe_order(spec))
     return clean
 
 
-def shape(spec: FeedSpec, clean: DataFrame, data_source: str, file_date: str, now: Column | None = None) -> DataFrame:
-    """Rename to the processed columns, derive computed ones, add lineage."""
+def shape(
+    spec: FeedSpec, clean: DataFrame, data_source: str, file_date: str | None, now: Column | None = None
+) -> DataFrame:
+    """Rename to the processed columns, derive computed ones, add lineage.
+    With ``file_date=None`` each row keeps the drop it came in."""
     cols = []
     for src, dst in spec.renames:
         if spec.name == "drivers" and src == "name":
@@ -64,6 +69,8 @@ def shape(spec: FeedSpec, clean: DataFrame, data_source: str, file_date: str, no
             cols.append(F.col(src).alias(dst))
     if spec.name == "races":
         cols.append(parse_race_timestamp(F.col("date"), F.col("time")).alias("race_timestamp"))
+    if file_date is None:
+        cols.append(F.col("file_date"))
     shaped = add_lineage(clean.select(*cols), data_source, file_date, now)
     return shaped.select(*ddl_columns(PROCESSED_SCHEMAS[spec.name]))
 

@@ -388,12 +388,25 @@ def nationality_driver_counts(spark, feeds_dir, more_than=50):
 
 
 def youngest_by_nationality(spark, feeds_dir):
-    d = _processed(spark, feeds_dir, "drivers")
-    w = Window.partitionBy("nationality").orderBy(F.col("dob").desc_nulls_last())
-    return (
-        d.select("driver_id", "name", "nationality", "dob")
-        .withColumn("age_rank", F.rank().over(w))
-        .orderBy(F.col("nationality").asc_nulls_first(), "age_rank")
+    """Rank drivers within each nationality from youngest to oldest (null dob
+    last; equal dates share a rank and the next skips).
+
+    The rank of a birth date is one plus the number of drivers of the same
+    nationality born later, so it is computed on the distinct (nationality,
+    dob) pairs - at most one per day per nationality - and joined back: a
+    nationality holding a third of all drivers is never sorted row by row."""
+    d = _processed(spark, feeds_dir, "drivers").select("driver_id", "name", "nationality", "dob")
+    per_day = d.groupBy("nationality", "dob").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("nationality").orderBy(F.col("dob").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = per_day.withColumn("age_rank", (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int"))
+    joined = d.alias("d").join(
+        ranks.alias("r"),
+        F.col("d.nationality").eqNullSafe(F.col("r.nationality")) & F.col("d.dob").eqNullSafe(F.col("r.dob")),
+    )
+    return joined.select("d.driver_id", "d.name", "d.nationality", "d.dob", "r.age_rank").orderBy(
+        F.col("nationality").asc_nulls_first(), "age_rank"
     )
 
 
@@ -440,14 +453,13 @@ def early_rounds_2019(spark, feeds_dir, year=2019, max_round=5):
 # ------------------------------------------------------ lap and stop timing
 def fastest_laps(spark, feeds_dir):
     """Per race, the fastest timed lap with its driver; equal best times all
-    appear.  The minimum is taken per race (a window over one race's laps), so
-    a driver holding many rows costs nothing extra."""
+    appear.  The minimum per race is an aggregate (combined map-side), then
+    the laps at that time are found with a join, so a race or driver holding
+    many rows is never gathered in one task."""
     laps = _processed(spark, feeds_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
-    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
-    return (
-        laps.withColumn("best", best)
-        .filter(F.col("milliseconds") == F.col("best"))
-        .select("race_id", "driver_id", "lap", "time", "milliseconds")
+    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    return laps.join(best, ["race_id", "milliseconds"], "left_semi").select(
+        "race_id", "driver_id", "lap", "time", "milliseconds"
     )
 
 

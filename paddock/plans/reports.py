@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_when, position_score
 from paddock.operators.changes import upsert_columns
-from paddock.operators.transforms import first_per_key, rows_in_partitions, touched_partition_values
+from paddock.operators.transforms import ASC_NULLS_FIRST, ASC_NULLS_LAST, first_per_key, rows_in_partitions, touched_partition_values
 from paddock.plans.warehouse import Warehouse
 from paddock.sinks.writers import (
     delete_partition_folders,
@@ -112,7 +112,8 @@ def race_results_batch(joined: DataFrame) -> DataFrame:
     """One row per non-null (driver_name, race_id), the lowest result_id
     winning; rows with a null name never match anything and all stay."""
     named = joined.filter(F.col("driver_name").isNotNull())
-    named = first_per_key(named, ["driver_name", "race_id"], [F.col("result_id").asc()])
+    ties = [(c, ASC_NULLS_FIRST) for c in named.columns if c not in ("driver_name", "race_id", "result_id")]
+    named = first_per_key(named, ["driver_name", "race_id"], [("result_id", ASC_NULLS_LAST)] + ties)
     unnamed = joined.filter(F.col("driver_name").isNull())
     return named.unionByName(unnamed).select(*ddl_columns(RACE_RESULTS_SCHEMA))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.operators.changes import delete_where, update_where
+from paddock.operators.changes import delete_where, latest_delivery, update_where
 from paddock.operators.history import VersionedTable
 from paddock.operators.transforms import affected_partitions
 from paddock.plans.drops import drop_calendar, load_feeds
@@ -75,23 +75,28 @@ def read_one_season(spark: SparkSession, path: str, year: int) -> DataFrame:
 
 def results_partition_overwrite(spark: SparkSession, feeds_dir: str, target_drop: str | None = None,
                                 batch_drop: str | None = None) -> DataFrame:
-    """Replace the race partitions that a drop's cleaned results touch in a copy
-    of the results table as it stood after an earlier drop."""
+    """Replace the race partitions that a drop's cleaned results touch in a
+    table of the results as they stood after an earlier drop.
+
+    The earlier state is rebuilt from the stored per-drop batches (the latest
+    delivery per key up to that drop), then written laid out one folder per
+    race; the later drop's batch then replaces exactly its races' folders."""
     cal = drop_calendar(spark, feeds_dir)
     target_drop = target_drop or cal[-2]
     batch_drop = batch_drop or cal[-1]
-    before = load_feeds(spark, feeds_dir, through=target_drop, feeds=["results"]).table("results")
-    latest = load_feeds(spark, feeds_dir, through=batch_drop, feeds=["results"])
-    wh = latest.wh
-    batch = wh.read_drop(wh.batch_path("results"), PROCESSED_SCHEMAS["results"], batch_drop)
+    wh = load_feeds(spark, feeds_dir, through=batch_drop, feeds=["results"]).wh
+    schema = PROCESSED_SCHEMAS["results"]
+    batches = wh.read(wh.batch_path("results"), schema)
+    before = latest_delivery(batches.filter(F.col("file_date") <= F.lit(target_drop)), FEEDS["results"].upsert_keys)
+    batch = wh.read_drop(wh.batch_path("results"), schema, batch_drop)
     path = _scratch(spark, "results_by_race")
     writers.write_partitioned(before, path, "race_id")
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     mode_before = spark.conf.get(mode_key)
     writers.overwrite_partitions(batch, path, "race_id")
     assert spark.conf.get(mode_key) == mode_before
-    cols = StructType.fromDDL(PROCESSED_SCHEMAS["results"]).fieldNames()
-    return spark.read.schema(StructType.fromDDL(PROCESSED_SCHEMAS["results"])).parquet(path).select(*cols)
+    st = StructType.fromDDL(schema)
+    return spark.read.schema(st).parquet(path).select(*st.fieldNames())
 
 
 # --------------------------------------------------------- catalog tables

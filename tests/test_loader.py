@@ -85,7 +85,16 @@ def test_reports_follow_corrections(spark, feeds, scratch):
 
 
 def test_one_run_equals_drop_by_drop_and_replay_changes_nothing(spark, feeds, scratch):
-    whole = DropLoader(spark, feeds, f"{scratch}/a").run(reports=True, parallel=False)
+    whole = DropLoader(spark, feeds, f"{scratch}/a", backfill=False).run(reports=True, parallel=False)
+    backfilled = DropLoader(spark, feeds, f"{scratch}/c").run(reports=True)
+    for name in list(FEEDS) + ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]:
+        assert table_rows(whole, name) == table_rows(backfilled, name), name
+
+    def log_rows(loader):
+        log = loader.steps().filter("step NOT LIKE 'report:%'").drop("finished_at")
+        return sorted(tuple(r) for r in log.collect())
+
+    assert log_rows(whole) == log_rows(backfilled)
     for d in (D1, D2, D3):
         stepwise = DropLoader(spark, feeds, f"{scratch}/b").run(through=d, reports=True)
     for name in list(FEEDS) + ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]:
@@ -112,11 +121,12 @@ def test_resume_after_a_stop_in_the_middle_of_a_drop(spark, feeds, scratch):
         assert table_rows(resumed, name) == table_rows(clean, name), name
 
 
-def test_conflicting_rows_in_one_drop_fail_that_drop(spark, scratch):
+@pytest.mark.parametrize("backfill", [True, False])
+def test_conflicting_rows_in_one_drop_fail_that_drop(spark, scratch, backfill):
     # Two different rows for race 10, driver 1, lap 1 in one drop.
     bad = {"lap_times": [(10, 1, 1, 2, "1:35.0", 95000, D2), (10, 1, 1, 3, "1:36.0", 96000, D2)]}
     feeds = write_feeds(spark, f"{scratch}/bad", bad)
-    loader = DropLoader(spark, feeds, f"{scratch}/wh")
+    loader = DropLoader(spark, feeds, f"{scratch}/wh", backfill=backfill)
     with pytest.raises(ConflictingKeysError):
         loader.run(parallel=False)
     laps = {r["lap"]: r["milliseconds"] for r in loader.table("lap_times").collect()}

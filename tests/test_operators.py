@@ -72,9 +72,13 @@ def test_restore_missing_inserts_only_absent_keys(spark):
 
 
 def test_first_per_key_is_deterministic(spark):
-    df = spark.createDataFrame([(1, 9, "x"), (1, 3, "y"), (1, 3, "a"), (2, None, "z")], "k int, o int, v string")
-    out = first_per_key(df, ["k"], [F.col("o").asc_nulls_last(), F.col("v").asc()])
-    assert same(rows(out), [(1, 3, "a"), (2, None, "z")])
+    df = spark.createDataFrame(
+        [(1, 9, "x"), (1, 3, "y"), (1, 3, "a"), (2, None, "z"), (None, 1, "n"), (None, 0, "m")], "k int, o int, v string"
+    )
+    out = first_per_key(df, ["k"], [("o", "asc_nulls_last"), ("v", "asc_nulls_first")])
+    assert same(rows(out), [(1, 3, "a"), (2, None, "z"), (None, 0, "m")])
+    hot = spark.range(0, 5000).selectExpr("1 AS k", "id AS o", "CAST(id AS STRING) AS v")
+    assert rows(first_per_key(hot, ["k"], [("o", "desc_nulls_last")])) == [(1, 4999, "4999")]
 
 
 def test_standings_rank_ties_skip_and_null_points_rank_last(spark):
