@@ -123,3 +123,84 @@ def _rows_after_each(batches: DataFrame, keys: list[str], drops: list[str]) -> d
         total += int(by_drop.get(d, {}).get("change") or 0)
         out[d] = total
     return out
+
+
+def backfill_reports(wh: Warehouse, drops: list[str]) -> None:
+    """Build the four reporting tables from empty through ``drops`` in one pass.
+
+    race_results keeps, per (driver_name, race_id), the latest drop's joined
+    row (rows with a null name all stay); the standings are computed from it
+    for every season; a scored finish exists when its latest delivery is in
+    the top ten, with the names of the first delivery of its current top-ten
+    run and an update time unless that run is a single delivery."""
+    from paddock.plans import reports as rp
+
+    now = F.current_timestamp()
+
+    def all_drops(path: str, schema: str) -> DataFrame:
+        return wh.read(path, schema).filter(F.col("file_date").isin(drops))
+
+    results = all_drops(wh.batch_path("results"), PROCESSED_SCHEMAS["results"])
+    snaps = {d: all_drops(wh.snapshot_path(d), PROCESSED_SCHEMAS[d]) for d in ("races", "circuits", "drivers", "constructors")}
+
+    # race_results and both standings
+    joined = rp.join_race_results(results, snaps["races"], snaps["circuits"], snaps["drivers"], snaps["constructors"], None, now)
+    overwrite_partitions(rp.race_results_batch(joined), wh.batch_path("race_results"), "file_date")
+    rr_batches = all_drops(wh.batch_path("race_results"), rp.RACE_RESULTS_SCHEMA)
+    named = latest_delivery(rr_batches.filter(F.col("driver_name").isNotNull()), ["driver_name", "race_id"])
+    final_rr = named.unionByName(rr_batches.filter(F.col("driver_name").isNull()))
+    write_partitioned(final_rr, wh.table_path("race_results"), "race_year")
+    rr = wh.read(wh.table_path("race_results"), rp.RACE_RESULTS_SCHEMA)
+    write_partitioned(rp.driver_standings_of(rr), wh.table_path("driver_standings"), "race_year")
+    write_partitioned(rp.constructor_standings_of(rr), wh.table_path("constructor_standings"), "race_year")
+
+    # calculated_race_results
+    cb = rp.calculated_batch(results, snaps["races"], snaps["drivers"], snaps["constructors"], None)
+    overwrite_partitions(cb, wh.batch_path("calculated_race_results"), "file_date")
+    events = all_drops(wh.batch_path("calculated_race_results"), rp.CALCULATED_BATCH_SCHEMA).withColumn(
+        "q", F.coalesce(rp.qualifies(F.col("position")), F.lit(False))
+    )
+    keys = ["driver_id", "race_id"]
+    per_key = events.groupBy(*keys).agg(
+        F.max("file_date").alias("last_fd"),
+        F.max(F.when(~F.col("q"), F.col("file_date"))).alias("broken_at"),
+        F.max_by(F.struct("position", "points"), F.col("file_date")).alias("last"),
+    ).filter(F.col("last_fd") > F.coalesce(F.col("broken_at"), F.lit("")))
+    run = events.join(per_key.select(*keys, "broken_at"), keys).filter(
+        F.col("file_date") > F.coalesce(F.col("broken_at"), F.lit(""))
+    )
+    first = run.groupBy(*keys).agg(
+        F.min_by(F.struct("race_year", "team_name", "driver_name"), F.col("file_date")).alias("first"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    calc = per_key.join(first, keys).select(
+        F.col("first.race_year").alias("race_year"),
+        F.col("first.team_name").alias("team_name"),
+        "driver_id",
+        F.col("first.driver_name").alias("driver_name"),
+        "race_id",
+        F.col("last.position").alias("position"),
+        F.col("last.points").alias("points"),
+        (F.lit(11) - F.col("last.position")).cast("int").alias("calculated_points"),
+        now.alias("created_date"),
+        F.when(F.col("deliveries") > 1, now).cast("timestamp").alias("updated_date"),
+    )
+    write_partitioned(calc, wh.table_path("calculated_race_results"), "race_year")
+
+    # per-drop checks: qualifying batch rows, and table rows after each drop
+    # (a delivery changes the count by whether the key exists after it minus before)
+    w = Window.partitionBy(*keys).orderBy("file_date")
+    exists = F.col("q").cast("int")
+    delta = events.withColumn("delta", exists - F.coalesce(F.lag(exists).over(w), F.lit(0)))
+    stats = _per_drop(delta, change=F.sum("delta"), batch_rows=F.count(F.when(F.col("q"), F.lit(1))))
+    total = 0
+    for d in drops:
+        s = stats.get(d, {})
+        total += int(s.get("change") or 0)
+        wh.record(d, "report:race_results:batch", "race_results")
+        wh.record(d, "report:race_results", "race_results")
+        wh.record(d, "report:driver_standings", "driver_standings")
+        wh.record(d, "report:constructor_standings", "constructor_standings")
+        wh.record(d, "report:calculated_race_results:batch", "calculated_race_results")
+        wh.record(d, "report:calculated_race_results", "calculated_race_results",
+                  row_count=total, batch_rows=int(s.get("batch_rows") or 0))

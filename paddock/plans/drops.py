@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import reports
-from paddock.plans.backfill import backfill_dimension, backfill_fact
+from paddock.plans.backfill import backfill_dimension, backfill_fact, backfill_reports
 from paddock.plans.ingest import load_feed
 from paddock.plans.warehouse import Warehouse
 from paddock.session import application_root, digest
@@ -133,6 +133,8 @@ class DropLoader:
         if not parallel:
             for feed in wanted:
                 self.catch_up(feed, drops)
+            if reports and self.reports_from_empty(drops):
+                backfill_reports(self.wh, drops)
             for d in drops:
                 for feed in wanted:
                     self.ingest_feed(feed, d)
@@ -161,6 +163,17 @@ class DropLoader:
                 loaded[(feed, d)].set()
 
         def report_chain() -> None:
+            if self.reports_from_empty(drops):
+                for d in drops:
+                    for f in REPORT_INPUTS:
+                        loaded[(f, d)].wait()
+                if any(f in failed for f in REPORT_INPUTS):
+                    return
+                try:
+                    backfill_reports(self.wh, drops)
+                except BaseException as e:
+                    failed["reports"] = e
+                    return
             for d in drops:
                 for f in REPORT_INPUTS:
                     loaded[(f, d)].wait()
@@ -183,6 +196,15 @@ class DropLoader:
             raise next(iter(failed.values()))
         return self
 
+    def reports_from_empty(self, drops: list[str]) -> bool:
+        """Whether the reporting tables can be built in one pass: several
+        drops and none of them reported yet."""
+        if not self.backfill or len(drops) < 2:
+            return False
+        return not any(
+            self.wh.is_done(d, f"report:{t}") for d in drops for t in ("race_results", "calculated_race_results")
+        )
+
     def catch_up(self, feed: str, drops: list[str]) -> None:
         """Load a never-loaded feed's drops in one pass (see ``backfill``);
         drops already recorded, or a single drop, go the drop-by-drop way."""

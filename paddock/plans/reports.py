@@ -58,35 +58,52 @@ REPORTS = ("race_results", "driver_standings", "constructor_standings", "calcula
 
 
 # ---------------------------------------------------------------- pure steps
+def _on(key: str, by_drop: bool) -> list[str]:
+    return [key, "file_date"] if by_drop else [key]
+
+
 def join_race_results(
     results: DataFrame,
     races: DataFrame,
     circuits: DataFrame,
     drivers: DataFrame,
     constructors: DataFrame,
-    file_date: Column,
+    file_date: Column | None,
     now: Column | None = None,
 ) -> DataFrame:
     """Denormalize results (processed columns) with the dimension snapshots.
 
     Inner joins on ids: a result with an unknown race, circuit, driver or team
-    is left out.  The fact side goes first; the dimension sides are small per
-    drop and Spark broadcasts them when their measured size allows."""
+    is left out.  With ``file_date=None`` the inputs hold several drops and
+    every join also matches the drop, so each result meets the snapshots of
+    the drop that delivered it.  The fact side goes first; the dimension
+    sides are small per drop and Spark broadcasts them when their measured
+    size allows."""
+    by_drop = file_date is None
+    extra = ["file_date"] if by_drop else []
     r = results.select(
-        "result_id", "race_id", "driver_id", "constructor_id", "grid", "time", "fastest_lap", "points", "position"
+        "result_id", "race_id", "driver_id", "constructor_id", "grid", "time", "fastest_lap", "points", "position",
+        *extra,
     )
     ra = races.select(
-        "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"), "circuit_id"
+        "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
+        "circuit_id", *extra,
     )
-    ci = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
+    ci = circuits.select("circuit_id", F.col("location").alias("circuit_location"), *extra)
     dr = drivers.select(
         "driver_id",
         F.col("name").alias("driver_name"),
         F.col("number").alias("driver_number"),
         F.col("nationality").alias("driver_nationality"),
+        *extra,
+    )
+    co = constructors.select("constructor_id", F.col("name").alias("team"), *extra)
+    j = (
+        r.join(ra, _on("race_id", by_drop))
+        .join(ci, _on("circuit_id", by_drop))
+        .join(dr, _on("driver_id", by_drop))
+        .join(co, _on("constructor_id", by_drop))
     )
-    co = constructors.select("constructor_id", F.col("name").alias("team"))
-    j = r.join(ra, "race_id").join(ci, "circuit_id").join(dr, "driver_id").join(co, "constructor_id")
     return j.select(
         "result_id",
         "race_id",
@@ -103,17 +120,18 @@ def join_race_results(
         "fastest_lap",
         "points",
         "position",
-        file_date.alias("file_date"),
+        (F.col("file_date") if by_drop else file_date).alias("file_date"),
         (now if now is not None else F.current_timestamp()).alias("created_date"),
     )
 
 
 def race_results_batch(joined: DataFrame) -> DataFrame:
-    """One row per non-null (driver_name, race_id), the lowest result_id
-    winning; rows with a null name never match anything and all stay."""
+    """One row per drop and non-null (driver_name, race_id), the lowest
+    result_id winning; rows with a null name never match anything and all stay."""
     named = joined.filter(F.col("driver_name").isNotNull())
-    ties = [(c, ASC_NULLS_FIRST) for c in named.columns if c not in ("driver_name", "race_id", "result_id")]
-    named = first_per_key(named, ["driver_name", "race_id"], [("result_id", ASC_NULLS_LAST)] + ties)
+    keys = ["file_date", "driver_name", "race_id"]
+    ties = [(c, ASC_NULLS_FIRST) for c in named.columns if c not in keys + ["result_id"]]
+    named = first_per_key(named, keys, [("result_id", ASC_NULLS_LAST)] + ties)
     unnamed = joined.filter(F.col("driver_name").isNull())
     return named.unionByName(unnamed).select(*ddl_columns(RACE_RESULTS_SCHEMA))
 
@@ -147,18 +165,22 @@ def constructor_standings_of(race_results: DataFrame) -> DataFrame:
 
 
 def calculated_batch(
-    results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame, file_date: Column
+    results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame, file_date: Column | None
 ) -> DataFrame:
-    """A drop's results joined to its driver, team and race snapshots."""
-    r = results.select("race_id", "driver_id", "constructor_id", "position", "points")
+    """Results joined to the driver, team and race snapshots of their drop
+    (``file_date=None``: the inputs hold several drops, matched by drop)."""
+    by_drop = file_date is None
+    extra = ["file_date"] if by_drop else []
+    r = results.select("race_id", "driver_id", "constructor_id", "position", "points", *extra)
     j = (
-        r.join(drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id")
-        .join(constructors.select("constructor_id", F.col("name").alias("team_name")), "constructor_id")
-        .join(races.select("race_id", "race_year"), "race_id")
+        r.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *extra), _on("driver_id", by_drop))
+        .join(constructors.select("constructor_id", F.col("name").alias("team_name"), *extra),
+              _on("constructor_id", by_drop))
+        .join(races.select("race_id", "race_year", *extra), _on("race_id", by_drop))
     )
     return j.select(
         "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
-        file_date.alias("file_date"),
+        (F.col("file_date") if by_drop else file_date).alias("file_date"),
     )
 
 

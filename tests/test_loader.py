@@ -95,6 +95,12 @@ def test_one_run_equals_drop_by_drop_and_replay_changes_nothing(spark, feeds, sc
         return sorted(tuple(r) for r in log.collect())
 
     assert log_rows(whole) == log_rows(backfilled)
+
+    def merge_counts(loader):
+        log = loader.steps().filter("step = 'report:calculated_race_results'")
+        return sorted(tuple(r) for r in log.select("file_date", "row_count", "batch_rows").collect())
+
+    assert merge_counts(whole) == merge_counts(backfilled)
     for d in (D1, D2, D3):
         stepwise = DropLoader(spark, feeds, f"{scratch}/b").run(through=d, reports=True)
     for name in list(FEEDS) + ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]:
