@@ -3,7 +3,8 @@
 Rows of a feed arrive as files in an inbox folder, a drop possibly spread
 over several files and micro-batches, and never an older drop after a newer
 one has been processed.  A ``foreachBatch`` sink parks each micro-batch under
-``pending/<feed>/batch_id=<n>`` (overwritten if Spark replays the batch), and
+``pending/<feed>/file_date=<d>/batch_id=<n>`` (replaced if Spark replays the
+batch), so the drops present are a folder listing, not a scan, and
 applies, in date order, every parked drop that is complete: a drop is
 complete once a newer drop has been seen, or when ``seal`` is called because
 the producer says the latest one is finished.  Applying a drop runs the same
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from paddock.plans import reports
 from paddock.plans.drops import DropLoader
 from paddock.plans.ingest import load_feed
-from paddock.sinks.writers import path_exists
+from paddock.sinks.writers import list_partition_values, path_exists
 from paddock.sources.feeds import DROP_COLUMN, FEEDS, FeedSpec
 from paddock.sources.readers import ParquetFeeds
 
@@ -41,10 +42,11 @@ class PendingFeeds:
         return f"{self.root}/pending/{feed}"
 
     def read_all(self, spark: SparkSession, spec: FeedSpec) -> DataFrame:
-        st = StructType.fromDDL(f"{spec.schema}, {DROP_COLUMN} STRING")
+        st = StructType.fromDDL(f"{spec.schema}, {DROP_COLUMN} STRING, batch_id BIGINT")
+        cols = st.fieldNames()[:-1]
         if not path_exists(spark, self.path(spec.name)):
-            return spark.createDataFrame([], st)
-        return spark.read.schema(st).parquet(self.path(spec.name)).select(*st.fieldNames())
+            return spark.createDataFrame([], st).select(*cols)
+        return spark.read.schema(st).parquet(self.path(spec.name)).select(*cols)
 
     def read(self, spark: SparkSession, spec: FeedSpec, file_date: str) -> DataFrame:
         if spec.name not in self.streamed:
@@ -52,10 +54,19 @@ class PendingFeeds:
         return self.read_all(spark, spec).filter(F.col(DROP_COLUMN) == F.lit(file_date))
 
     def drops(self, spark: SparkSession, feed: str) -> list[str]:
-        """Drops parked so far for one streamed feed.  One entry per delivered
-        drop: a small calendar."""
-        dates = self.read_all(spark, FEEDS[feed]).select(DROP_COLUMN).distinct()
-        return sorted(r[0] for r in dates.collect() if r[0] is not None)
+        """Drops parked so far for one streamed feed, from the folder names."""
+        return list_partition_values(spark, self.path(feed), DROP_COLUMN)
+
+    def park(self, feed: str, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch by drop; a replayed batch replaces its own
+        folders and nothing else."""
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DROP_COLUMN, "batch_id")
+            .parquet(self.path(feed))
+        )
 
 
 def stream_feed(spark: SparkSession, inbox: str, feed: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -81,10 +92,6 @@ class DropStream:
         self.apply_drop = apply_drop
         self._lock = threading.Lock()
 
-    def _park(self, feed: str, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.pending.path(feed)}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-
     def _apply_complete(self, sealed: bool) -> None:
         with self._lock:
             spark = self.loader.spark
@@ -97,7 +104,7 @@ class DropStream:
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function of this feed's streaming query."""
-        self._park(self.feed, batch, batch_id)
+        self.pending.park(self.feed, batch, batch_id)
         self._apply_complete(sealed=False)
 
     def seal(self) -> None:
