@@ -143,3 +143,26 @@ def test_drop_read_pushes_the_filter_to_the_scan(spark, feeds):
     df = feeds.read(spark, FEEDS["results"], D1)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date," in plan
+
+
+def test_untouched_folders_keep_their_files(spark, feeds, scratch):
+    import os
+
+    root = f"{scratch}/files"
+    DropLoader(spark, feeds, root, races_per_folder=1).run(through=D2)
+    table = f"{root}/tables/results"
+
+    def files():
+        out = {}
+        for folder in sorted(os.listdir(table)):
+            if folder.startswith("race_group="):
+                out[folder] = sorted(f for f in os.listdir(f"{table}/{folder}") if f.endswith(".parquet"))
+        return out
+
+    before = files()
+    DropLoader(spark, feeds, root, races_per_folder=1).run(through=D3)
+    after = files()
+    # D3 re-delivers race 10 and delivers race 12; race 11's folder is untouched.
+    assert after["race_group=11"] == before["race_group=11"]
+    assert after["race_group=10"] != before["race_group=10"]
+    assert "race_group=12" in after and "race_group=12" not in before
