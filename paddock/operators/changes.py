@@ -36,6 +36,23 @@ def conflicting_keys(batch: DataFrame, keys: Sequence[str], rows_distinct: bool
     )
 
 
+CONFLICT = "__conflict"
+
+
+def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Collapse exact repeats and flag keys that hold different rows.
+
+    Per key, the smallest and largest row (as structs) are equal exactly when
+    every row of the key is the same, so one aggregate - combined map-side,
+    one shuffle - both removes repeats and finds conflicts.  The result has
+    one row per key plus a boolean ``__conflict`` column."""
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*others)
+    agg = df.groupBy(*keys).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+    flagged = agg.select(*keys, "__lo.*", (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias(CONFLICT))
+    return flagged.select(*df.columns, CONFLICT)
+
+
 def assert_unique_keys(batch: DataFrame, keys: Sequence[str], what: str = "batch", rows_distinct: bool = False) -> None:
     """Raise ``ConflictingKeysError`` when a non-null key has two different rows.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.changes import ConflictingKeysError, latest_delivery
+from paddock.operators.changes import CONFLICT, ConflictingKeysError, latest_delivery
 from paddock.plans.ingest import clean_drop, shape
 from paddock.plans.warehouse import Warehouse
 from paddock.sinks.writers import overwrite_partitions, write_partitioned, write_path
@@ -47,15 +47,9 @@ def _quarantine(wh: Warehouse, spec: FeedSpec, raw: DataFrame, drops: list[str])
     return {d: int(counts.get(d, {}).get("n", 0)) for d in drops}
 
 
-def _first_conflict(batches: DataFrame, keys: list[str]) -> str | None:
-    bad = (
-        batches.groupBy("file_date", *keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .agg(F.min("file_date"))
-        .first()[0]
-    )
-    return bad
+def _first_conflict(flagged: DataFrame) -> str | None:
+    """The earliest drop whose cleaning flagged a key with different rows."""
+    return flagged.filter(F.col(CONFLICT)).agg(F.min("file_date")).first()[0]
 
 
 def backfill_dimension(wh: Warehouse, source, spec: FeedSpec, drops: list[str]) -> list[str]:
@@ -65,10 +59,9 @@ def backfill_dimension(wh: Warehouse, source, spec: FeedSpec, drops: list[str])
     raw = _read_drops(spark, source, spec, drops)
     qn = _quarantine(wh, spec, raw, drops)
     overwrite_partitions(shape(spec, clean_drop(spec, raw), wh.data_source, None), wh.snapshot_path(spec.name), "file_date")
-    snaps = wh.read(wh.snapshot_path(spec.name), schema).filter(F.col("file_date").isin(drops))
-    key = [dst for src, dst in spec.renames if src in spec.raw_keys]
-    stats = _per_drop(snaps, rows=F.count(F.lit(1)), keys=F.count_distinct(*key))
-    bad = sorted(d for d, s in stats.items() if s["rows"] != s["keys"])
+    snaps = wh.read(wh.snapshot_path(spec.name), f"{schema}, {CONFLICT} BOOLEAN").filter(F.col("file_date").isin(drops))
+    stats = _per_drop(snaps, rows=F.count(F.lit(1)), conflicts=F.count(F.when(F.col(CONFLICT), F.lit(1))))
+    bad = sorted(d for d, s in stats.items() if s["conflicts"])
     good = [d for d in drops if not bad or d < bad[0]]
     if good:
         last = wh.read_drop(wh.snapshot_path(spec.name), schema, good[-1])
@@ -93,8 +86,9 @@ def backfill_fact(wh: Warehouse, source, spec: FeedSpec, drops: list[str]) -> li
     raw = _read_drops(spark, source, spec, drops)
     qn = _quarantine(wh, spec, raw, drops)
     overwrite_partitions(shape(spec, clean_drop(spec, raw), wh.data_source, None), wh.batch_path(spec.name), "file_date")
+    stored = wh.read(wh.batch_path(spec.name), f"{schema}, {CONFLICT} BOOLEAN").filter(F.col("file_date").isin(drops))
+    bad = _first_conflict(stored) if spec.reject_conflicts else None
     batches = wh.read(wh.batch_path(spec.name), schema).filter(F.col("file_date").isin(drops))
-    bad = _first_conflict(batches, keys) if spec.reject_conflicts else None
     good = [d for d in drops if bad is None or d < bad]
     if good:
         batches = batches.filter(F.col("file_date").isin(good))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, parse_race_timestamp
-from paddock.operators.changes import assert_unique_keys, upsert_all
+from paddock.operators.changes import CONFLICT, ConflictingKeysError, one_row_per_key, upsert_all
 from paddock.operators.transforms import (
     ASC_NULLS_FIRST,
     ASC_NULLS_LAST,
@@ -48,12 +48,14 @@ def results_dedupe_order(spec: FeedSpec) -> list[tuple[str, str]]:
 
 
 def clean_drop(spec: FeedSpec, raw: DataFrame) -> DataFrame:
-    """Rows with every key present, exact repeats once, and for results one
-    row per race and driver - all within each drop (``raw`` may hold several)."""
-    clean = raw.filter(~null_key_condition(spec)).dropDuplicates()
+    """Rows with every key present and one row per key within each drop
+    (``raw`` may hold several drops).  Results keep one row per race and
+    driver by the dedupe order; other feeds collapse exact repeats and flag
+    keys with different rows in ``__conflict``.  Either way one aggregate."""
+    clean = raw.filter(~null_key_condition(spec))
     if spec.name == "results":
-        clean = first_per_key(clean, ["file_date", "raceId", "driverId"], results_dedupe_order(spec))
-    return clean
+        return first_per_key(clean, ["file_date", "raceId", "driverId"], results_dedupe_order(spec))
+    return one_row_per_key(clean, ["file_date", *spec.raw_keys])
 
 
 def shape(
@@ -71,8 +73,15 @@ def shape(
         cols.append(parse_race_timestamp(F.col("date"), F.col("time")).alias("race_timestamp"))
     if file_date is None:
         cols.append(F.col("file_date"))
-    shaped = add_lineage(clean.select(*cols), data_source, file_date, now)
-    return shaped.select(*ddl_columns(PROCESSED_SCHEMAS[spec.name]))
+    flag = [F.col(CONFLICT)] if CONFLICT in clean.columns else []
+    shaped = add_lineage(clean.select(*cols, *flag), data_source, file_date, now)
+    return shaped.select(*ddl_columns(PROCESSED_SCHEMAS[spec.name]), *flag)
+
+
+def has_conflict(wh: Warehouse, path: str, schema: str, file_date: str) -> bool:
+    """Whether a stored batch flags a key with different rows (reads one column)."""
+    flagged = wh.read_drop(path, f"{schema}, {CONFLICT} BOOLEAN", file_date).filter(F.col(CONFLICT))
+    return bool(flagged.limit(1).collect())
 
 
 def quarantine(wh: Warehouse, spec: FeedSpec, raw: DataFrame, file_date: str) -> int:
@@ -91,12 +100,14 @@ def load_dimension(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tup
     qn = quarantine(wh, spec, raw, file_date)
     snap = shape(spec, clean_drop(spec, raw), wh.data_source, file_date)
     overwrite_partitions(snap, wh.snapshot_path(spec.name), "file_date")
-    snap = wh.read_drop(wh.snapshot_path(spec.name), PROCESSED_SCHEMAS[spec.name], file_date)
-    key = [dst for src, dst in spec.renames if src in spec.raw_keys]
-    # Rows are distinct, so a key is unique exactly when rows == distinct keys.
-    stats = snap.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*key).alias("keys")).first()
-    if stats["rows"] != stats["keys"]:
-        assert_unique_keys(snap, key, f"{spec.name} drop {file_date}", rows_distinct=True)
+    schema = PROCESSED_SCHEMAS[spec.name]
+    flagged = wh.read_drop(wh.snapshot_path(spec.name), f"{schema}, {CONFLICT} BOOLEAN", file_date)
+    stats = flagged.agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(CONFLICT), F.lit(1))).alias("conflicts")
+    ).first()
+    if stats["conflicts"]:
+        raise ConflictingKeysError(f"{spec.name} drop {file_date}: a key has several different rows")
+    snap = wh.read_drop(wh.snapshot_path(spec.name), schema, file_date)
     target = wh.table_path(spec.name)
     if spec.partition_by:
         write_partitioned(snap, target, spec.partition_by)
@@ -124,9 +135,9 @@ def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[in
         qn = quarantine(wh, spec, raw, file_date)
         batch = shape(spec, clean_drop(spec, raw), wh.data_source, file_date)
         overwrite_partitions(batch, wh.batch_path(spec.name), "file_date")
+        if spec.reject_conflicts and has_conflict(wh, wh.batch_path(spec.name), schema, file_date):
+            raise ConflictingKeysError(f"{spec.name} drop {file_date}: a key has several different rows")
         batch = wh.read_drop(wh.batch_path(spec.name), schema, file_date)
-        if spec.reject_conflicts:
-            assert_unique_keys(batch, spec.upsert_keys, f"{spec.name} drop {file_date}", rows_distinct=True)
         batch = batch.withColumn(RACE_GROUP, race_group_of(F.col("race_id"), wh.races_per_folder))
         if wh.exists(target):
             touched = touched_partition_values(batch, RACE_GROUP)
