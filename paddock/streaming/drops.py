@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.plans import reports
-from paddock.plans.drops import DropLoader
+from paddock.plans.drops import DropLoader, run_concurrently
 from paddock.plans.ingest import load_feed
 from paddock.sinks.writers import list_partition_values, path_exists
 from paddock.sources.feeds import DROP_COLUMN, FEEDS, FeedSpec
@@ -135,12 +135,17 @@ def standings_stream_applier(loader: DropLoader, pending: PendingFeeds) -> DropS
     the drop touched."""
     wh = loader.wh
 
-    def apply_drop(d: str) -> None:
-        for feed in ("circuits", "races", "constructors", "drivers", "results"):
+    def load(feed: str, d: str):
+        def run() -> None:
             step = f"ingest:{feed}"
             if not wh.is_done(d, step):
                 rows, qn = load_feed(wh, pending, feed, d)
                 wh.record(d, step, feed, row_count=rows, quarantined=qn)
+
+        return run
+
+    def apply_drop(d: str) -> None:
+        run_concurrently(*[load(f, d) for f in ("circuits", "races", "constructors", "drivers", "results")])
         if not wh.is_done(d, "report:race_results"):
             reports.refresh_race_results(wh, d)
             wh.record(d, "report:race_results", "race_results")
