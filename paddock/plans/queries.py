@@ -45,9 +45,10 @@ def _scratch(spark: SparkSession, what: str) -> str:
 
 
 def _database(spark: SparkSession) -> str:
-    """A catalog database private to this application."""
+    """A catalog database private to this application, stored below the
+    shared root rather than in the session's default warehouse folder."""
     name = "paddock_" + digest(spark.sparkContext.applicationId)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{application_root(spark)}/catalog/{name}.db'")
     return name
 
 
@@ -294,10 +295,11 @@ def circuits_without_races(spark, feeds_dir):
 
 def circuits_races_cross(spark, feeds_dir):
     """Every (circuit below id 70, 2019 race) combination.  The product is the
-    answer itself; the circuit side is a filtered slice of a fixed-size
-    dimension, so it is the side that is broadcast."""
+    answer itself, so its size is the product of the two filtered sides; no
+    side is forced into a broadcast - Spark broadcasts one only when its
+    measured size is under the broadcast threshold."""
     c, r = _circuits_below(spark, feeds_dir), _races_of(spark, feeds_dir)
-    return r.crossJoin(F.broadcast(c)).select(*_PAIR_COLUMNS)
+    return r.crossJoin(c).select(*_PAIR_COLUMNS)
 
 
 # --------------------------------------------------- standings side by side
