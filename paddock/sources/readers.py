@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.sinks.writers import path_exists
 from paddock.sources.feeds import DROP_COLUMN, FEEDS, FeedSpec, raw_columns
 
 
@@ -40,9 +41,11 @@ class ParquetFeeds:
         return self.read_all(spark, spec).filter(F.col(DROP_COLUMN) == F.lit(file_date))
 
     def drops(self, spark: SparkSession) -> list[str]:
-        """The delivery calendar: every drop date found in any feed, ascending."""
+        """The delivery calendar: every drop date found in any feed present, ascending."""
         dates = None
         for spec in FEEDS.values():
+            if not path_exists(spark, self.path(spec.name)):
+                continue
             d = self.read_all(spark, spec).select(DROP_COLUMN)
             dates = d if dates is None else dates.unionByName(d)
         # The calendar has one entry per delivery, so it is small by nature.
