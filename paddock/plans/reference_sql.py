@@ -21,7 +21,7 @@ drops AS (
 last_drop AS (SELECT max(file_date) AS d FROM drops)"""
 
 _DIMENSIONS = """
-ra AS (SELECT DISTINCT raceId, year, round, circuitId, name, file_date FROM races WHERE raceId IS NOT NULL),
+ra AS (SELECT DISTINCT raceId, year, round, circuitId, name, date, time, file_date FROM races WHERE raceId IS NOT NULL),
 ci AS (SELECT DISTINCT circuitId, name, location, country, file_date FROM circuits WHERE circuitId IS NOT NULL),
 co AS (SELECT DISTINCT constructorId, name, file_date FROM constructors WHERE constructorId IS NOT NULL),
 dr AS (
@@ -56,8 +56,11 @@ res_final AS (
 
 _RACE_RESULTS = """
 rr_batch AS (
-    SELECT b.resultId AS result_id, b.raceId AS race_id, ra.year AS race_year, d.name AS driver_name,
-           d.nationality AS driver_nationality, co.name AS team, b.points, b.position, b.file_date
+    SELECT b.resultId AS result_id, b.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
+           try_strptime(ra.date || ' ' || ra.time, '%Y-%m-%d %H:%M:%S') AS race_date,
+           ci.location AS circuit_location, d.name AS driver_name, d.number AS driver_number,
+           d.nationality AS driver_nationality, co.name AS team, b.grid, b.time AS race_time,
+           b.fastestLap AS fastest_lap, b.points, b.position, b.file_date
     FROM res_batch b
     JOIN ra ON ra.raceId = b.raceId AND ra.file_date = b.file_date
     JOIN ci ON ci.circuitId = ra.circuitId AND ci.file_date = b.file_date
@@ -365,3 +368,59 @@ SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
                      + TRY_CAST(string_split(duration, ':')[2] AS DOUBLE)
                 WHEN len(string_split(duration, ':')) = 1 THEN TRY_CAST(duration AS DOUBLE) END) AS total_seconds
 FROM pit_final GROUP BY raceId, driverId"""
+
+
+# -- tables whose rows carry a load or write time ----------------------------------
+# These state every column except the load/write time stamps (ingestion_date,
+# created_date, updated_date), which no query can know in advance; tests
+# compare the jobs on the other columns.
+RACE_RESULTS_ROWS_SQL = _RR_PREFIX + """
+SELECT race_id, race_year, race_name, race_date, circuit_location, driver_name, driver_number,
+       driver_nationality, team, grid, race_time, fastest_lap, points, position, file_date
+FROM rr"""
+
+CALCULATED_RACE_RESULTS_ROWS_SQL = _CALC_PREFIX + """
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points, calculated_points FROM calc"""
+
+_LAST = "file_date = (SELECT d FROM last_drop)"
+
+INGEST_CIRCUITS_ROWS_SQL = _with(_CALENDAR, _DIMENSIONS) + f"""
+SELECT DISTINCT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, lat AS latitude,
+       lng AS longitude, alt AS altitude, 'feed' AS data_source, file_date
+FROM circuits WHERE circuitId IS NOT NULL AND {_LAST}"""
+
+INGEST_RACES_ROWS_SQL = _with(_CALENDAR) + f"""
+SELECT DISTINCT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') AS race_timestamp, 'feed' AS data_source, file_date
+FROM races WHERE raceId IS NOT NULL AND {_LAST}"""
+
+INGEST_CONSTRUCTORS_ROWS_SQL = _with(_CALENDAR) + f"""
+SELECT DISTINCT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality,
+       'feed' AS data_source, file_date
+FROM constructors WHERE constructorId IS NOT NULL AND {_LAST}"""
+
+INGEST_DRIVERS_ROWS_SQL = _with(_CALENDAR, _DIMENSIONS) + f"""
+SELECT driverId AS driver_id, driverRef AS driver_ref, number, code, name, nationality, dob,
+       'feed' AS data_source, file_date
+FROM dr WHERE {_LAST}"""
+
+INGEST_RESULTS_ROWS_SQL = _with(_CALENDAR, _RESULT_BATCHES) + """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number,
+       grid, position, positionText AS position_text, positionOrder AS position_order, points, laps, time,
+       milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+       fastestLapSpeed AS fastest_lap_speed, 'feed' AS data_source, file_date
+FROM res_final"""
+
+INGEST_PIT_STOPS_ROWS_SQL = _with(_CALENDAR, _FACTS) + """
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds,
+       'feed' AS data_source, file_date
+FROM pit_final"""
+
+INGEST_LAP_TIMES_ROWS_SQL = _with(_CALENDAR, _FACTS) + """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, 'feed' AS data_source, file_date
+FROM lap_final"""
+
+INGEST_QUALIFYING_ROWS_SQL = _with(_CALENDAR, _FACTS) + """
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+       number, position, q1, q2, q3, 'feed' AS data_source, file_date
+FROM qual_final"""
