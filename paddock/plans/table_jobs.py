@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from paddock.operators.changes import delete_where, latest_delivery, update_where
 from paddock.operators.history import VersionedTable
-from paddock.operators.transforms import affected_partitions
+from paddock.operators.transforms import rows_in_partitions, touched_partition_values
 from paddock.plans.drops import drop_calendar, load_feeds
 from paddock.plans.queries import _database, _report, _reports, _scratch
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.sinks import writers
 from paddock.sinks.views import global_temp_view, permanent_view, temp_view
-from paddock.sources.feeds import FEEDS, PROCESSED_SCHEMAS, RAW_LAYER_TYPES, ddl_columns
+from paddock.sources.feeds import FEEDS, PROCESSED_SCHEMAS, RACE_GROUP, RAW_LAYER_TYPES, ddl_columns
 from paddock.sources.readers import ParquetFeeds
 
 RACE_RESULTS_COLUMNS = ddl_columns(RACE_RESULTS_SCHEMA)
@@ -215,47 +215,49 @@ def race_results_path_export(spark: SparkSession, feeds_dir: str, path: str | No
 RESULT_CHANGE_COLUMNS = ["result_id", "race_id", "driver_id", "position", "points", "file_date"]
 
 
-def _results_copy(spark: SparkSession, feeds_dir: str, what: str) -> tuple[str, DataFrame]:
-    results = load_feeds(spark, feeds_dir, feeds=["results"]).table("results")
+def _results_copy(spark: SparkSession, feeds_dir: str, what: str) -> tuple[str, str]:
+    """A stored copy of the processed results in their own layout (folders by
+    race-id range), for jobs that change rows without touching the shared
+    table.  Returns the folder and the stored schema."""
+    loader = load_feeds(spark, feeds_dir, feeds=["results"])
+    stored = f"{PROCESSED_SCHEMAS['results']}, {RACE_GROUP} BIGINT"
     path = _scratch(spark, what)
-    writers.write_partitioned(results, path, "race_id")
-    schema = StructType.fromDDL(PROCESSED_SCHEMAS["results"])
-    return path, spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    writers.write_partitioned(loader.wh.read(loader.wh.table_path("results"), stored), path, RACE_GROUP)
+    return path, stored
+
+
+def _rewrite_where(spark: SparkSession, path: str, stored: str, cond, change) -> None:
+    """Rewrite, in a table laid out by race range, only the folders holding a
+    row that meets ``cond``: their next state (``change`` applied) is staged,
+    then swapped in; folders left empty are removed."""
+    st = StructType.fromDDL(stored)
+    table = spark.read.schema(st).parquet(path)
+    touched = touched_partition_values(table.filter(cond), RACE_GROUP)
+    staging = _scratch(spark, "results_rewrite_staging")
+    writers.write_path(change(rows_in_partitions(table, RACE_GROUP, touched)), staging)
+    staged = spark.read.schema(st).parquet(staging)
+    writers.overwrite_partitions(staged, path, RACE_GROUP)
+    present = {r[0] for r in staged.select(RACE_GROUP).distinct().collect()}
+    emptied = [str(v) for v in touched if v not in present]
+    writers.delete_partition_folders(spark, path, RACE_GROUP, emptied)
 
 
 def score_update_where(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Points of top-ten finishes become ``11 - position`` in a stored copy of
-    the results; only race partitions holding such finishes are rewritten."""
-    path, results = _results_copy(spark, feeds_dir, "results_scored")
+    the results; only folders holding such finishes are rewritten."""
+    path, stored = _results_copy(spark, feeds_dir, "results_scored")
     cond = F.col("position") <= 10
-    touched = results.filter(cond).select("race_id").distinct()
-    changed = update_where(affected_partitions(results, touched, "race_id"), cond, {"points": F.lit(11) - F.col("position")})
-    staging = _scratch(spark, "results_scored_staging")
-    writers.write_path(changed, staging)
-    schema = StructType.fromDDL(PROCESSED_SCHEMAS["results"])
-    writers.overwrite_partitions(spark.read.schema(schema).parquet(staging), path, "race_id")
-    return spark.read.schema(schema).parquet(path).select(*RESULT_CHANGE_COLUMNS)
+    _rewrite_where(spark, path, stored, cond, lambda df: update_where(df, cond, {"points": F.lit(11) - F.col("position")}))
+    return spark.read.schema(StructType.fromDDL(stored)).parquet(path).select(*RESULT_CHANGE_COLUMNS)
 
 
 def delete_results_where(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Delete finishes with position above 10 from a stored copy of the results;
-    a null position deletes nothing and emptied race partitions are removed."""
-    path, results = _results_copy(spark, feeds_dir, "results_pruned")
+    a null position deletes nothing, and a folder left with no rows is removed."""
+    path, stored = _results_copy(spark, feeds_dir, "results_pruned")
     cond = F.col("position") > 10
-    schema = StructType.fromDDL(PROCESSED_SCHEMAS["results"])
-    staging = _scratch(spark, "results_pruned_staging")
-    # Materialize the touched races and their remaining rows before the swap,
-    # since the swap replaces the files they were computed from.
-    results.filter(cond).select("race_id").distinct().write.parquet(staging + "_touched")
-    touched = spark.read.parquet(staging + "_touched")
-    remaining = delete_where(affected_partitions(results, touched, "race_id"), cond)
-    writers.write_path(remaining, staging)
-    writers.overwrite_partitions(spark.read.schema(schema).parquet(staging), path, "race_id")
-    present = spark.read.schema(schema).parquet(staging).select("race_id").distinct()
-    # Only races whose every row was deleted come back; at most the touched set.
-    emptied = [r[0] for r in touched.join(present, "race_id", "left_anti").collect()]
-    writers.delete_partition_folders(spark, path, "race_id", [str(v) for v in emptied])
-    return spark.read.schema(schema).parquet(path).select(*RESULT_CHANGE_COLUMNS)
+    _rewrite_where(spark, path, stored, cond, lambda df: delete_where(df, cond))
+    return spark.read.schema(StructType.fromDDL(stored)).parquet(path).select(*RESULT_CHANGE_COLUMNS)
 
 
 def seed_table_history(spark: SparkSession, feeds_dir: str, changed_at: datetime | None = None) -> DataFrame:

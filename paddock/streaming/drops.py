@@ -156,14 +156,20 @@ def standings_stream_applier(loader: DropLoader, pending: PendingFeeds) -> DropS
     return DropStream(loader, pending, "results", apply_drop)
 
 
-def run_available(spark: SparkSession, inbox: str, appliers: dict[str, DropStream], checkpoint_root: str) -> None:
+def run_available(
+    spark: SparkSession,
+    inbox: str,
+    appliers: dict[str, DropStream],
+    checkpoint_root: str,
+    max_files_per_trigger: int = 2,
+) -> None:
     """Consume everything now in the inbox (one query per feed, each with its
     own checkpoint), then return.  Calling it again later picks up where the
     checkpoints left off."""
     queries = []
     for feed, applier in appliers.items():
         q = (
-            stream_feed(spark, inbox, feed)
+            stream_feed(spark, inbox, feed, max_files_per_trigger)
             .writeStream.foreachBatch(applier.sink)
             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{feed}")
             .trigger(availableNow=True)

@@ -33,7 +33,8 @@ def test_stream_of_drop_pieces_equals_batch_load(spark, scratch):
     for d, pieces in drops.items():
         for piece in pieces:
             spark.createDataFrame(piece, schema).coalesce(1).write.mode("append").parquet(f"{root}/inbox/lap_times")
-        run_available(spark, f"{root}/inbox", appliers, f"{root}/checkpoints")
+        # One file per micro-batch, so a drop's pieces land in different batches.
+        run_available(spark, f"{root}/inbox", appliers, f"{root}/checkpoints", max_files_per_trigger=1)
     # Before the seal the latest drop is still open, so it is not applied yet.
     assert not loader.wh.is_done(D3, "ingest:lap_times")
     appliers["lap_times"].seal()
