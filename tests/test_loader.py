@@ -166,3 +166,13 @@ def test_untouched_folders_keep_their_files(spark, feeds, scratch):
     assert after["race_group=11"] == before["race_group=11"]
     assert after["race_group=10"] != before["race_group=10"]
     assert "race_group=12" in after and "race_group=12" not in before
+
+
+def test_report_steps_read_only_their_drop(spark, feeds, scratch):
+    from paddock.sources.feeds import PROCESSED_SCHEMAS
+
+    loader = DropLoader(spark, feeds, f"{scratch}/plan").run(through=D1, feeds=["results"])
+    wh = loader.wh
+    batch = wh.read_drop(wh.batch_path("results"), PROCESSED_SCHEMAS["results"], D1)
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_date" in plan and D1 in plan
