@@ -26,7 +26,6 @@ from paddock.operators.changes import upsert_columns
 from paddock.operators.transforms import ASC_NULLS_FIRST, ASC_NULLS_LAST, first_per_key, rows_in_partitions, touched_partition_values
 from paddock.plans.warehouse import Warehouse
 from paddock.sinks.writers import (
-    delete_partition_folders,
     overwrite_partitions,
     write_partitioned,
     write_path,
@@ -228,45 +227,42 @@ def _fact_batch(wh: Warehouse, feed: str, file_date: str) -> DataFrame:
     return wh.read_drop(wh.batch_path(feed), PROCESSED_SCHEMAS[feed], file_date)
 
 
-def replace_partitions(wh: Warehouse, next_rows: DataFrame, path: str, col: str, touched: DataFrame) -> None:
-    """Swap in the next state of the touched partitions.
-
-    Partitions that end up empty are removed explicitly, since a dynamic
-    overwrite leaves alone a partition that receives no rows."""
-    overwrite_partitions(next_rows, path, col)
-    present = wh.read(path, f"{col} STRING").select(col).distinct()
-    # Only touched values that are now empty come back: at most the touched set.
-    emptied = touched.select(F.col(col).cast("string").alias(col)).distinct().join(present, col, "left_anti")
-    values = [r[0] for r in emptied.collect() if r[0] is not None]
-    if values:
-        delete_partition_folders(wh.spark, path, col, values)
-
-
 def _staged_merge(
     wh: Warehouse, table: str, schema: str, file_date: str, part: str, merged_fn, may_empty: bool = True
 ) -> None:
-    """Compute the next state of touched partitions into staging (recorded),
-    then swap it in.  A stop between the two repeats only the swap."""
+    """Compute the next state of the touched partitions into staging (recorded),
+    then swap it in with a dynamic partition overwrite.  A stop between the
+    two repeats only the swap.
+
+    A dynamic overwrite leaves alone a partition that receives no rows, so
+    when a change empties a partition the whole next table is staged instead
+    and swapped in with a plain overwrite, which Spark applies to the whole
+    table.  Emptying is rare (every row of a season removed); nothing is
+    deleted by hand."""
     staged_step = f"report:{table}:staged"
     target = wh.table_path(table)
     staging = wh.staging_path(table, file_date)
+    whole = staging + "_whole"
     if not wh.is_done(file_date, staged_step):
         if not wh.exists(target):
-            nxt, touched = merged_fn(None)
+            nxt, _ = merged_fn(None)
             write_partitioned(nxt, target, part)
             wh.record(file_date, staged_step, table)
             return
-        nxt, touched = merged_fn(wh.read(target, schema))
+        current = wh.read(target, schema)
+        nxt, touched = merged_fn(current)
         write_path(nxt, staging)
         if may_empty:
-            touched.write.mode("overwrite").parquet(staging + "_touched")
+            touched_values = [v for v in touched_partition_values(touched, part) if v is not None]
+            present = set(touched_partition_values(wh.read(staging, schema), part))
+            if any(v not in present for v in touched_values):
+                rest = current.filter(~F.col(part).isin(touched_values))
+                write_path(rest.unionByName(wh.read(staging, schema)), whole)
         wh.record(file_date, staged_step, table)
-    if wh.exists(staging):
-        if may_empty:
-            touched = wh.spark.read.parquet(staging + "_touched")
-            replace_partitions(wh, wh.read(staging, schema), target, part, touched)
-        else:
-            overwrite_partitions(wh.read(staging, schema), target, part)
+    if wh.exists(whole):
+        write_partitioned(wh.read(whole, schema), target, part)
+    elif wh.exists(staging):
+        overwrite_partitions(wh.read(staging, schema), target, part)
 
 
 def refresh_race_results(wh: Warehouse, file_date: str) -> None:

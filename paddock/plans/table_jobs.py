@@ -229,17 +229,23 @@ def _results_copy(spark: SparkSession, feeds_dir: str, what: str) -> tuple[str,
 def _rewrite_where(spark: SparkSession, path: str, stored: str, cond, change) -> None:
     """Rewrite, in a table laid out by race range, only the folders holding a
     row that meets ``cond``: their next state (``change`` applied) is staged,
-    then swapped in; folders left empty are removed."""
+    then swapped in with a dynamic partition overwrite.  If a folder would be
+    left with no rows, the whole next table is staged and written with a
+    plain overwrite instead, so the emptied folder disappears."""
     st = StructType.fromDDL(stored)
     table = spark.read.schema(st).parquet(path)
     touched = touched_partition_values(table.filter(cond), RACE_GROUP)
     staging = _scratch(spark, "results_rewrite_staging")
     writers.write_path(change(rows_in_partitions(table, RACE_GROUP, touched)), staging)
     staged = spark.read.schema(st).parquet(staging)
-    writers.overwrite_partitions(staged, path, RACE_GROUP)
-    present = {r[0] for r in staged.select(RACE_GROUP).distinct().collect()}
-    emptied = [str(v) for v in touched if v not in present]
-    writers.delete_partition_folders(spark, path, RACE_GROUP, emptied)
+    present = set(touched_partition_values(staged, RACE_GROUP))
+    if all(v in present for v in touched):
+        writers.overwrite_partitions(staged, path, RACE_GROUP)
+        return
+    whole = _scratch(spark, "results_rewrite_whole")
+    rest = table.filter(~F.col(RACE_GROUP).isin(touched)) if touched else table
+    writers.write_path(rest.unionByName(staged), whole)
+    writers.write_partitioned(spark.read.schema(st).parquet(whole), path, RACE_GROUP)
 
 
 def score_update_where(spark: SparkSession, feeds_dir: str) -> DataFrame:

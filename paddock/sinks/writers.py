@@ -76,13 +76,16 @@ def overwrite_partitions(df: DataFrame, path: str, col: str | Sequence[str]) ->
     )
 
 
-def drop_partitions_and_append(spark: SparkSession, df: DataFrame, path: str, col: str) -> None:
-    """Replace the partitions present in ``df`` by removing their folders and
-    appending the new rows; the same end state as ``overwrite_partitions``.
-    The incoming values are bounded by the table's folder count."""
-    values = [str(r[0]) for r in df.select(col).distinct().collect()]
-    delete_partition_folders(spark, path, col, values)
-    clustered(df, [col]).write.mode("append").partitionBy(col).parquet(path)
+def drop_partitions_and_append(spark: SparkSession, df: DataFrame, table: str, col: str) -> None:
+    """Replace the partitions present in ``df`` of a catalog table by dropping
+    them (``ALTER TABLE ... DROP IF EXISTS PARTITION``) and appending the new
+    rows by position; the same end state as ``overwrite_catalog_partitions``
+    for a managed table.  The incoming values are bounded by the table's
+    partition count."""
+    for (value,) in df.select(col).distinct().collect():
+        literal = "NULL" if value is None else (f"'{value}'" if isinstance(value, str) else str(value))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({col} = {literal})")
+    df.write.insertInto(table, overwrite=False)
 
 
 def overwrite_catalog_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -122,20 +125,6 @@ def list_partition_values(spark: SparkSession, path: str, col: str) -> list[str]
     return sorted(out)
 
 
-def delete_partition_folders(spark: SparkSession, path: str, col: str, values: Sequence[str]) -> None:
-    """Remove the ``col=value`` folders of a table this library manages.
-
-    Used when a change empties a partition: a dynamic overwrite leaves a
-    partition alone when the new data has no rows for it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for v in values:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{col}={v}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-
-
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in one file-system call (overwriting it).
     Meant for bookkeeping records, not data."""

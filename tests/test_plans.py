@@ -45,17 +45,39 @@ def test_report_plans_run_without_python(spark):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_drop_and_append_equals_dynamic_overwrite(spark, scratch):
-    from paddock.sinks.writers import drop_partitions_and_append, overwrite_partitions
+def test_drop_and_append_equals_dynamic_overwrite(spark):
+    from paddock.sinks.writers import drop_partitions_and_append, insert_select, overwrite_catalog_partitions
 
+    spark.sql("CREATE DATABASE IF NOT EXISTS plan_test")
     base = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], "k int, v string, p int")
     new = spark.createDataFrame([(4, "d", 1)], "k int, v string, p int")
     for name in ("x", "y"):
-        write_partitioned(base, f"{scratch}/{name}", "p")
-    overwrite_partitions(new, f"{scratch}/x", "p")
-    drop_partitions_and_append(spark, new, f"{scratch}/y", "p")
+        spark.sql(f"DROP TABLE IF EXISTS plan_test.{name}")
+        spark.sql(f"CREATE TABLE plan_test.{name} (k INT, v STRING, p INT) USING parquet PARTITIONED BY (p)")
+        insert_select(base, f"plan_test.{name}")
+    overwrite_catalog_partitions(spark, new, "plan_test.x")
+    drop_partitions_and_append(spark, new, "plan_test.y", "p")
 
     def read(name):
-        return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{name}").select("k", "v", "p").collect())
+        return sorted(tuple(r) for r in spark.table(f"plan_test.{name}").select("k", "v", "p").collect())
 
     assert read("x") == read("y") == [(3, "c", 2), (4, "d", 1)]
+
+
+def test_a_merge_that_empties_a_partition_removes_it(spark, scratch):
+    from paddock.plans.reports import _staged_merge
+    from paddock.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    schema = "k INT, v STRING, race_year INT"
+    start = spark.createDataFrame([(1, "a", 2020), (2, "b", 2021), (3, "c", 2022)], schema)
+    write_partitioned(start, wh.table_path("t"), "race_year")
+
+    def merged(current):
+        touched = spark.createDataFrame([(2020,), (2021,)], "race_year int")
+        nxt = current.filter("race_year = 2021").withColumn("v", F.lit("B"))
+        return nxt, touched
+
+    _staged_merge(wh, "t", schema, "2024-01-01", "race_year", merged)
+    after = sorted(tuple(r) for r in wh.read(wh.table_path("t"), schema).collect())
+    assert after == [(2, "B", 2021), (3, "c", 2022)]

@@ -91,3 +91,21 @@ def test_ingest_counts_add_up(spark, sf):
         assert by_race[feed] == last[feed]
     reports = {r["table_name"]: r["row_count"] for r in q.drop_to_reports(spark, sf).collect()}
     assert len(reports) == 12 and reports["results"] == last["results"]
+
+
+def test_deleting_every_row_of_a_folder_removes_the_folder(spark, scratch):
+    import os
+
+    from paddock.operators.changes import delete_where
+    from paddock.plans.table_jobs import _rewrite_where
+    from paddock.sinks.writers import write_partitioned
+
+    stored = "result_id BIGINT, position INT, race_group BIGINT"
+    rows_in = spark.createDataFrame([(1, 12, 0), (2, 15, 0), (3, 1, 1), (4, None, 1), (5, 11, 1)], stored)
+    path = f"{scratch}/copy"
+    write_partitioned(rows_in, path, "race_group")
+    cond = F.col("position") > 10
+    _rewrite_where(spark, path, stored, cond, lambda df: delete_where(df, cond))
+    assert not os.path.exists(f"{path}/race_group=0")
+    left = sorted((r[0], r[1]) for r in spark.read.schema(stored).parquet(path).select("result_id", "position").collect())
+    assert left == [(3, 1), (4, None)]
