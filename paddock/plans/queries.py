@@ -24,27 +24,27 @@ from paddock.sources.feeds import FACTS, FEEDS
 
 
 # ----------------------------------------------------------------- helpers
-def _processed(spark: SparkSession, feeds_dir: str, table: str, file_date: str | None = None,
+def processed_table(spark: SparkSession, feeds_dir: str, table: str, file_date: str | None = None,
                data_source: str = "feed") -> DataFrame:
     """A processed table after drop ``file_date``; only that feed is loaded."""
     return load_feeds(spark, feeds_dir, through=file_date, data_source=data_source, feeds=[table]).table(table)
 
 
-def _reports(spark: SparkSession, feeds_dir: str, file_date: str | None = None):
+def reports_loader(spark: SparkSession, feeds_dir: str, file_date: str | None = None):
     """The loader with the reporting tables current through ``file_date``."""
     return load_feeds(spark, feeds_dir, through=file_date, reports_too=True, feeds=REPORT_INPUTS)
 
 
-def _report(spark: SparkSession, feeds_dir: str, table: str, file_date: str | None = None) -> DataFrame:
-    return _reports(spark, feeds_dir, file_date).table(table)
+def report_table(spark: SparkSession, feeds_dir: str, table: str, file_date: str | None = None) -> DataFrame:
+    return reports_loader(spark, feeds_dir, file_date).table(table)
 
 
-def _scratch(spark: SparkSession, what: str) -> str:
+def scratch_folder(spark: SparkSession, what: str) -> str:
     """A fresh folder of this application for a job's own output."""
     return f"{application_root(spark)}/scratch/{what}-{uuid.uuid4().hex[:10]}"
 
 
-def _database(spark: SparkSession) -> str:
+def private_database(spark: SparkSession) -> str:
     """A catalog database private to this application, stored below the
     shared root rather than in the session's default warehouse folder."""
     name = "paddock_" + digest(spark.sparkContext.applicationId)
@@ -55,35 +55,35 @@ def _database(spark: SparkSession) -> str:
 # ------------------------------------------------------------ loading jobs
 def ingest_circuits(spark, feeds_dir, file_date=None, data_source="feed"):
     """The circuits table after loading drop ``file_date`` (default: the latest)."""
-    return _processed(spark, feeds_dir, "circuits", file_date, data_source)
+    return processed_table(spark, feeds_dir, "circuits", file_date, data_source)
 
 
 def ingest_races(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "races", file_date, data_source)
+    return processed_table(spark, feeds_dir, "races", file_date, data_source)
 
 
 def ingest_constructors(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "constructors", file_date, data_source)
+    return processed_table(spark, feeds_dir, "constructors", file_date, data_source)
 
 
 def ingest_drivers(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "drivers", file_date, data_source)
+    return processed_table(spark, feeds_dir, "drivers", file_date, data_source)
 
 
 def ingest_results(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "results", file_date, data_source)
+    return processed_table(spark, feeds_dir, "results", file_date, data_source)
 
 
 def ingest_pit_stops(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "pit_stops", file_date, data_source)
+    return processed_table(spark, feeds_dir, "pit_stops", file_date, data_source)
 
 
 def ingest_lap_times(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "lap_times", file_date, data_source)
+    return processed_table(spark, feeds_dir, "lap_times", file_date, data_source)
 
 
 def ingest_qualifying(spark, feeds_dir, file_date=None, data_source="feed"):
-    return _processed(spark, feeds_dir, "qualifying", file_date, data_source)
+    return processed_table(spark, feeds_dir, "qualifying", file_date, data_source)
 
 
 def _ingest_log(loader) -> DataFrame:
@@ -126,24 +126,24 @@ def drop_to_reports(spark, feeds_dir, file_date=None):
 
 # ---------------------------------------------------------- reporting jobs
 def race_results(spark, feeds_dir, file_date=None):
-    return _report(spark, feeds_dir, "race_results", file_date)
+    return report_table(spark, feeds_dir, "race_results", file_date)
 
 
 def driver_standings(spark, feeds_dir, file_date=None):
-    return _report(spark, feeds_dir, "driver_standings", file_date)
+    return report_table(spark, feeds_dir, "driver_standings", file_date)
 
 
 def constructor_standings(spark, feeds_dir, file_date=None):
-    return _report(spark, feeds_dir, "constructor_standings", file_date)
+    return report_table(spark, feeds_dir, "constructor_standings", file_date)
 
 
 def calculated_race_results(spark, feeds_dir, file_date=None):
-    return _report(spark, feeds_dir, "calculated_race_results", file_date)
+    return report_table(spark, feeds_dir, "calculated_race_results", file_date)
 
 
 def touched_seasons(spark, feeds_dir):
     """Distinct seasons of each drop's race results batch."""
-    loader = _reports(spark, feeds_dir)
+    loader = reports_loader(spark, feeds_dir)
     wh = loader.wh
     batches = wh.read(wh.batch_path("race_results"), RACE_RESULTS_SCHEMA)
     return batches.select("file_date", "race_year").distinct()
@@ -151,7 +151,7 @@ def touched_seasons(spark, feeds_dir):
 
 def affected_season_rows(spark, feeds_dir, file_date=None):
     """Every race_results row of the seasons that drop ``file_date`` touched."""
-    loader = _reports(spark, feeds_dir)
+    loader = reports_loader(spark, feeds_dir)
     wh = loader.wh
     d = file_date or loader.last_drop()
     seasons = wh.read_drop(wh.batch_path("race_results"), RACE_RESULTS_SCHEMA, d).select("race_year").distinct()
@@ -162,7 +162,7 @@ def affected_season_rows(spark, feeds_dir, file_date=None):
 
 def merge_reconcile_counts(spark, feeds_dir):
     """Per drop: qualifying batch rows against calculated_race_results rows after it."""
-    loader = _reports(spark, feeds_dir)
+    loader = reports_loader(spark, feeds_dir)
     return (
         loader.steps()
         .filter(F.col("step") == "report:calculated_race_results")
@@ -172,7 +172,7 @@ def merge_reconcile_counts(spark, feeds_dir):
 
 # ------------------------------------------------------------ analyses
 def _calculated(spark, feeds_dir):
-    return _report(spark, feeds_dir, "calculated_race_results")
+    return report_table(spark, feeds_dir, "calculated_race_results")
 
 
 def driver_career_points(spark, feeds_dir):
@@ -226,7 +226,7 @@ def race_row_counts(spark, feeds_dir):
 
 def duplicate_result_keys(spark, feeds_dir):
     """(race_id, driver_id) pairs found more than once in the processed results."""
-    results = _processed(spark, feeds_dir, "results")
+    results = processed_table(spark, feeds_dir, "results")
     return duplicate_keys(results, ["race_id", "driver_id"]).orderBy("race_id", F.col("driver_id").desc())
 
 
@@ -234,7 +234,7 @@ def approx_races_per_driver(spark, feeds_dir, rsd=0.02):
     """Estimated distinct races per driver (HyperLogLog++, relative SD ``rsd``).
     Per-driver sketches merge map-side, so a driver with a third of all rows
     costs one small sketch per task, not a shuffle of its rows."""
-    results = _processed(spark, feeds_dir, "results")
+    results = processed_table(spark, feeds_dir, "results")
     return (
         results.filter(F.col("driver_id").isNotNull())
         .groupBy("driver_id")
@@ -244,14 +244,14 @@ def approx_races_per_driver(spark, feeds_dir, rsd=0.02):
 
 # ------------------------------------------------------- joins on circuits
 def _circuits_below(spark, feeds_dir, max_id=70):
-    c = _processed(spark, feeds_dir, "circuits")
+    c = processed_table(spark, feeds_dir, "circuits")
     return c.filter(F.col("circuit_id") < max_id).select(
         "circuit_id", F.col("name").alias("circuit_name"), "location", "country"
     )
 
 
 def _races_of(spark, feeds_dir, year=2019):
-    r = _processed(spark, feeds_dir, "races")
+    r = processed_table(spark, feeds_dir, "races")
     return r.filter(F.col("race_year") == year).select(
         F.col("circuit_id").alias("race_circuit_id"), "race_id", F.col("name").alias("race_name"), "round"
     )
@@ -304,7 +304,7 @@ def circuits_races_cross(spark, feeds_dir):
 
 # --------------------------------------------------- standings side by side
 def _season_standings(spark, feeds_dir, year):
-    st = _report(spark, feeds_dir, "driver_standings")
+    st = report_table(spark, feeds_dir, "driver_standings")
     return st.filter(F.col("race_year") == year)
 
 
@@ -341,11 +341,11 @@ def standings_2018_not_2020(spark, feeds_dir, a=2018, b=2020):
 
 # --------------------------------------------------------- aggregations
 def driver_count(spark, feeds_dir):
-    return _processed(spark, feeds_dir, "drivers").agg(F.count(F.lit(1)).alias("driver_count"))
+    return processed_table(spark, feeds_dir, "drivers").agg(F.count(F.lit(1)).alias("driver_count"))
 
 
 def _season_results(spark, feeds_dir, years):
-    rr = _report(spark, feeds_dir, "race_results")
+    rr = report_table(spark, feeds_dir, "race_results")
     return rr.filter(F.col("race_year").isin(list(years)))
 
 
@@ -381,7 +381,7 @@ def season_points_rank(spark, feeds_dir, years=(2019, 2020)):
 
 def nationality_driver_counts(spark, feeds_dir, more_than=50):
     return (
-        _processed(spark, feeds_dir, "drivers")
+        processed_table(spark, feeds_dir, "drivers")
         .groupBy("nationality")
         .agg(F.count(F.lit(1)).alias("drivers_count"))
         .filter(F.col("drivers_count") > more_than)
@@ -397,7 +397,7 @@ def youngest_by_nationality(spark, feeds_dir):
     nationality born later, so it is computed on the distinct (nationality,
     dob) pairs - at most one per day per nationality - and joined back: a
     nationality holding a third of all drivers is never sorted row by row."""
-    d = _processed(spark, feeds_dir, "drivers").select("driver_id", "name", "nationality", "dob")
+    d = processed_table(spark, feeds_dir, "drivers").select("driver_id", "name", "nationality", "dob")
     per_day = d.groupBy("nationality", "dob").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("nationality").orderBy(F.col("dob").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -414,19 +414,19 @@ def youngest_by_nationality(spark, feeds_dir):
 
 # ------------------------------------------------------- scalar functions
 def driver_name_parts(spark, feeds_dir):
-    d = _processed(spark, feeds_dir, "drivers")
+    d = processed_table(spark, feeds_dir, "drivers")
     return d.select(
         "driver_id", "name", first_word(F.col("name")).alias("first_name"), second_word(F.col("name")).alias("last_name")
     )
 
 
 def driver_code_label(spark, feeds_dir):
-    d = _processed(spark, feeds_dir, "drivers")
+    d = processed_table(spark, feeds_dir, "drivers")
     return d.select("driver_id", string_concat(F.col("driver_ref"), F.lit("-"), F.col("code")).alias("driver_code"))
 
 
 def formatted_birth_dates(spark, feeds_dir):
-    d = _processed(spark, feeds_dir, "drivers")
+    d = processed_table(spark, feeds_dir, "drivers")
     return d.select("driver_id", "dob", format_date(F.col("dob"), "dd-MM-yyyy").alias("formatted_dob"))
 
 
@@ -434,7 +434,7 @@ def young_drivers_of_nationality(spark, feeds_dir, nationality=None, born_from="
     """Drivers of one nationality born on or after ``born_from``, youngest
     first.  Without a nationality, that of driver 1 is used, looked up by a
     semi join rather than fetched to the driver program."""
-    d = _processed(spark, feeds_dir, "drivers")
+    d = processed_table(spark, feeds_dir, "drivers")
     if nationality is None:
         wanted = d.filter(F.col("driver_id") == 1).select("nationality")
         d = d.join(wanted, "nationality", "left_semi")
@@ -448,7 +448,7 @@ def young_drivers_of_nationality(spark, feeds_dir, nationality=None, born_from="
 
 
 def early_rounds_2019(spark, feeds_dir, year=2019, max_round=5):
-    r = _processed(spark, feeds_dir, "races")
+    r = processed_table(spark, feeds_dir, "races")
     return r.filter((F.col("race_year") == year) & (F.col("round") <= max_round))
 
 
@@ -458,7 +458,7 @@ def fastest_laps(spark, feeds_dir):
     appear.  The minimum per race is an aggregate (combined map-side), then
     the laps at that time are found with a join, so a race or driver holding
     many rows is never gathered in one task."""
-    laps = _processed(spark, feeds_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    laps = processed_table(spark, feeds_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
     best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
     return laps.join(best, ["race_id", "milliseconds"], "left_semi").select(
         "race_id", "driver_id", "lap", "time", "milliseconds"
@@ -493,7 +493,7 @@ def stop_seconds(duration):
 
 def pit_stop_summary(spark, feeds_dir):
     """Per race and driver: number of stops and their total duration in seconds."""
-    stops = _processed(spark, feeds_dir, "pit_stops")
+    stops = processed_table(spark, feeds_dir, "pit_stops")
     return stops.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum(stop_seconds(F.col("duration"))).alias("total_seconds"),

@@ -17,7 +17,7 @@ from paddock.operators.changes import delete_where, latest_delivery, update_wher
 from paddock.operators.history import VersionedTable
 from paddock.operators.transforms import rows_in_partitions, touched_partition_values
 from paddock.plans.drops import drop_calendar, load_feeds
-from paddock.plans.queries import _database, _report, _reports, _scratch
+from paddock.plans.queries import private_database, report_table, reports_loader, scratch_folder
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.sinks import writers
 from paddock.sinks.views import global_temp_view, permanent_view, temp_view
@@ -32,7 +32,7 @@ def raw_feed_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Register every raw feed in place as a catalog table, expose it with the
     raw-layer types, and count per drop its lines and the lines holding a
     value that does not read as its raw-layer type."""
-    db = _database(spark)
+    db = private_database(spark)
     src = ParquetFeeds(feeds_dir)
     out = None
     for name, spec in FEEDS.items():
@@ -62,7 +62,7 @@ def races_partitioned_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Store the processed races laid out by season, then count each season as
     read back from the stored folders."""
     races = load_feeds(spark, feeds_dir, feeds=["races"]).table("races")
-    path = _scratch(spark, "races_by_year")
+    path = scratch_folder(spark, "races_by_year")
     writers.write_partitioned(races, path, "race_year")
     back = spark.read.schema(StructType.fromDDL(PROCESSED_SCHEMAS["races"])).parquet(path)
     return back.groupBy("race_year").agg(F.count(F.lit(1)).alias("race_count"))
@@ -89,7 +89,7 @@ def results_partition_overwrite(spark: SparkSession, feeds_dir: str, target_drop
     batches = wh.read(wh.batch_path("results"), schema)
     before = latest_delivery(batches.filter(F.col("file_date") <= F.lit(target_drop)), FEEDS["results"].upsert_keys)
     batch = wh.read_drop(wh.batch_path("results"), schema, batch_drop)
-    path = _scratch(spark, "results_by_race")
+    path = scratch_folder(spark, "results_by_race")
     writers.write_partitioned(before, path, "race_id")
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     mode_before = spark.conf.get(mode_key)
@@ -101,12 +101,12 @@ def results_partition_overwrite(spark: SparkSession, feeds_dir: str, target_drop
 
 # --------------------------------------------------------- catalog tables
 def _race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _report(spark, feeds_dir, "race_results")
+    return report_table(spark, feeds_dir, "race_results")
 
 
 def season_results_table(spark: SparkSession, feeds_dir: str, year: int = 2020) -> DataFrame:
     """Create a columnar catalog table of one season, only if it is absent."""
-    db = _database(spark)
+    db = private_database(spark)
     table = f"{db}.season_results"
     rr = _race_results(spark, feeds_dir)
     writers.create_table_as_select(spark, table, rr.filter(F.col("race_year") == year))
@@ -116,9 +116,9 @@ def season_results_table(spark: SparkSession, feeds_dir: str, year: int = 2020)
 def external_results_table(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Write race results as an external table at ``path``, drop the table,
     register it again over the same folder and read it through the catalog."""
-    db = _database(spark)
+    db = private_database(spark)
     table = f"{db}.race_results_external"
-    path = path or _scratch(spark, "race_results_external")
+    path = path or scratch_folder(spark, "race_results_external")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     writers.write_external_table(_race_results(spark, feeds_dir), table, path)
     spark.sql(f"DROP TABLE {table}")
@@ -133,7 +133,7 @@ def insert_select_results(spark: SparkSession, feeds_dir: str, year: int = 2020,
     """Declare a fifteen-column season table and append a season's rows into it
     by position, ``times`` times.  A query with the wrong column count is
     rejected before anything is appended."""
-    db = _database(spark)
+    db = private_database(spark)
     table = f"{db}.season_results_15"
     ddl = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in StructType.fromDDL(RACE_RESULTS_SCHEMA).fields[:-1]
@@ -156,9 +156,9 @@ def insert_select_results(spark: SparkSession, feeds_dir: str, year: int = 2020,
 def season_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """A session view (2018), an application-wide view (2012) and a stored
     catalog view (2000) over race results; which of them a second session sees."""
-    db = _database(spark)
+    db = private_database(spark)
     rr_table = f"{db}.race_results_catalog"
-    wh = _reports(spark, feeds_dir).wh
+    wh = reports_loader(spark, feeds_dir).wh
     spark.sql(f"DROP TABLE IF EXISTS {rr_table}")
     writers.register_external_table(spark, rr_table, wh.table_path("race_results"))
     rr = _race_results(spark, feeds_dir)
@@ -198,7 +198,7 @@ def parameterized_season_query(spark: SparkSession, feeds_dir: str, year=2020) -
 def race_results_path_export(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Write race results to a folder with no catalog entry, then show that a
     fail-if-present write to the same folder is refused."""
-    path = path or _scratch(spark, "race_results_export")
+    path = path or scratch_folder(spark, "race_results_export")
     rr = _race_results(spark, feeds_dir)
     writers.write_path(rr, path, "overwrite")
     try:
@@ -221,7 +221,7 @@ def _results_copy(spark: SparkSession, feeds_dir: str, what: str) -> tuple[str,
     table.  Returns the folder and the stored schema."""
     loader = load_feeds(spark, feeds_dir, feeds=["results"])
     stored = f"{PROCESSED_SCHEMAS['results']}, {RACE_GROUP} BIGINT"
-    path = _scratch(spark, what)
+    path = scratch_folder(spark, what)
     writers.write_partitioned(loader.wh.read(loader.wh.table_path("results"), stored), path, RACE_GROUP)
     return path, stored
 
@@ -235,14 +235,14 @@ def _rewrite_where(spark: SparkSession, path: str, stored: str, cond, change) ->
     st = StructType.fromDDL(stored)
     table = spark.read.schema(st).parquet(path)
     touched = touched_partition_values(table.filter(cond), RACE_GROUP)
-    staging = _scratch(spark, "results_rewrite_staging")
+    staging = scratch_folder(spark, "results_rewrite_staging")
     writers.write_path(change(rows_in_partitions(table, RACE_GROUP, touched)), staging)
     staged = spark.read.schema(st).parquet(staging)
     present = set(touched_partition_values(staged, RACE_GROUP))
     if all(v in present for v in touched):
         writers.overwrite_partitions(staged, path, RACE_GROUP)
         return
-    whole = _scratch(spark, "results_rewrite_whole")
+    whole = scratch_folder(spark, "results_rewrite_whole")
     rest = table.filter(~F.col(RACE_GROUP).isin(touched)) if touched else table
     writers.write_path(rest.unionByName(staged), whole)
     writers.write_partitioned(spark.read.schema(st).parquet(whole), path, RACE_GROUP)
@@ -271,5 +271,5 @@ def seed_table_history(spark: SparkSession, feeds_dir: str, changed_at: datetime
     version-0 inserts of a change table."""
     changed_at = changed_at or datetime(2024, 7, 1, tzinfo=timezone.utc)
     races = load_feeds(spark, feeds_dir, feeds=["races"]).table("races")
-    vt = VersionedTable(spark, _scratch(spark, "races_history"), PROCESSED_SCHEMAS["races"], ["race_id"])
+    vt = VersionedTable(spark, scratch_folder(spark, "races_history"), PROCESSED_SCHEMAS["races"], ["race_id"])
     return vt.seed(races, changed_at)
