@@ -16,8 +16,9 @@ from paddock.llm.common import staged
 
 #: Slices of the seeded order of a source; only one slice is ordered row by row.
 SLICES = 4096
-#: Documents above this share of their source are drawn one by one, so that a
-#: single long document cannot carry the sample far from its target.
+#: Documents above this share of their source, of which there are at most a
+#: hundred, are drawn first, largest first, each draw making up for those before
+#: it; so no long document carries the sample far from its target.
 LARGE_SHARE = 0.01
 
 
@@ -61,21 +62,31 @@ def repetitions(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
     sources = staged(sizes.join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s"))).drop("s"), "source-sizes")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = staged(fill_to_caps(sources, float(total), max_epochs), "source-targets").select(F.col("source").alias("s"), "source_size", "target")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = targets.withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / float(1 << 53)
     drawn = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-        .withColumns({"whole": F.floor(ratio), "part": ratio - F.floor(ratio), "draw": draw, "large": F.col("size") > F.col("source_size") * LARGE_SHARE})
-        .withColumn("slice", F.when(F.col("large"), -1).otherwise(F.floor(F.col("draw") * SLICES)).cast("int"))
+        .withColumns({"whole": F.floor("ratio"), "part": F.col("ratio") - F.floor("ratio"), "draw": draw, "large": F.col("size") > F.col("source_size") * LARGE_SHARE})
+        .withColumn("slice", F.floor(F.col("draw") * SLICES).cast("int"))
     )
+    large = drawn.where("large").groupBy("source").agg(F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("order"), "id", "size", "part", "draw", (F.col("part") * F.col("source_size")).alias("wanted")))).alias("documents"))
+    owed = lambda s, x: s["owed"] + x["size"] * x["part"]
+    taken = lambda s, x: (owed(s, x) >= x["size"] * x["draw"]) & (s["words"] + x["size"] <= x["wanted"])
+    start = F.struct(F.lit(0.0).alias("owed"), F.expr("transform(slice(documents, 1, 0), d -> d.id)").alias("ids"), F.lit(0).cast("long").alias("words"))
+    picked = F.aggregate("documents", start, lambda s, x: F.struct(
+        (owed(s, x) - F.when(taken(s, x), x["size"]).otherwise(0)).alias("owed"),
+        F.when(taken(s, x), F.concat(s["ids"], F.array(x["id"]))).otherwise(s["ids"]).alias("ids"),
+        (s["words"] + F.when(taken(s, x), x["size"]).otherwise(0)).alias("words"),
+    ))
+    large = staged(large.select(F.col("source").alias("s"), picked.alias("p")).select("s", F.col("p.ids").alias("ids"), F.col("p.words").alias("large_words")), "large-documents")
+    drawn = drawn.join(large, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
     # How many words of each slice the sample still needs, from one row per slice.
-    picked = F.when((F.col("slice") >= 0) | (F.col("draw") < F.col("part")), F.col("size")).otherwise(0)
-    slices = drawn.groupBy("source", "slice").agg(F.sum(picked).alias("words"), F.first(F.col("part") * F.col("source_size")).alias("wanted"))
+    slices = drawn.where("not large").groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first(F.col("part") * F.col("source_size") - F.coalesce("large_words", F.lit(0))).alias("wanted"))
     order = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("s"), F.col("slice").alias("c"), "words", (F.col("wanted") - F.coalesce(F.sum("words").over(order), F.lit(0))).alias("needed"))
-    needed = drawn.join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("c"))).drop("s", "c")
-    split = (F.col("slice") >= 0) & (F.col("needed") > 0) & (F.col("needed") < F.col("words"))
-    plain = needed.where(~split).withColumn("extra", F.when(F.col("large"), F.col("draw") < F.col("part")).otherwise(F.col("needed") > 0))
+    needed = drawn.join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("c")), "left").drop("s", "c")
+    split = ~F.col("large") & (F.col("needed") > 0) & (F.col("needed") < F.col("words"))
+    plain = needed.where(F.col("large") | ~split).withColumn("extra", F.when(F.col("large"), F.array_contains("ids", F.col("id"))).otherwise(F.col("needed") > 0))
     within = Window.partitionBy("source", "slice").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, 0)
     cut = needed.where(split).withColumn("extra", F.sum("size").over(within) - F.col("size") / 2 <= F.col("needed"))
     return plain.unionByName(cut).select(

@@ -25,8 +25,8 @@ IDENTITY_TERMS = (
 )
 
 
-#: Words are hashed whole and by their first letters, which inflected forms share.
-START = 4
+#: Words are hashed whole and by their first bytes, which inflected forms share.
+STARTS = (4, 7)
 
 
 def swaps(terms: tuple[tuple[str, ...], ...]) -> dict[bytes, bytes]:
@@ -36,12 +36,13 @@ def swaps(terms: tuple[tuple[str, ...], ...]) -> dict[bytes, bytes]:
 
 def features(words: set[bytes]) -> np.ndarray:
     """The buckets of the words and their starts, and the intercept's number."""
-    return np.append(buckets(words | {w[:START] + b"-" for w in words if len(w) > START}, WORD_BITS), 1 << WORD_BITS)
+    return np.append(buckets(words.union(*({w[:n] + b"-" for w in words if len(w) > n} for n in STARTS)), WORD_BITS), 1 << WORD_BITS)
 
 
-def fit(texts: list[str], labels: np.ndarray, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, epochs: int = 6, rate: float = 0.3, sparse: float = 0.6, alike: float = 4.0, missed: float = 4.0) -> np.ndarray:
+def fit(texts: list[str], labels: np.ndarray, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, steps: int = 32_000, rate: float = 0.3, sparse: float = 12.0, alike: float = 4.0, missed: float = 4.0) -> np.ndarray:
     """Bucket weights and the intercept, by follow-the-regularised-leader steps,
-    which leave words without evidence at exactly zero.  ``missed`` weighs an
+    which leave words without evidence at exactly zero.  The sample is
+    gone through until ``steps`` are made, 40 times at most.  ``missed`` weighs an
     overlooked toxic text against a clean one held toxic, ``alike`` a change of
     the score under a swap."""
     other = swaps(terms)
@@ -63,7 +64,7 @@ def fit(texts: list[str], labels: np.ndarray, terms: tuple[tuple[str, ...], ...]
         seen[idx] = grown
 
     draw = np.random.default_rng(0)
-    for _ in range(epochs):
+    for _ in range(min(40, -(-steps // max(1, len(rows))))):
         for i in draw.permutation(len(rows)):
             idx, twin = rows[i]
             step(idx, (sigmoid(weights(idx).sum()) - labels[i]) * (missed if labels[i] else 1.0))

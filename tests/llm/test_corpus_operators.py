@@ -185,7 +185,7 @@ def test_mix_comes_near_its_targets(spark):
         target[r.source] = r.target
         assert 0 <= r.repetitions <= 3
     for s in target:
-        assert abs(taken[s] - target[s]) <= max(60, 3000 if s is None else 0)
+        assert abs(taken[s] - target[s]) <= 60
     assert sum(target.values()) == pytest.approx(sum(r.size for r in first))
 
 
