@@ -127,10 +127,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Removed are the bytes covered by a string of ``length`` bytes that also
     starts earlier, in a smaller id or further up.  Texts are UTF-8;
-    null counts as empty; matches never cross documents.
+    null counts as empty; matches never cross documents.  Rows
+    without an id are left out.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).repartition("id")
+    # Joins on the id would each filter null ids out; done here, one shuffle of the texts serves them all.
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     # A copy of an earlier text is repeated whole; only the first one is searched.
     firsts = docs.select(F.col(id_col).alias("id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256).alias("sha")).groupBy("sha").agg(F.min("id").alias("first"))
     searched = texts.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
@@ -176,15 +178,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done = [carve(bytes(t), [(s["start"], s["stop"]) for s in found]) for t, found in zip(batch["text"], batch["spans"], strict=True)]
-            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["text"].map(len), **{c: [d[k] for d in done] for k, c in enumerate(("n_removed", "n_spans", "kept_sha256"))}})
-
-    columns = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    carved = texts.join(spans, "id").select("id", "text", "spans").mapInPandas(cut, columns)
-    whole = texts.join(spans.select("id"), "id", "left_anti").join(firsts.select(F.col("first")), F.col("id") == F.col("first"), "left")
-    gone = F.col("first").isNull() & (F.octet_length("text") >= length)
-    rest = whole.select(
-        "id", F.octet_length("text").cast("long").alias("n_bytes"), F.when(gone, F.octet_length("text")).otherwise(0).cast("long").alias("n_removed"),
-        gone.cast("long").alias("n_spans"), F.sha2(F.when(gone, F.lit(b"")).otherwise(F.col("text")), 256).alias("kept_sha256"),
-    )
-    return carved.unionByName(rest).withColumnRenamed("id", id_col)
+            done = []
+            for text, found, first in zip(map(bytes, batch["text"]), batch["spans"], batch["first"].notna(), strict=True):
+                seen = [(0, len(text))] if not first and len(text) >= length else [(s["start"], s["stop"]) for s in found] if found is not None else []
+                done.append((len(text), *carve(text, seen)))
+            yield pd.DataFrame({"id": batch["id"], **{c: [d[k] for d in done] for k, c in enumerate(("n_bytes", "n_removed", "n_spans", "kept_sha256"))}})
+
+    rows = texts.join(spans, "id", "left").join(firsts.select("first"), F.col("id") == F.col("first"), "left")
+    return rows.select("id", "text", "spans", "first").mapInPandas(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
