@@ -75,26 +75,28 @@ def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text has no such line.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("no", "line")).withColumn("line", F.trim("line"))
-    long = lines.where(F.char_length("line") >= min_length).withColumn("key", F.struct(F.xxhash64("line"), F.hash("line")))
-    distinct = long.groupBy("key").agg(F.min(F.struct("id", "no")).alias("first"), F.min("line").alias("line"))
-    offered, asked = _keys(F.col("line"), edits)
-    index = distinct.select("key", F.explode(F.array(*offered)).alias("segment"))
-    lookups = distinct.select(F.col("key").alias("other"), F.explode(F.array_distinct(F.array(*asked))).alias("segment"))
-    met = index.join(lookups, "segment").where("key <> other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    long = lines.where(F.char_length("line") >= min_length).withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
+    # One value per line, so that every use of the distinct lines reads the same shuffle.
+    distinct = long.groupBy("h1", "h2").agg(F.min(F.struct("id", "no", "line")).alias("first"))
+    offered, asked = _keys(F.col("first.line"), edits)
+    index = distinct.select(F.col("h1").alias("a1"), F.col("h2").alias("a2"), F.explode(F.array(*offered)).alias("segment"))
+    lookups = distinct.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), F.explode(F.array_distinct(F.array(*asked))).alias("segment"))
+    ends = ("a1", "a2", "b1", "b2")
+    swap = F.struct("a1", "a2") > F.struct(F.col("b1").alias("a1"), F.col("b2").alias("a2"))
+    met = index.join(lookups, "segment").where("a1 <> b1 or a2 <> b2").select(*(F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in zip(ends, ends[2:] + ends[:2], strict=True))).distinct()
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[[within(x, y, edits) for x, y in zip(batch["a_line"], batch["b_line"], strict=True)]].drop(columns=["a_line", "b_line"])
 
-    side = lambda s: distinct.select(F.col("key").alias(s), F.col("first").alias(f"{s}_first"), F.col("line").alias(f"{s}_line"))
-    pairs = met.join(side("a"), "a").join(side("b"), "b").select(
-        F.col("a.col1").alias("a1"), F.col("a.col2").alias("a2"), F.col("b.col1").alias("b1"), F.col("b.col2").alias("b2"), (F.col("a_first") < F.col("b_first")).alias("a_earlier"), "a_line", "b_line"
-    )
+    side = lambda s: distinct.select(F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(s))
+    pairs = met.join(side("a"), ["a1", "a2"]).join(side("b"), ["b1", "b2"]).select(*ends, (F.col("a") < F.col("b")).alias("a_earlier"), F.col("a.line").alias("a_line"), F.col("b.line").alias("b_line"))
     links = pairs.mapInPandas(verified, "a1 long, a2 int, b1 long, b2 int, a_earlier boolean")
-    ends = F.explode(F.array(F.struct(F.struct(F.col("a1").alias("col1"), F.col("a2").alias("col2")).alias("k"), (~F.col("a_earlier")).alias("later")), F.struct(F.struct(F.col("b1").alias("col1"), F.col("b2").alias("col2")).alias("k"), F.col("a_earlier").alias("later"))))
-    linked = links.select(ends.alias("e")).groupBy(F.col("e.k").alias("k")).agg(F.count("*").alias("links"), F.max("e.later").alias("near"))
-    known = distinct.select("key", "first").join(linked, F.col("key") == F.col("k"), "left").select(F.col("key").alias("known"), "first", "links", "near")
-    judged = long.select("id", "no", "key").join(known, F.col("key") == F.col("known"))
+    end = lambda s, later: F.struct(F.col(f"{s}1").alias("h1"), F.col(f"{s}2").alias("h2"), later.alias("later"))
+    both = links.select(F.explode(F.array(end("a", ~F.col("a_earlier")), end("b", F.col("a_earlier")))).alias("e")).select("e.*")
+    linked = both.groupBy("h1", "h2").agg(F.count("*").alias("links"), F.max("later").alias("near"))
+    known = distinct.select("h1", "h2", F.struct("first.id", "first.no").alias("first")).join(linked, ["h1", "h2"], "left")
+    judged = long.select("id", "no", "h1", "h2").join(known, ["h1", "h2"])
     copy = F.struct("id", "no") != F.col("first")
     per_doc = judged.groupBy("id").agg(
         F.sum(copy.cast("long")).alias("n_copies"), F.sum((~copy & F.coalesce("near", F.lit(False))).cast("long")).alias("n_near"),
