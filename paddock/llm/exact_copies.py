@@ -33,6 +33,8 @@ def remember_digests(spark: SparkSession, feed: str, schema: str, memory: str, l
     for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         session.conf.set(name, spark.conf.get(name))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Megabytes reserved ahead for each partition's logs would outweigh small states.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     seen = (
         session.readStream.schema(schema).parquet(feed).groupBy("digest")
         .agg(F.max(F.struct("id", "file")).alias("keep"), F.count("*").alias("group_size"))
