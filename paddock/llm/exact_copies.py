@@ -69,7 +69,6 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Only digests met more than once need their bytes compared.
     copies = rows.join(seen.where("group_size > 1"), "digest")
     kept = copies.where("id = keep_id").select(F.col("digest").alias("d"), F.col("text").alias("kept_text"))
-    # Naming the id here keeps both sides' columns alike, so that the texts are shuffled once.
     clashing = copies.where("id <> keep_id").join(kept, (F.col("digest") == F.col("d")) & (F.col("text") != F.col("kept_text"))).select("digest").distinct()
     clashing = staged(clashing, "clashing")
     found = spark.read.schema(f"id {kind}, digest string, file string").parquet(feed).join(seen, "digest")
