@@ -50,7 +50,8 @@ def learn(sample: DataFrame, fit: Callable[[list[str], np.ndarray], np.ndarray])
         rows = pd.concat([pd.DataFrame(columns=["id", "text", "label"]), *batches]).sort_values("id")
         yield pd.DataFrame({"model": [fit(rows["text"].tolist(), rows["label"].to_numpy(np.float64)).astype(np.float32).tobytes()]})
 
-    row = sample.coalesce(1).mapInPandas(run, "model binary").first()
+    # Only the sample is moved; coalesce() would make one task read all documents.
+    row = sample.repartition(1).mapInPandas(run, "model binary").first()
     if row is None:  # not one labelled row, so no task either
         return fit([], np.zeros(0))
     return np.frombuffer(row[0], np.float32).astype(np.float64)
