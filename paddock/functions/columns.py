@@ -11,8 +11,9 @@ RACE_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def string_concat(*parts: Column | str) -> Column:
-    """Join strings; null when any part is null (unlike ``concat_ws``)."""
-    return F.concat(*[F.lit(p) if isinstance(p, str) and not p.isidentifier() else p for p in parts])
+    """Join columns and plain texts, such as separators; null when any part is
+    null (unlike ``concat_ws``)."""
+    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
 
 def full_name(forename: Column, surname: Column) -> Column:

@@ -69,10 +69,12 @@ def backfill_dimension(wh: Warehouse, source, spec: FeedSpec, drops: list[str])
         if spec.partition_by:
             write_partitioned(last, target, spec.partition_by)
         else:
-            write_path(last.coalesce(1) if stats.get(good[-1], {}).get("rows", 0) < 1_000_000 else last, target)
-        for d in good:
-            wh.record(d, f"ingest:{spec.name}", spec.name, row_count=int(stats.get(d, {}).get("rows", 0)),
-                      quarantined=qn[d])
+            write_path(last.hint("rebalance"), target)
+        wh.record_all([
+            {"file_date": d, "step": f"ingest:{spec.name}", "table_name": spec.name,
+             "row_count": int(stats.get(d, {}).get("rows", 0)), "quarantined": qn[d]}
+            for d in good
+        ])
     if bad:
         raise ConflictingKeysError(f"{spec.name} drop {bad[0]}: a key has several different rows")
     return good
@@ -95,9 +97,11 @@ def backfill_fact(wh: Warehouse, source, spec: FeedSpec, drops: list[str]) -> li
         final = latest_delivery(batches, keys).withColumn(RACE_GROUP, race_group_of(F.col("race_id"), wh.races_per_folder))
         write_partitioned(final, wh.table_path(spec.name), RACE_GROUP)
         rows = _rows_after_each(batches, keys, good)
-        for d in good:
-            wh.record(d, f"ingest:{spec.name}:staged", spec.name, quarantined=qn[d])
-            wh.record(d, f"ingest:{spec.name}", spec.name, row_count=rows[d], quarantined=qn[d])
+        # One record for all drops, written last: after a stop before it, the whole pass is repeated.
+        wh.record_all([
+            {"file_date": d, "step": step, "table_name": spec.name, "row_count": count, "quarantined": qn[d]}
+            for d in good for step, count in ((f"ingest:{spec.name}:staged", None), (f"ingest:{spec.name}", rows[d]))
+        ])
     if bad is not None:
         raise ConflictingKeysError(f"{spec.name} drop {bad}: a key has several different rows")
     return good
@@ -187,14 +191,14 @@ def backfill_reports(wh: Warehouse, drops: list[str]) -> None:
     exists = F.col("q").cast("int")
     delta = events.withColumn("delta", exists - F.coalesce(F.lag(exists).over(w), F.lit(0)))
     stats = _per_drop(delta, change=F.sum("delta"), batch_rows=F.count(F.when(F.col("q"), F.lit(1))))
-    total = 0
+    total, steps = 0, []
     for d in drops:
         s = stats.get(d, {})
         total += int(s.get("change") or 0)
-        wh.record(d, "report:race_results:batch", "race_results")
-        wh.record(d, "report:race_results", "race_results")
-        wh.record(d, "report:driver_standings", "driver_standings")
-        wh.record(d, "report:constructor_standings", "constructor_standings")
-        wh.record(d, "report:calculated_race_results:batch", "calculated_race_results")
-        wh.record(d, "report:calculated_race_results", "calculated_race_results",
-                  row_count=total, batch_rows=int(s.get("batch_rows") or 0))
+        steps += [
+            {"file_date": d, "step": f"report:{step}", "table_name": step.split(":")[0]}
+            for step in ("race_results:batch", "race_results", "driver_standings", "constructor_standings", "calculated_race_results:batch")
+        ]
+        steps.append({"file_date": d, "step": "report:calculated_race_results", "table_name": "calculated_race_results",
+                      "row_count": total, "batch_rows": int(s.get("batch_rows") or 0)})
+    wh.record_all(steps)

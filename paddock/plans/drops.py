@@ -120,6 +120,10 @@ class DropLoader:
     ) -> "DropLoader":
         """Apply every drop up to ``through`` (default: the latest) in date order.
 
+        What no table holds yet is built in one pass up to the drop before
+        ``through``; that drop itself is applied to the existing tables, and
+        touches only the folders and seasons it delivers.
+
         ``feeds`` limits the loads to the feeds a caller needs (default: all);
         the reporting tables need the four dimensions and results.  Each
         feed's drops form a chain that depends only on itself, so the chains
@@ -130,11 +134,15 @@ class DropLoader:
         wanted = list(FEEDS) if feeds is None else [f for f in FEEDS if f in set(feeds)]
         if reports:
             wanted = [f for f in FEEDS if f in set(wanted) | set(REPORT_INPUTS)]
+        history = drops[:-1]
         if not parallel:
             for feed in wanted:
-                self.catch_up(feed, drops)
-            if reports and self.reports_from_empty(drops):
-                backfill_reports(self.wh, drops)
+                self.catch_up(feed, history)
+            if reports and self.reports_from_empty(history):
+                for d in history:
+                    for feed in wanted:
+                        self.ingest_feed(feed, d)
+                backfill_reports(self.wh, history)
             for d in drops:
                 for feed in wanted:
                     self.ingest_feed(feed, d)
@@ -146,7 +154,7 @@ class DropLoader:
 
         def feed_chain(feed: str) -> None:
             try:
-                self.catch_up(feed, drops)
+                self.catch_up(feed, history)
             except BaseException as e:
                 failed[feed] = e
                 for dd in drops:
@@ -163,14 +171,14 @@ class DropLoader:
                 loaded[(feed, d)].set()
 
         def report_chain() -> None:
-            if self.reports_from_empty(drops):
-                for d in drops:
+            if self.reports_from_empty(history):
+                for d in history:
                     for f in REPORT_INPUTS:
                         loaded[(f, d)].wait()
                 if any(f in failed for f in REPORT_INPUTS):
                     return
                 try:
-                    backfill_reports(self.wh, drops)
+                    backfill_reports(self.wh, history)
                 except BaseException as e:
                     failed["reports"] = e
                     return
@@ -197,9 +205,9 @@ class DropLoader:
         return self
 
     def reports_from_empty(self, drops: list[str]) -> bool:
-        """Whether the reporting tables can be built in one pass: several
-        drops and none of them reported yet."""
-        if not self.backfill or len(drops) < 2:
+        """Whether the reporting tables can be built in one pass: none of the
+        drops is reported yet."""
+        if not self.backfill or not drops:
             return False
         return not any(
             self.wh.is_done(d, f"report:{t}") for d in drops for t in ("race_results", "calculated_race_results")
@@ -207,8 +215,8 @@ class DropLoader:
 
     def catch_up(self, feed: str, drops: list[str]) -> None:
         """Load a never-loaded feed's drops in one pass (see ``backfill``);
-        drops already recorded, or a single drop, go the drop-by-drop way."""
-        if not self.backfill or len(drops) < 2:
+        a feed with recorded drops goes the drop-by-drop way."""
+        if not self.backfill or not drops:
             return
         if any(self.wh.is_done(d, f"ingest:{feed}") for d in drops):
             return

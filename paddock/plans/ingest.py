@@ -112,7 +112,7 @@ def load_dimension(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tup
     if spec.partition_by:
         write_partitioned(snap, target, spec.partition_by)
     else:
-        write_path(snap.coalesce(1) if stats["rows"] < 1_000_000 else snap, target)
+        write_path(snap.hint("rebalance"), target)
     return int(stats["rows"]), qn
 
 

@@ -453,12 +453,18 @@ def early_rounds_2019(spark, feeds_dir, year=2019, max_round=5):
 
 
 # ------------------------------------------------------ lap and stop timing
+def lap_milliseconds():
+    """A lap's time; where only its ``m:ss.fff`` text was delivered, from that."""
+    return F.coalesce("milliseconds", F.round(stop_seconds(F.col("time")) * 1000).cast("long"))
+
+
 def fastest_laps(spark, feeds_dir):
     """Per race, the fastest timed lap with its driver; equal best times all
     appear.  The minimum per race is an aggregate (combined map-side), then
     the laps at that time are found with a join, so a race or driver holding
     many rows is never gathered in one task."""
-    laps = processed_table(spark, feeds_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    laps = processed_table(spark, feeds_dir, "lap_times").withColumn("milliseconds", lap_milliseconds())
+    laps = laps.filter(F.col("milliseconds").isNotNull())
     best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
     return laps.join(best, ["race_id", "milliseconds"], "left_semi").select(
         "race_id", "driver_id", "lap", "time", "milliseconds"
@@ -470,7 +476,7 @@ def driver_season_laps(spark, feeds_dir):
     comes from the races table; the aggregate combines map-side, so the
     driver with a tenth of all laps is reduced before the shuffle."""
     laps = load_feeds(spark, feeds_dir, feeds=["lap_times", "races"])
-    lt = laps.table("lap_times").select("race_id", "driver_id", "milliseconds")
+    lt = laps.table("lap_times").select("race_id", "driver_id", lap_milliseconds().alias("milliseconds"))
     races = laps.table("races").select("race_id", "race_year")
     return (
         lt.join(races, "race_id")

@@ -350,15 +350,20 @@ UNION ALL SELECT 'lap_times', file_date, count(*), 0 FROM lap_times GROUP BY fil
 UNION ALL SELECT 'qualifying', file_date, count(*), 0 FROM qualifying GROUP BY file_date"""
 
 # -- lap and stop timing -----------------------------------------------------------
-FASTEST_LAPS_SQL = _with(_CALENDAR, _FACTS) + """
-SELECT raceId AS race_id, driverId AS driver_id, lap, time, milliseconds FROM lap_final
+# A lap's time in milliseconds, from its m:ss.fff text where only that was delivered.
+_TIMED_LAPS = """, timed AS (
+  SELECT * REPLACE (coalesce(milliseconds, CAST(round((TRY_CAST(string_split(time, ':')[1] AS DOUBLE) * 60
+                    + TRY_CAST(string_split(time, ':')[2] AS DOUBLE)) * 1000) AS BIGINT)) AS milliseconds) FROM lap_final)"""
+
+FASTEST_LAPS_SQL = _with(_CALENDAR, _FACTS) + _TIMED_LAPS + """
+SELECT raceId AS race_id, driverId AS driver_id, lap, time, milliseconds FROM timed
 WHERE milliseconds IS NOT NULL
 QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY raceId)"""
 
-DRIVER_SEASON_LAPS_SQL = _with(_CALENDAR, _DIMENSIONS, _FACTS) + """
+DRIVER_SEASON_LAPS_SQL = _with(_CALENDAR, _DIMENSIONS, _FACTS) + _TIMED_LAPS + """
 SELECT l.driverId AS driver_id, r.year AS race_year, count(*) AS laps,
        min(l.milliseconds) AS best_milliseconds, avg(l.milliseconds) AS mean_milliseconds
-FROM lap_final l JOIN ra r ON r.raceId = l.raceId AND r.file_date = (SELECT d FROM last_drop)
+FROM timed l JOIN ra r ON r.raceId = l.raceId AND r.file_date = (SELECT d FROM last_drop)
 GROUP BY l.driverId, r.year"""
 
 PIT_STOP_SUMMARY_SQL = _with(_CALENDAR, _FACTS) + """

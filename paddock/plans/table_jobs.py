@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from paddock.operators.transforms import rows_in_partitions, touched_partition_v
 from paddock.plans.drops import drop_calendar, load_feeds
 from paddock.plans.queries import private_database, report_table, reports_loader, scratch_folder
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
+from paddock.session import digest
 from paddock.sinks import writers
 from paddock.sinks.views import global_temp_view, permanent_view, temp_view
 from paddock.sources.feeds import FEEDS, PROCESSED_SCHEMAS, RACE_GROUP, RAW_LAYER_TYPES, ddl_columns
@@ -107,7 +109,7 @@ def _race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def season_results_table(spark: SparkSession, feeds_dir: str, year: int = 2020) -> DataFrame:
     """Create a columnar catalog table of one season, only if it is absent."""
     db = private_database(spark)
-    table = f"{db}.season_results"
+    table = f"{db}.season_results_{digest(feeds_dir)}"
     rr = _race_results(spark, feeds_dir)
     writers.create_table_as_select(spark, table, rr.filter(F.col("race_year") == year))
     return spark.table(table).select(*RACE_RESULTS_COLUMNS)
@@ -143,11 +145,10 @@ def insert_select_results(spark: SparkSession, feeds_dir: str, year: int = 2020,
     rows = _race_results(spark, feeds_dir).filter(F.col("race_year") == year).select(*INSERT_TABLE_COLUMNS)
     try:
         writers.insert_select(rows.drop("file_date"), table)
-        raise AssertionError("an insert with the wrong column count was accepted")
-    except AssertionError:
-        raise
-    except Exception:
+    except AnalysisException:
         pass
+    else:
+        raise AssertionError("an insert with the wrong column count was accepted")
     for _ in range(times):
         writers.insert_select(rows, table)
     return spark.table(table)
@@ -203,11 +204,10 @@ def race_results_path_export(spark: SparkSession, feeds_dir: str, path: str | No
     writers.write_path(rr, path, "overwrite")
     try:
         writers.write_path(rr, path, "error")
-        raise AssertionError("a fail-if-present write over existing data succeeded")
-    except AssertionError:
-        raise
-    except Exception:
+    except AnalysisException:
         pass
+    else:
+        raise AssertionError("a fail-if-present write over existing data succeeded")
     return spark.read.schema(StructType.fromDDL(RACE_RESULTS_SCHEMA)).parquet(path).select(*RACE_RESULTS_COLUMNS)
 
 

@@ -105,22 +105,23 @@ class Warehouse:
         quarantined: int | None = None,
         batch_rows: int | None = None,
     ) -> None:
-        """Durably note a finished step: one small JSON file, written in one
-        call to the file system, so recording costs no Spark job."""
-        row = {
-            "file_date": file_date,
-            "step": step,
-            "table_name": table_name,
-            "row_count": row_count,
-            "quarantined": quarantined,
-            "batch_rows": batch_rows,
-            "finished_at": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
-        }
-        name = f"{file_date}__{step.replace(':', '-')}.json"
-        write_small_file(self.spark, f"{self.log_path}/{name}", json.dumps(row) + "\n")
+        """Durably note a finished step."""
+        self.record_all([{
+            "file_date": file_date, "step": step, "table_name": table_name,
+            "row_count": row_count, "quarantined": quarantined, "batch_rows": batch_rows,
+        }])
+
+    def record_all(self, steps: list[dict]) -> None:
+        """Durably note finished steps, all of them or none: one small JSON
+        file, written in one call to the file system, so recording costs no
+        Spark job."""
+        finished = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        rows = [dict.fromkeys(("table_name", "row_count", "quarantined", "batch_rows")) | s | {"finished_at": finished} for s in steps]
+        name = f"{rows[-1]['file_date']}__{rows[-1]['step'].replace(':', '-')}.json"
         done = self._load_log()
+        write_small_file(self.spark, f"{self.log_path}/{name}", "".join(json.dumps(r) + "\n" for r in rows))
         with self._log_lock:
-            done[(file_date, step)] = row
+            done.update({(r["file_date"], r["step"]): r for r in rows})
 
     def log(self) -> DataFrame:
         """The progress log as a table."""

@@ -44,8 +44,11 @@ def write_external_table(df: DataFrame, table: str, path: str, fmt: str = "parqu
 
 
 def register_external_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
-    """Register files already at ``path`` as a catalog table, without copying."""
+    """Register files already at ``path`` as a catalog table, without copying.
+    The folders of a partitioned table are registered as its partitions."""
     spark.catalog.createTable(table, path=path, source=fmt)
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
 
 
 def create_table_as_select(spark: SparkSession, table: str, query: DataFrame, fmt: str = "parquet") -> bool:
@@ -83,7 +86,8 @@ def drop_partitions_and_append(spark: SparkSession, df: DataFrame, table: str, c
     for a managed table.  The incoming values are bounded by the table's
     partition count."""
     for (value,) in df.select(col).distinct().collect():
-        literal = "NULL" if value is None else (f"'{value}'" if isinstance(value, str) else str(value))
+        quoted = str(value).replace("\\", "\\\\").replace("'", "\\'")
+        literal = "NULL" if value is None else f"'{quoted}'" if isinstance(value, str) else quoted
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({col} = {literal})")
     df.write.insertInto(table, overwrite=False)
 

@@ -176,3 +176,16 @@ def test_report_steps_read_only_their_drop(spark, feeds, scratch):
     batch = wh.read_drop(wh.batch_path("results"), PROCESSED_SCHEMAS["results"], D1)
     plan = batch._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_date" in plan and D1 in plan
+
+
+def test_a_first_load_stopped_at_its_record_is_repeated_whole(spark, feeds, scratch, monkeypatch):
+    whole = DropLoader(spark, feeds, f"{scratch}/a").run(feeds=["results"])
+    stopped = DropLoader(spark, feeds, f"{scratch}/b")
+    with monkeypatch.context() as m:
+        m.setattr(type(stopped.wh), "record_all", lambda self, steps: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            stopped.run(feeds=["results"])
+    resumed = DropLoader(spark, feeds, f"{scratch}/b").run(feeds=["results"])
+    assert table_rows(whole, "results") == table_rows(resumed, "results")
+    counts = lambda loader: sorted((r.file_date, r.step, r.row_count) for r in loader.steps().collect() if r.row_count is not None)
+    assert counts(whole) == counts(resumed)

@@ -2,6 +2,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import string_concat
 from paddock.operators.checks import count_rows, global_totals, group_totals, reconcile_counts
 from paddock.operators.history import VersionedTable
 from paddock.operators.transforms import cast_to_schema, flatten_struct, partition_column_last, rename_columns
@@ -79,3 +80,16 @@ def test_seeded_history_reads_back_as_the_table(spark, scratch):
     changes = vt.seed(races, datetime(2024, 7, 1, tzinfo=timezone.utc))
     assert changes.filter("version = 0 AND operation = 'insert'").count() == 2
     assert sorted(map(tuple, vt.as_of_version(0).collect()), key=repr) == sorted(map(tuple, races.collect()), key=repr)
+
+
+def test_a_partitioned_folder_registers_with_its_rows(spark, scratch):
+    writers.write_partitioned(spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "n INT, part STRING"), scratch, "part")
+    spark.sql("DROP TABLE IF EXISTS registered_parts")
+    writers.register_external_table(spark, "registered_parts", scratch)
+    assert spark.table("registered_parts").count() == 3
+    spark.sql("DROP TABLE registered_parts")
+
+
+def test_a_plain_word_between_columns_is_text(spark):
+    row = spark.range(1).select(string_concat(F.lit("x"), "and", F.lit("y")).alias("s")).first()
+    assert row.s == "xandy"
