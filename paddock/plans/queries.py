@@ -21,6 +21,7 @@ from paddock.plans.drops import REPORT_INPUTS, load_feeds
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.session import application_root, digest
 from paddock.sources.feeds import FACTS, FEEDS
+from paddock.sources.readers import ParquetFeeds
 
 
 # ----------------------------------------------------------------- helpers
@@ -504,3 +505,42 @@ def pit_stop_summary(spark, feeds_dir):
         F.count(F.lit(1)).alias("stops"),
         F.sum(stop_seconds(F.col("duration"))).alias("total_seconds"),
     )
+
+
+def qualifying_to_finish(spark, feeds_dir):
+    """Per driver and season the mean number of places gained from qualifying
+    to the finish, over races with both positions."""
+    tables = load_feeds(spark, feeds_dir, feeds=["qualifying", "results", "races"])
+    pair = ["race_id", "driver_id"]
+    started = tables.table("qualifying").groupBy(*pair).agg(F.min_by("position", "qualify_id").alias("started"))
+    finished = tables.table("results").groupBy(*pair).agg(F.min_by("position", "result_id").alias("finished"))
+    races = tables.table("races").select("race_id", "race_year").distinct()
+    return (
+        started.join(finished, pair).where("started is not null and finished is not null").join(races, "race_id")
+        .groupBy("race_year", "driver_id")
+        .agg(F.count(F.lit(1)).alias("races"), F.avg(F.col("started") - F.col("finished")).alias("mean_gain"))
+    )
+
+
+# Laps this long were run under a red flag.
+RED_FLAG_MILLISECONDS = 600_000
+
+
+def lap_time_spread(spark, feeds_dir):
+    """Per race and driver the median and the quartile range of lap times,
+    without pit and red-flag laps, with the driver's team in that race.  A pit
+    lap counts as one whichever drop reported it."""
+    tables = load_feeds(spark, feeds_dir, feeds=["lap_times", "results", "constructors"])
+    pair = ["race_id", "driver_id"]
+    stops = ParquetFeeds(feeds_dir).read_all(spark, FEEDS["pit_stops"]).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap"
+    )
+    laps = tables.table("lap_times").select(*pair, "lap", lap_milliseconds().alias("ms"))
+    laps = laps.where(F.col("ms") < RED_FLAG_MILLISECONDS).join(stops, [*pair, "lap"], "left_anti")
+    quartiles = F.percentile("ms", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    paces = laps.groupBy(*pair).agg(F.count(F.lit(1)).alias("laps"), quartiles.alias("q"))
+    entries = tables.table("results").groupBy(*pair).agg(F.min_by("constructor_id", "result_id").alias("constructor_id"))
+    teams = tables.table("constructors").select("constructor_id", F.col("name").alias("team")).dropDuplicates(["constructor_id"])
+    return paces.join(entries.join(teams, "constructor_id"), pair, "left").select(
+        *pair, "team", "laps", F.col("q")[1].alias("median_ms"), (F.col("q")[2] - F.col("q")[0]).alias("spread_ms")
+    )

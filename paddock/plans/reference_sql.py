@@ -366,6 +366,28 @@ SELECT l.driverId AS driver_id, r.year AS race_year, count(*) AS laps,
 FROM timed l JOIN ra r ON r.raceId = l.raceId AND r.file_date = (SELECT d FROM last_drop)
 GROUP BY l.driverId, r.year"""
 
+QUALIFYING_TO_FINISH_SQL = _with(_CALENDAR, _DIMENSIONS, _RESULT_BATCHES, _FACTS) + """
+SELECT r.year AS race_year, q.driverId AS driver_id, count(*) AS races, avg(q.position - f.position) AS mean_gain
+FROM (SELECT * FROM qual_final QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY qualifyId) = 1) q
+JOIN (SELECT * FROM res_final QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) = 1) f
+  ON f.raceId = q.raceId AND f.driverId = q.driverId
+JOIN ra r ON r.raceId = q.raceId AND r.file_date = (SELECT d FROM last_drop)
+WHERE q.position IS NOT NULL AND f.position IS NOT NULL
+GROUP BY r.year, q.driverId"""
+
+LAP_TIME_SPREAD_SQL = _with(_CALENDAR, _DIMENSIONS, _RESULT_BATCHES, _FACTS) + _TIMED_LAPS + """,
+team_of AS (
+  SELECT f.raceId, f.driverId, c.name
+  FROM (SELECT * FROM res_final QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) = 1) f
+  JOIN co c ON c.constructorId = f.constructorId AND c.file_date = (SELECT d FROM last_drop))
+SELECT l.raceId AS race_id, l.driverId AS driver_id, any_value(t.name) AS team, count(*) AS laps,
+       quantile_cont(l.milliseconds, 0.5) AS median_ms,
+       quantile_cont(l.milliseconds, 0.75) - quantile_cont(l.milliseconds, 0.25) AS spread_ms
+FROM timed l LEFT JOIN team_of t ON t.raceId = l.raceId AND t.driverId = l.driverId
+WHERE l.milliseconds < 600000 AND NOT EXISTS (
+  SELECT 1 FROM pit_stops p WHERE p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap = l.lap)
+GROUP BY l.raceId, l.driverId"""
+
 PIT_STOP_SUMMARY_SQL = _with(_CALENDAR, _FACTS) + """
 SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
        sum(CASE WHEN len(string_split(duration, ':')) = 2
