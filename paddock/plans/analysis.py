@@ -76,11 +76,14 @@ def dominant_teams_by_period(calculated: DataFrame, periods: list[tuple[int, int
 def dominance_rank(calculated: DataFrame, key: str, min_finishes: int, rank_name: str) -> DataFrame:
     """Kept groups ranked by mean, best first; ties share a rank and the next skips.
 
-    The window has no partition key, but it runs after the aggregate and the
-    threshold, so it sorts one row per kept group, never raw rows."""
+    A group's rank is one plus the number of groups with a better mean.  That is
+    counted over the distinct means, of which there are far fewer than groups,
+    and joined back, so the groups themselves never meet in one task."""
     kept = finish_totals(calculated, [key]).filter(F.col("total_races") >= min_finishes)
-    w = Window.orderBy(F.col("avg_points").desc())
-    return kept.withColumn(rank_name, F.rank().over(w))
+    better = Window.orderBy(F.col("avg_points").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    means = kept.groupBy("avg_points").agg(F.count(F.lit(1)).alias("groups"))
+    ranks = means.select("avg_points", (F.coalesce(F.sum("groups").over(better), F.lit(0)) + 1).cast("int").alias(rank_name))
+    return kept.join(ranks, "avg_points").select(*kept.columns, rank_name)
 
 
 def driver_dominance_rank(calculated: DataFrame) -> DataFrame:
@@ -93,9 +96,8 @@ def team_dominance_rank(calculated: DataFrame) -> DataFrame:
 
 def yearly_trend(calculated: DataFrame, ranked: DataFrame, key: str, rank_name: str, k: int) -> DataFrame:
     """Per season totals for the groups ranked ``k`` or better (ties may add
-    groups).  ``rank <= k`` directly over the rank lets Spark keep only a
-    per-partition top-k before the single sort; the names then semi-join the
-    finishes, so the finishes are never broadcast or collected."""
+    groups).  The names semi-join the finishes, so the finishes are never
+    broadcast or collected."""
     top = ranked.filter(F.col(rank_name) <= k).select(F.col(key).alias("__top"))
     # Null-safe: a null name is a group of its own and can rank too.
     rows = calculated.join(top, calculated[key].eqNullSafe(top["__top"]), "left_semi")
