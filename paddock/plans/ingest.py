@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, parse_race_timestamp
-from paddock.operators.changes import CONFLICT, ConflictingKeysError, one_row_per_key, upsert_all
+from paddock.operators.changes import CONFLICT, ConflictingKeysError, latest_delivery, one_row_per_key, upsert_all
 from paddock.operators.transforms import (
     ASC_NULLS_FIRST,
     ASC_NULLS_LAST,
@@ -142,7 +142,13 @@ def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[in
         if wh.exists(target):
             touched = touched_partition_values(batch, RACE_GROUP)
             current = rows_in_partitions(wh.read(target, stored), RACE_GROUP, touched)
-            merged = upsert_all(current, batch, spec.upsert_keys)
+            if wh.was_reopened(file_date, step_staged):
+                # More of the drop has come since: what it first left may no longer hold.
+                so_far = wh.read(wh.batch_path(spec.name), schema).filter(F.col("file_date") <= F.lit(file_date))
+                grouped = so_far.withColumn(RACE_GROUP, race_group_of(F.col("race_id"), wh.races_per_folder))
+                merged = latest_delivery(rows_in_partitions(grouped, RACE_GROUP, touched), spec.upsert_keys).select(*current.columns)
+            else:
+                merged = upsert_all(current, batch, spec.upsert_keys)
             write_path(merged, wh.staging_path(spec.name, file_date))
             wh.record(file_date, step_staged, spec.name, quarantined=qn)
         else:

@@ -288,7 +288,9 @@ def refresh_race_results(wh: Warehouse, file_date: str) -> None:
             return batch, seasons
         cur = rows_in_partitions(current, "race_year", touched_partition_values(batch, "race_year"))
         keys = batch.filter(F.col("driver_name").isNotNull()).select("driver_name", "race_id")
-        nxt = cur.join(keys, ["driver_name", "race_id"], "left_anti").unionByName(batch)
+        # Rows without a driver name match nothing; the drop's own go in case it is applied again.
+        own = F.col("driver_name").isNull() & F.col("file_date").eqNullSafe(file_date)
+        nxt = cur.filter(~own).join(keys, ["driver_name", "race_id"], "left_anti").unionByName(batch)
         return nxt, seasons
 
     _staged_merge(wh, "race_results", RACE_RESULTS_SCHEMA, file_date, "race_year", merged, may_empty=False)

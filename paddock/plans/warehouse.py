@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import threading
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,13 @@ LOG_SCHEMA = (
     "batch_rows BIGINT, finished_at TIMESTAMP"
 )
 
+#: Log entries under this name cancel the earlier ones of a drop.
+REOPENED = "reopened:"
+
+
+def _steps_of(done: dict[tuple[str, str], dict], file_date: str, steps: str) -> list[tuple[str, str]]:
+    return [(d, s) for d, s in list(done) if d == file_date and s.startswith(steps) and not s.startswith(REOPENED)]
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, data_source: str = "feed",
@@ -90,6 +98,10 @@ class Warehouse:
                 # One record per finished step: bounded by drops x steps.
                 for r in self.log().collect():
                     done[(r["file_date"], r["step"])] = r.asDict()
+            for (d, step), r in [x for x in done.items() if x[0][1].startswith(REOPENED)]:
+                for key in _steps_of(done, d, step.removeprefix(REOPENED)):
+                    if done[key]["finished_at"] <= r["finished_at"]:
+                        del done[key]
             self._done = done
         return self._done
 
@@ -111,13 +123,28 @@ class Warehouse:
             "row_count": row_count, "quarantined": quarantined, "batch_rows": batch_rows,
         }])
 
-    def record_all(self, steps: list[dict]) -> None:
+    def reopen(self, file_dates: list[str], steps: str) -> None:
+        """Durably forget what was finished of some drops, in the steps whose
+        names start with ``steps``, so that they are applied again."""
+        self.record_all([{"file_date": d, "step": REOPENED + steps} for d in file_dates], f"{REOPENED}{steps}{uuid.uuid4().hex}")
+        with self._log_lock:
+            for d in file_dates:
+                for key in _steps_of(self._done, d, steps):
+                    del self._done[key]
+
+    def has_started(self, file_date: str, steps: str) -> bool:
+        return bool(_steps_of(self._load_log(), file_date, steps))
+
+    def was_reopened(self, file_date: str, step: str) -> bool:
+        return any(d == file_date and s.startswith(REOPENED) and step.startswith(s.removeprefix(REOPENED)) for d, s in list(self._load_log()))
+
+    def record_all(self, steps: list[dict], name: str | None = None) -> None:
         """Durably note finished steps, all of them or none: one small JSON
         file, written in one call to the file system, so recording costs no
         Spark job."""
         finished = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         rows = [dict.fromkeys(("table_name", "row_count", "quarantined", "batch_rows")) | s | {"finished_at": finished} for s in steps]
-        name = f"{rows[-1]['file_date']}__{rows[-1]['step'].replace(':', '-')}.json"
+        name = f"{rows[-1]['file_date']}__{name or rows[-1]['step']}.json".replace(":", "-")
         done = self._load_log()
         write_small_file(self.spark, f"{self.log_path}/{name}", "".join(json.dumps(r) + "\n" for r in rows))
         with self._log_lock:

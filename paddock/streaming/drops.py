@@ -1,13 +1,14 @@
 """Apply drops that arrive as a stream of files.
 
 Rows of a feed arrive as files in an inbox folder, a drop possibly spread
-over several files and micro-batches, and never an older drop after a newer
-one has been processed.  A ``foreachBatch`` sink parks each micro-batch under
+over several files and micro-batches.  A ``foreachBatch`` sink parks each micro-batch under
 ``pending/<feed>/file_date=<d>/batch_id=<n>`` (replaced if Spark replays the
 batch), so the drops present are a folder listing, not a scan, and
 applies, in date order, every parked drop that is complete: a drop is
 complete once a newer drop has been seen, or when ``seal`` is called because
-the producer says the latest one is finished.  Applying a drop runs the same
+the producer says the latest one is finished.  When a piece of an applied drop
+arrives late, that drop and those after it are applied again, in order; a late
+piece of the latest drop waits for the next ``seal``.  Applying a drop runs the same
 load as the batch path and is recorded in the progress log, so a restart
 after a stop - at any point - loses nothing and applies nothing twice.
 """
@@ -57,6 +58,11 @@ class PendingFeeds:
         """Drops parked so far for one streamed feed, from the folder names."""
         return list_partition_values(spark, self.path(feed), DROP_COLUMN)
 
+    def drops_of_batch(self, spark: SparkSession, feed: str, batch_id: int) -> list[str]:
+        """Drops that one parked micro-batch holds rows of."""
+        path = self.path(feed)
+        return [d for d in self.drops(spark, feed) if path_exists(spark, f"{path}/{DROP_COLUMN}={d}/batch_id={batch_id}")]
+
     def park(self, feed: str, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch by drop; a replayed batch replaces its own
         folders and nothing else."""
@@ -83,9 +89,11 @@ def stream_feed(spark: SparkSession, inbox: str, feed: str, max_files_per_trigge
 class DropStream:
     """Turns micro-batches of one feed's drop pieces into complete, ordered
     drop loads: ``apply_drop(file_date)`` runs once per complete drop, in
-    date order.  Completeness is judged per feed, from that feed's rows."""
+    date order.  Completeness is judged per feed, from that feed's rows.
+    The names of the steps that ``apply_drop`` records start with ``steps``."""
 
-    def __init__(self, loader: DropLoader, pending: PendingFeeds, feed: str, apply_drop: Callable[[str], None]):
+    def __init__(self, loader: DropLoader, pending: PendingFeeds, feed: str, apply_drop: Callable[[str], None], steps: str = ""):
+        self.steps = steps
         self.loader = loader
         self.pending = pending
         self.feed = feed
@@ -102,9 +110,19 @@ class DropStream:
             for d in ready:
                 self.apply_drop(d)
 
+    def _reopen_late(self, batch_id: int) -> None:
+        """Have drops applied again from the first one that this batch adds to."""
+        with self._lock:
+            wh, spark = self.loader.wh, self.loader.spark
+            late = [d for d in self.pending.drops_of_batch(spark, self.feed, batch_id) if wh.has_started(d, self.steps)]
+            if late:
+                later = [d for d in self.pending.drops(spark, self.feed) if d >= late[0] and wh.has_started(d, self.steps)]
+                wh.reopen(later, self.steps)
+
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function of this feed's streaming query."""
         self.pending.park(self.feed, batch, batch_id)
+        self._reopen_late(batch_id)
         self._apply_complete(sealed=False)
 
     def seal(self) -> None:
@@ -124,7 +142,7 @@ def fact_stream_appliers(loader: DropLoader, feeds: Sequence[str], pending: Pend
                 rows, qn = load_feed(wh, pending, feed, d)
                 wh.record(d, step, feed, row_count=rows, quarantined=qn)
 
-        return DropStream(loader, pending, feed, apply_drop)
+        return DropStream(loader, pending, feed, apply_drop, steps=f"ingest:{feed}")
 
     return {f: for_feed(f) for f in feeds}
 

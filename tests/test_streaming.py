@@ -47,6 +47,18 @@ def test_stream_of_drop_pieces_equals_batch_load(spark, scratch):
         1: 90000,
         2: 89000,
     }
+    # A made-up late piece of the first drop, for a race of its own and one that later drops touch.
+    late = [lap(1, 2, 2, 93000, D1), lap(3, 1, 1, 97000, D1)]
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(f"{root}/inbox/lap_times")
+    run_available(spark, f"{root}/inbox", appliers, f"{root}/checkpoints")
+    appliers["lap_times"].seal()
+    spark.createDataFrame(all_rows + late, schema).write.parquet(f"{scratch}/all/lap_times.parquet")
+    batch = DropLoader(spark, ParquetFeeds(f"{scratch}/all"), f"{scratch}/batch-all").run(parallel=False, feeds=["lap_times"])
+    assert rows(loader) == rows(batch)
+    assert (3, 1, 1) in {(r["race_id"], r["driver_id"], r["lap"]) for r in loader.table("lap_times").collect()}
+    # What was applied again is remembered by a fresh start.
+    again = DropLoader(spark, pending, f"{root}/warehouse").wh
+    assert all(again.is_done(d, "ingest:lap_times") for d in drops)
     # A restart with nothing new changes nothing.
     run_available(spark, f"{root}/inbox", appliers, f"{root}/checkpoints")
     assert rows(loader) == rows(batch)
