@@ -1,6 +1,7 @@
 """Each operator against a plain version on small, odd rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -155,6 +156,21 @@ def test_near_lines(docs):
         assert r.dropped_lines == sorted({*copies, *near}) and r.n_near == len({*near} - {*copies})
 
 
+def test_lines_within_two_edits_always_meet(spark):
+    rng = random.Random(5)
+    base = "Made-up line? It holds_ letters ~ and 12345 digits, é too"
+    texts = [base]
+    for _ in range(60):
+        line = list(base)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = rng.choice(["", "_", "?", "x", "\U0001f600"])
+        texts.append("".join(line).strip(" "))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: len({u for u in texts if u != t and distance(t, u) <= 2}) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_links for r in near_lines.near_lines(docs).collect()} == expected
+
+
 def test_benchmark_leaks(spark):
     # Made-up questions and documents.
     question = "Every morning Anna rides 12 km to the market and sells 30 eggs. How many km does Anna ride in 5 days?"
