@@ -63,24 +63,25 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
     return offered, asked
 
 
-def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, min_length: int = 20) -> DataFrame:
+def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
     """One row per document: (id, n_lines, n_copies, n_near, n_links, dropped_lines).
 
     A line is a copy if the same line stands earlier (in a smaller id, or higher
     up), and near if a line within ``edits`` edits first stands earlier; both are
     in ``dropped_lines``, the numbers from 0 of lines to leave out.  ``n_links``
     sums, over a document's lines, the other distinct lines within the distance.
-    Spaces around a line don't count.  Lines shorter than ``min_length``
-    characters, where two edits change much, are left alone.  A null or empty
-    text has no such line.
+    Spaces around a line don't count, and blank lines are left alone.  A line of
+    up to ``edits`` characters can only be a copy: so many edits turn it into any
+    other as short.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("no", "line")).withColumn("line", F.trim("line"))
-    long = lines.where(F.char_length("line") >= min_length).withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
+    filled = lines.where(F.col("line").rlike(r"\S")).withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
     # One value per line, so that every use of the distinct lines reads the same shuffle.
-    distinct = long.groupBy("h1", "h2").agg(F.min(F.struct("id", "no", "line")).alias("first"))
+    distinct = filled.groupBy("h1", "h2").agg(F.min(F.struct("id", "no", "line")).alias("first"))
     offered, asked = _keys(F.col("first.line"), edits)
-    index = distinct.select(F.col("h1").alias("a1"), F.col("h2").alias("a2"), F.explode(F.array(*offered)).alias("segment"))
-    lookups = distinct.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), F.explode(F.array_distinct(F.array(*asked))).alias("segment"))
+    compared = distinct.where(F.char_length("first.line") > edits)
+    index = compared.select(F.col("h1").alias("a1"), F.col("h2").alias("a2"), F.explode(F.array(*offered)).alias("segment"))
+    lookups = compared.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), F.explode(F.array_distinct(F.array(*asked))).alias("segment"))
     ends = ("a1", "a2", "b1", "b2")
     swap = F.struct("a1", "a2") > F.struct(F.col("b1").alias("a1"), F.col("b2").alias("a2"))
     met = index.join(lookups, "segment").where("a1 <> b1 or a2 <> b2").select(*(F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in zip(ends, ends[2:] + ends[:2], strict=True))).distinct()
@@ -96,7 +97,7 @@ def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     both = links.select(F.explode(F.array(end("a", ~F.col("a_earlier")), end("b", F.col("a_earlier")))).alias("e")).select("e.*")
     linked = both.groupBy("h1", "h2").agg(F.count("*").alias("links"), F.max("later").alias("near"))
     known = distinct.select("h1", "h2", F.struct("first.id", "first.no").alias("first")).join(linked, ["h1", "h2"], "left")
-    judged = long.select("id", "no", "h1", "h2").join(known, ["h1", "h2"])
+    judged = filled.select("id", "no", "h1", "h2").join(known, ["h1", "h2"])
     copy = F.struct("id", "no") != F.col("first")
     per_doc = judged.groupBy("id").agg(
         F.sum(copy.cast("long")).alias("n_copies"), F.sum((~copy & F.coalesce("near", F.lit(False))).cast("long")).alias("n_near"),

@@ -143,19 +143,25 @@ def test_edit_distance_against_the_full_table():
 
 def test_near_lines(docs):
     lines = [(i, n, s.strip(" ")) for i, t in enumerate(TEXTS) for n, s in enumerate((t or "").split("\n"))]
-    long = [x for x in lines if len(x[2]) >= 20]
+    filled = [x for x in lines if x[2]]
     first = {}
-    for i, n, s in long:
+    for i, n, s in filled:
         first.setdefault(s, (i, n))
-    links = {s: [u for u in first if u != s and distance(s, u) <= 2] if len(s) < 80 else [] for s in first}
+    links = {s: [u for u in first if u != s and min(len(s), len(u)) > 2 and distance(s, u) <= 2] if len(s) < 80 else [] for s in first}
     for r in near_lines.near_lines(docs).collect():
-        own = [(n, s) for i, n, s in long if i == r.doc_id]
+        own = [(n, s) for i, n, s in filled if i == r.doc_id]
         copies = [n for n, s in own if first[s] != (r.doc_id, n)]
         near = [n for n, s in own if any(first[u] < first[s] for u in links[s])]
         assert (r.n_lines, r.n_copies, r.n_links) == (sum(i == r.doc_id for i, _, _ in lines), len(copies), sum(len(links[s]) for _, s in own))
         assert r.dropped_lines == sorted({*copies, *near}) and r.n_near == len({*near} - {*copies})
 
 
+def test_short_lines_repeat_too(spark):
+    docs = spark.createDataFrame([(1, "Home\nOK\n\nNo\n\r\nAbout us"), (2, "About is\nOK\n\n\r\nHome\nHomes"), (3, "abc\nac\nabcde")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_copies, r.n_near, r.n_links, r.dropped_lines) for r in near_lines.near_lines(docs).collect()}
+    assert found == {1: (0, 0, 2, []), 2: (2, 2, 3, [0, 1, 4, 5]), 3: (0, 1, 2, [2])}
+
+
 def test_lines_within_two_edits_always_meet(spark):
     rng = random.Random(5)
     base = "Made-up line? It holds_ letters ~ and 12345 digits, é too"
