@@ -63,17 +63,9 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
     return offered, asked
 
 
-def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
-    """One row per document: (id, n_lines, n_copies, n_near, n_links, dropped_lines).
-
-    A line is a copy if the same line stands earlier (in a smaller id, or higher
-    up), and near if a line within ``edits`` edits first stands earlier; both are
-    in ``dropped_lines``, the numbers from 0 of lines to leave out.  ``n_links``
-    sums, over a document's lines, the other distinct lines within the distance.
-    Spaces around a line don't count, and blank lines are left alone.  A line of
-    up to ``edits`` characters can only be a copy: so many edits turn it into any
-    other as short.
-    """
+def _compare(docs: DataFrame, id_col: str, text_col: str, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every line that isn't blank, the distinct ones with their first places, and
+    the pairs of these within ``edits`` edits."""
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("no", "line")).withColumn("line", F.trim("line"))
     filled = lines.where(F.col("line").rlike(r"\S")).withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
     # One value per line, so that every use of the distinct lines reads the same shuffle.
@@ -93,6 +85,21 @@ def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     side = lambda s: distinct.select(F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(s))
     pairs = met.join(side("a"), ["a1", "a2"]).join(side("b"), ["b1", "b2"]).select(*ends, (F.col("a") < F.col("b")).alias("a_earlier"), F.col("a.line").alias("a_line"), F.col("b.line").alias("b_line"))
     links = pairs.mapInPandas(verified, "a1 long, a2 int, b1 long, b2 int, a_earlier boolean")
+    return filled, distinct, links
+
+
+def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
+    """One row per document: (id, n_lines, n_copies, n_near, n_links, dropped_lines).
+
+    A line is a copy if the same line stands earlier (in a smaller id, or higher
+    up), and near if a line within ``edits`` edits first stands earlier; both are
+    in ``dropped_lines``, the numbers from 0 of lines to leave out.  ``n_links``
+    sums, over a document's lines, the other distinct lines within the distance.
+    Spaces around a line don't count, and blank lines are left alone.  A line of
+    up to ``edits`` characters can only be a copy: so many edits turn it into any
+    other as short.
+    """
+    filled, distinct, links = _compare(docs, id_col, text_col, edits)
     end = lambda s, later: F.struct(F.col(f"{s}1").alias("h1"), F.col(f"{s}2").alias("h2"), later.alias("later"))
     both = links.select(F.explode(F.array(end("a", ~F.col("a_earlier")), end("b", F.col("a_earlier")))).alias("e")).select("e.*")
     linked = both.groupBy("h1", "h2").agg(F.count("*").alias("links"), F.max("later").alias("near"))
@@ -108,3 +115,19 @@ def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return counted.join(per_doc, F.col("i") == F.col("id"), "left").select(
         F.col("i").alias(id_col), "n_lines", *(F.coalesce(c, none).alias(c) for c in ("n_copies", "n_near", "n_links")), F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines")
     )
+
+
+def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Which lines belong together: the places of each line, and the pairs.
+
+    The first frame, (id, no, first_id, first_no), tells for every line that isn't
+    blank where the same line first stands.  The second, (first_id, first_no, line,
+    near_id, near_no, near_line), has each two different lines within ``edits``
+    edits once, by their first places, the earlier one first.
+    """
+    filled, distinct, links = _compare(docs, id_col, text_col, edits)
+    places = filled.join(distinct, ["h1", "h2"]).select(F.col("id").alias(id_col), "no", F.col("first.id").alias("first_id"), F.col("first.no").alias("first_no"))
+    side = lambda s: distinct.select(F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(s))
+    ends = links.join(side("a"), ["a1", "a2"]).join(side("b"), ["b1", "b2"]).select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
+    names = ("first_id", "first_no", "line", "near_id", "near_no", "near_line")
+    return places, ends.select(*(F.col(c).alias(n) for c, n in zip(("x.id", "x.no", "x.line", "y.id", "y.no", "y.line"), names, strict=True)))

@@ -162,6 +162,13 @@ def test_short_lines_repeat_too(spark):
     assert found == {1: (0, 0, 2, []), 2: (2, 2, 3, [0, 1, 4, 5]), 3: (0, 1, 2, [2])}
 
 
+def test_near_lines_name_the_lines_they_belong_to(spark):
+    docs = spark.createDataFrame([(1, "Contact us\nHome"), (2, "Home\nContact us!"), (3, "Contact us!\nElsewhere")], "doc_id long, text string")
+    places, pairs = near_lines.linked_lines(docs)
+    assert sorted(map(tuple, places.collect())) == [(1, 0, 1, 0), (1, 1, 1, 1), (2, 0, 1, 1), (2, 1, 2, 1), (3, 0, 2, 1), (3, 1, 3, 1)]
+    assert list(map(tuple, pairs.collect())) == [(1, 0, "Contact us", 2, 1, "Contact us!")]
+
+
 def test_lines_within_two_edits_always_meet(spark):
     rng = random.Random(5)
     base = "Made-up line? It holds_ letters ~ and 12345 digits, é too"
