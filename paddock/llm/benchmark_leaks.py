@@ -1,7 +1,9 @@
 """Benchmark questions that leaked into documents, even with other numbers.
 
-Numbers, their units and names are replaced by typed placeholders.  Windows of
-the remaining template are hashed and joined with those of the benchmark.  Where
+Numbers, their units and names are replaced by typed placeholders.  Every word
+with a capital may be a name, also the first of a sentence, so windows are hashed
+twice: with such words as placeholders, and as they stand in lower case, which
+finds copies in any case.  They are joined with those of the benchmark.  Where
 most of a question's windows meet in a document, the two texts are laid side by
 side: at each alignment one slot of the question must always take the same value
 in the document, and different slots different values.
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import ne
 from zlib import crc32
 
 import numpy as np
@@ -21,67 +24,81 @@ from pyspark.sql import functions as F
 
 from paddock.llm.common import staged
 
-#: A number with its unit, or a capitalised word within a sentence.
-SLOT = re.compile(
-    r"(\d+(?:[.,:]\d+)*)(?:\s*(%|[$€£]|(?:mm|cm|km|m|mg|g|kg|ml|l|s|min|h|mph|kmh|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|cents?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|degrees?)\b))?"
-    r"|(?<=[a-zà-ÿ,;] )([A-ZÀ-Þ][a-zà-ÿ]+)"
+#: A number with its unit.
+AMOUNT = re.compile(
+    r"(\d+(?:[.,:]\d+)*)(?:\s*(%|[$€£]|(?:mm|cm|km|m|mg|g|kg|ml|l|s|min|h|mph|kmh|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|cents?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|degrees?)\b))?",
+    re.IGNORECASE,
 )
 NUMBER, UNIT, NAME = b"\x01", b"\x02", b"\x03"
-KEPT = bytes(c if 1 <= c <= 3 or 48 <= c < 58 or 97 <= c < 123 or c >= 128 else 32 for c in range(256))
+KEPT = bytes(c if 1 <= c <= 2 or chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 WINDOW = 5
-#: Windows of the benchmark up to which the join sends them to every executor (16 bytes each).
+#: Windows of the benchmark up to which the join sends them to every executor (20 bytes each).
 SENT_WINDOWS = 2_000_000
 
 
-def template(text: str) -> tuple[list[bytes], list[str]]:
-    """The words of the template, and the values of its placeholders in order."""
+def template(text: str) -> tuple[list[bytes], np.ndarray, list[str]]:
+    """The words in lower case with placeholders for numbers and units, which of
+    them have a capital, and the values of the placeholders in order."""
     values: list[str] = []
 
     def mark(m: re.Match) -> str:
-        number, unit, name = m.groups()
-        values.extend(v for v in (number, unit, name) if v)
-        return " \x03 " if name else " \x01 \x02 " if unit else " \x01 "
+        values.extend(v.lower() for v in m.groups() if v)
+        return " \x01 \x02 " if m[2] else " \x01 "
 
-    text = re.sub("[\x01-\x03]", " ", text)
-    return SLOT.sub(mark, text).lower().encode("utf-8", "surrogatepass").translate(KEPT).split(), values
+    text = AMOUNT.sub(mark, re.sub("[\x01\x02]", " ", text))
+    written, words = (t.encode("utf-8", "surrogatepass").translate(KEPT).split() for t in (text, text.lower()))
+    return words, np.fromiter(map(ne, written, words), bool, len(words)), values
 
 
-def windows(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of every WINDOW words in a row."""
+def windows(words: list[bytes], capital: np.ndarray) -> np.ndarray:
+    """64-bit hashes of every WINDOW words in a row: a line for the words as they
+    are, and one with placeholders for those with a capital.
+
+    Where all words have one, as in headings, no wording would be left; there both
+    lines are the same.
+    """
     n = len(words) - WINDOW + 1
     if n < 1:
-        return np.zeros(0, np.int64)
+        return np.zeros((2, 0), np.int64)
     ids = np.fromiter(map(crc32, words), np.uint64, len(words))
-    total = np.zeros(n, np.uint64)
+    ids = np.stack((ids, np.where(capital, np.uint64(crc32(NAME)), ids)))
+    total, worded = np.zeros((2, n), np.uint64), np.zeros(n, bool)
     for i in range(WINDOW):
-        total = (total ^ ids[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        total = (total ^ ids[:, i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
+        worded |= ~capital[i : i + n]
+    total[1] = np.where(worded, total[1], total[0])
     return total.view(np.int64)
 
 
 def agreement(text: str, item: str) -> tuple[float, bool]:
     """The share of the item's windows that the text holds with consistent
     slots, and whether any slot has another value there."""
-    words, values = template(text)
-    item_words, item_values = template(item)
-    slots = {i: v for i, v in zip((i for i, w in enumerate(item_words) if w in (NUMBER, UNIT, NAME)), item_values, strict=True)}
-    filled = {i: v for i, v in zip((i for i, w in enumerate(words) if w in (NUMBER, UNIT, NAME)), values, strict=True)}
-    asked = defaultdict(list)
-    for i, h in enumerate(windows(item_words).tolist()):
-        asked[h].append(i)
-    have = windows(words)
+    words, capital, values = template(text)
+    item_words, item_capital, item_values = template(item)
+    amounts = lambda found, said: dict(zip((i for i, w in enumerate(found) if w in (NUMBER, UNIT)), said, strict=True))
+    filled, slots = amounts(words, values), amounts(item_words, item_values)
+    slots |= {i: item_words[i] for i in np.flatnonzero(item_capital).tolist()}
+    asked = defaultdict(set)
+    for line in windows(item_words, item_capital).tolist():
+        for i, h in enumerate(line):
+            asked[h].add(i)
     aligned = defaultdict(set)
-    for at in np.flatnonzero(np.isin(have, list(asked))).tolist():
-        for i in asked[int(have[at])]:
-            aligned[at - i].add(i)
-    good, changed = set(), False
+    for have in windows(words, capital):
+        for at in np.flatnonzero(np.isin(have, list(asked))).tolist():
+            for i in asked[int(have[at])]:
+                aligned[at - i].add(i)
+    good, same, changed = set(), set(), set()
     for shift, places in aligned.items():
         covered = {j for i in places for j in range(i, i + WINDOW)} & slots.keys()
-        pairs = {(item_words[j], slots[j], filled[j + shift]) for j in covered}
-        if len(pairs) == len({p[:2] for p in pairs}) == len({p[::2] for p in pairs}):
+        pairs = {j: (NAME if item_capital[j] else item_words[j], slots[j], filled.get(j + shift, words[j + shift])) for j in covered}
+        other = {j for j, (_, a, b) in pairs.items() if a != b}
+        if len(set(pairs.values())) == len({p[:2] for p in pairs.values()}) == len({p[::2] for p in pairs.values()}):
             good |= places
-            changed |= any(a != b for _, a, b in pairs)
-    return len(good) / max(1, len(item_words) - WINDOW + 1), changed
+            moved = {i for i in places if not other.isdisjoint(range(i, i + WINDOW))}
+            changed |= moved
+            same |= places - moved
+    return len(good) / max(1, len(item_words) - WINDOW + 1), bool(changed - same)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -95,15 +112,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "windows": [np.unique(windows(template(t or "")[0])) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "windows": [np.unique(windows(*template(t or "")[:2])) for t in batch["text"]]})
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "windows": [windows(*template(t)[:2]).T.tolist() for t in batch["text"]]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("text is not null").dropDuplicates(["id"])
-    asked = staged(items.mapInPandas(hashed, f"id {item_kind}, windows array<long>").where("size(windows) > 0").select(F.col("id").alias("item"), F.size("windows").alias("asked"), F.explode("windows").alias("window")), "benchmark-windows")
+    places = items.mapInPandas(placed, f"id {item_kind}, windows array<array<long>>").select(F.col("id").alias("item"), F.size("windows").alias("asked"), F.posexplode("windows").alias("place", "either"))
+    asked = staged(places.select("item", "asked", "place", F.explode(F.array_distinct("either")).alias("window")), "benchmark-windows")
     if asked.count() <= SENT_WINDOWS:
         asked = F.broadcast(asked)
     met = texts.mapInPandas(hashed, f"id {id_kind}, windows array<long>").select("id", F.explode("windows").alias("window")).join(asked, "window")
-    likely = staged(met.groupBy("id", "item", "asked").count().where(F.col("count") >= F.col("asked") * similarity).select("id", "item"), "likely-leaks")
+    likely = staged(met.groupBy("id", "item", "asked").agg(F.count_distinct("place").alias("count")).where(F.col("count") >= F.col("asked") * similarity).select("id", "item"), "likely-leaks")
 
     def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

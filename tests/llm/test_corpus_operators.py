@@ -196,6 +196,17 @@ def test_benchmark_leaks(spark):
     assert found == {(0, 1): False, (1, 1): True}
 
 
+def test_leaks_with_other_names_or_in_another_case():
+    # Made-up questions.
+    short = "Tom has 5 apples. Anna gives him 3 more. Tom eats 2. How many apples does Tom have left?"
+    assert leaks.agreement(PROSE + " " + short.replace("Tom", "Omar").replace("Anna", "Bela"), short) == (1.0, True)
+    question = "Every morning Anna rides 12 km to the market and sells 30 eggs. How many km does Anna ride in 5 days?"
+    for copy in (question.upper(), question.lower(), question):
+        assert leaks.agreement(f"{PROSE} {copy} {PROSE}", question) == (1.0, False)
+    assert leaks.agreement(question.upper().replace("12", "17"), question) == (1.0, True)
+    assert leaks.agreement(PROSE.upper(), "Which Of The Two Old Bridges Fell")[0] == 0
+
+
 def test_water_filling_keeps_caps_and_shares_the_rest(spark):
     sources = spark.createDataFrame([("a", 5, 10), ("b", 2, 100), ("c", 1, 400), ("d", 5, 0)], "source string, weight int, source_size long")
     targets = {r.source: r.target for r in mixing.fill_to_caps(sources, 510.0, 3).collect()}
