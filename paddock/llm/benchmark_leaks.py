@@ -5,14 +5,14 @@ with a capital may be a name, also the first of a sentence, so windows are hashe
 twice: with such words as placeholders, and as they stand in lower case, which
 finds copies in any case.  They are joined with those of the benchmark.  Where
 most of a question's windows meet in a document, the two texts are laid side by
-side: at each alignment one slot of the question must always take the same value
-in the document, and different slots different values.
+side: at each alignment one value of the question must always become the same
+value in the document.  Windows over a slot that breaks this don't count.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from operator import ne
 from zlib import crc32
@@ -92,12 +92,16 @@ def agreement(text: str, item: str) -> tuple[float, bool]:
     for shift, places in aligned.items():
         covered = {j for i in places for j in range(i, i + WINDOW)} & slots.keys()
         pairs = {j: (NAME if item_capital[j] else item_words[j], slots[j], filled.get(j + shift, words[j + shift])) for j in covered}
-        other = {j for j, (_, a, b) in pairs.items() if a != b}
-        if len(set(pairs.values())) == len({p[:2] for p in pairs.values()}) == len({p[::2] for p in pairs.values()}):
-            good |= places
-            moved = {i for i in places if not other.isdisjoint(range(i, i + WINDOW))}
-            changed |= moved
-            same |= places - moved
+        ways = defaultdict(Counter)
+        for kind, old, new in pairs.values():
+            ways[kind, old][new] += 1
+        # What most slots of a value became counts; in a tie, that it stayed as it was.
+        became = {slot: max(news, key=lambda new, slot=slot, news=news: (news[new], new == slot[1])) for slot, news in ways.items()}
+        over = lambda some, places=places: {i for i in places if not some.isdisjoint(range(i, i + WINDOW))}
+        moved = over({j for j, (_, old, new) in pairs.items() if old != new})
+        good |= places - over({j for j, (kind, old, new) in pairs.items() if became[kind, old] != new})
+        changed |= moved
+        same |= places - moved
     return len(good) / max(1, len(item_words) - WINDOW + 1), bool(changed - same)
 
 

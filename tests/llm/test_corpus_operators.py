@@ -207,6 +207,16 @@ def test_leaks_with_other_names_or_in_another_case():
     assert leaks.agreement(PROSE.upper(), "Which Of The Two Old Bridges Fell")[0] == 0
 
 
+def test_a_broken_slot_costs_only_its_windows():
+    # Made-up questions.
+    tail = " The rest of the story is told in plain words that go on for quite a while, so that a single number hardly matters to it."
+    equal = "A box holds 5 red balls and a bag that hangs on the wall holds 5 blue ones." + tail
+    share, changed = leaks.agreement(equal.replace("5 blue", "7 blue"), equal)
+    assert 0.8 <= share < 1 and changed
+    two = "Every box holds 3 red balls and 5 blue ones, how many balls are in all of the boxes?"
+    assert leaks.agreement(two.replace("3", "4").replace("5", "4"), two) == (1.0, True)
+
+
 def test_water_filling_keeps_caps_and_shares_the_rest(spark):
     sources = spark.createDataFrame([("a", 5, 10), ("b", 2, 100), ("c", 1, 400), ("d", 5, 0)], "source string, weight int, source_size long")
     targets = {r.source: r.target for r in mixing.fill_to_caps(sources, 510.0, 3).collect()}
