@@ -112,7 +112,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Items of fewer than five words are too short to tell from plain prose and
     match nothing, like null or empty texts.
     """
-    id_kind, item_kind = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
+    id_kind = docs.schema[id_col].dataType.simpleString()
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,8 +123,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             yield pd.DataFrame({"id": batch["id"], "windows": [windows(*template(t)[:2]).T.tolist() for t in batch["text"]]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("text is not null").dropDuplicates(["id"])
-    places = items.mapInPandas(placed, f"id {item_kind}, windows array<array<long>>").select(F.col("id").alias("item"), F.size("windows").alias("asked"), F.posexplode("windows").alias("place", "either"))
+    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
+    # Items are searched by their text, as benchmarks put together may share ids or have none.
+    named = items.withColumn("key", F.xxhash64("text"))
+    items = named.select(F.col("key").alias("id"), "text").dropDuplicates(["id"])
+    places = items.mapInPandas(placed, "id long, windows array<array<long>>").select(F.col("id").alias("item"), F.size("windows").alias("asked"), F.posexplode("windows").alias("place", "either"))
     asked = staged(places.select("item", "asked", "place", F.explode(F.array_distinct("either")).alias("window")), "benchmark-windows")
     if asked.count() <= SENT_WINDOWS:
         asked = F.broadcast(asked)
@@ -137,5 +140,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             yield pd.DataFrame({"id": batch["id"], "item": batch["item"], "share": [x[0] for x in found], "reparameterised": [x[1] for x in found]})
 
     pairs = likely.join(texts, "id").join(items.select(F.col("id").alias("item"), F.col("text").alias("item_text")), "item").select("id", "item", "text", "item_text")
-    leaks = pairs.mapInPandas(checked, f"id {id_kind}, item {item_kind}, share double, reparameterised boolean")
-    return leaks.where(F.col("share") >= similarity).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "reparameterised")
+    leaks = pairs.mapInPandas(checked, f"id {id_kind}, item long, share double, reparameterised boolean")
+    names = named.select(F.col("key").alias("item"), F.col("id").alias("name"))
+    return leaks.where(F.col("share") >= similarity).join(names, "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "share", "reparameterised")

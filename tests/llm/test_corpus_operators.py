@@ -217,6 +217,15 @@ def test_a_broken_slot_costs_only_its_windows():
     assert leaks.agreement(two.replace("3", "4").replace("5", "4"), two) == (1.0, True)
 
 
+def test_benchmark_items_may_share_an_id_or_have_none(spark):
+    # Made-up questions.
+    questions = ["How many legs do seven spiders have?", "Which river runs through the old town?", "Who counted the sheep before the flood?"]
+    docs = spark.createDataFrame(list(enumerate(questions)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, questions[0]), (1, questions[1]), (None, questions[2]), (1, questions[0]), (2, questions[0])], "item_id int, text string")
+    found = Counter((r.doc_id, r.item_id) for r in leaks.benchmark_leaks(docs, items).collect())
+    assert found == Counter([(0, 1), (0, 2), (1, 1), (2, None)])
+
+
 def test_water_filling_keeps_caps_and_shares_the_rest(spark):
     sources = spark.createDataFrame([("a", 5, 10), ("b", 2, 100), ("c", 1, 400), ("d", 5, 0)], "source string, weight int, source_size long")
     targets = {r.source: r.target for r in mixing.fill_to_caps(sources, 510.0, 3).collect()}
