@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from paddock.llm.learned import held_out
 from paddock.llm.licences import licence_scan
 from paddock.llm.near_lines import near_lines
 from paddock.llm.quality import quality_of
+from paddock.llm.quality_rules import quality_rules
 from paddock.llm.repeated_passages import repeated_passages
 from paddock.llm.simhash import near_duplicates
+from paddock.llm.token_alignment import token_alignment
 from paddock.llm.toxicity import toxicity_of
 
 SHARDS = 8
@@ -84,3 +88,15 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.repetitions(sized, mixing.cyclic_weights(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repetitions")).alias("taken")
     )
+
+
+def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents fixed and learned quality rules keep, and what they measured."""
+    return quality_rules(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))[0]
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie over each other in each document.
+    The environment variable TOKENIZER_DIR names the folder with their files."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment(read_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
