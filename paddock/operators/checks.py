@@ -22,6 +22,18 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def changed_rows(before: DataFrame, after: DataFrame, ignoring: Sequence[str] = ()) -> tuple[int, int]:
+    """(rows of ``after`` without an equal row before, rows of ``before`` without
+    an equal row after).  Equal copies pair off one to one, null equals null, and
+    fractions that differ beyond the sixth decimal only are equal."""
+    fractions = {c for c, kind in before.dtypes if kind in ("double", "float")}
+    shown = [F.round(c, 6).alias(c) if c in fractions else F.col(c) for c in before.columns if c not in ignoring]
+    both = before.select(*shown, F.lit(-1).alias("__more")).union(after.select(*before.columns).select(*shown, F.lit(1)))
+    differences = both.groupBy(*[c for c in both.columns if c != "__more"]).agg(F.sum("__more").alias("more"))
+    new, gone = differences.agg(F.sum(F.greatest("more", F.lit(0))), F.sum(F.greatest(-F.col("more"), F.lit(0)))).first()
+    return int(new or 0), int(gone or 0)
+
+
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: rows in a merge's source batch and in its target table.  Two
     global counts side by side (each side is a single aggregated row)."""

@@ -155,34 +155,9 @@ def backfill_reports(wh: Warehouse, drops: list[str]) -> None:
     # calculated_race_results
     cb = rp.calculated_batch(results, snaps["races"], snaps["drivers"], snaps["constructors"], None)
     overwrite_partitions(cb, wh.batch_path("calculated_race_results"), "file_date")
-    events = all_drops(wh.batch_path("calculated_race_results"), rp.CALCULATED_BATCH_SCHEMA).withColumn(
-        "q", F.coalesce(rp.qualifies(F.col("position")), F.lit(False))
-    )
+    events = all_drops(wh.batch_path("calculated_race_results"), rp.CALCULATED_BATCH_SCHEMA).withColumn("q", F.coalesce(rp.qualifies(F.col("position")), F.lit(False)))
     keys = ["driver_id", "race_id"]
-    per_key = events.groupBy(*keys).agg(
-        F.max("file_date").alias("last_fd"),
-        F.max(F.when(~F.col("q"), F.col("file_date"))).alias("broken_at"),
-        F.max_by(F.struct("position", "points"), F.col("file_date")).alias("last"),
-    ).filter(F.col("last_fd") > F.coalesce(F.col("broken_at"), F.lit("")))
-    run = events.join(per_key.select(*keys, "broken_at"), keys).filter(
-        F.col("file_date") > F.coalesce(F.col("broken_at"), F.lit(""))
-    )
-    first = run.groupBy(*keys).agg(
-        F.min_by(F.struct("race_year", "team_name", "driver_name"), F.col("file_date")).alias("first"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    calc = per_key.join(first, keys).select(
-        F.col("first.race_year").alias("race_year"),
-        F.col("first.team_name").alias("team_name"),
-        "driver_id",
-        F.col("first.driver_name").alias("driver_name"),
-        "race_id",
-        F.col("last.position").alias("position"),
-        F.col("last.points").alias("points"),
-        (F.lit(11) - F.col("last.position")).cast("int").alias("calculated_points"),
-        now.alias("created_date"),
-        F.when(F.col("deliveries") > 1, now).cast("timestamp").alias("updated_date"),
-    )
+    calc = rp.calculated_from_deliveries(events, now)
     write_partitioned(calc, wh.table_path("calculated_race_results"), "race_year")
 
     # per-drop checks: qualifying batch rows, and table rows after each drop

@@ -18,17 +18,17 @@ from paddock.plans import reports
 from paddock.plans.backfill import backfill_dimension, backfill_fact, backfill_reports
 from paddock.plans.ingest import load_feed
 from paddock.plans.warehouse import Warehouse
-from paddock.session import application_root, digest
+from paddock.session import application_root, digest, lasting_root
+from paddock.sinks.writers import newest_change
 from paddock.sources.feeds import DEFAULT_RACES_PER_FOLDER, FEEDS, PROCESSED_SCHEMAS
 from paddock.sources.readers import ParquetFeeds
 
 # The feeds the reporting tables read.
 REPORT_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
 
-_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 _LOADERS: dict[str, "DropLoader"] = {}
-_CALENDARS: dict[tuple[str, str], list[str]] = {}
+_CALENDARS: dict[str, tuple[tuple, list[str]]] = {}
 
 
 def run_concurrently(*fns) -> None:
@@ -60,6 +60,7 @@ class DropLoader:
         self.source = source
         self.wh = Warehouse(spark, root, data_source, races_per_folder)
         self.backfill = backfill
+        self.lock = threading.RLock()
         self._drops: list[str] | None = None
 
     # ------------------------------------------------------------ calendar
@@ -244,6 +245,25 @@ class DropLoader:
         return self.wh.log()
 
 
+def feed_loader(
+    spark: SparkSession, feeds_dir: str, purpose: str, data_source: str = "feed", races_per_folder: int = DEFAULT_RACES_PER_FOLDER
+) -> DropLoader:
+    """The loader of one set of tables over Parquet feeds in ``feeds_dir``.
+
+    Tables live below ``spark.paddock.tables.dir`` if that is set, and the next
+    application goes on from them: what is loaded is not read again.  Only one
+    application at a time may load there.  Otherwise they live in a folder of
+    this application below the shared root.  ``purpose`` keeps apart tables that
+    stand at different drops."""
+    root = f"{lasting_root(spark) or application_root(spark)}/{digest(feeds_dir, purpose, data_source, str(races_per_folder))}"
+    with _LOCKS_GUARD:
+        p = _LOADERS.get(root)
+        if p is None or p.spark is not spark:
+            p = _LOADERS[root] = DropLoader(spark, ParquetFeeds(feeds_dir), root, data_source, races_per_folder)
+    p._drops = drop_calendar(spark, feeds_dir)
+    return p
+
+
 def load_feeds(
     spark: SparkSession,
     feeds_dir: str,
@@ -255,29 +275,21 @@ def load_feeds(
 ) -> DropLoader:
     """The loader over Parquet feeds in ``feeds_dir``, brought up to date
     through drop ``through`` for the ``feeds`` asked for (default: all; the
-    reporting tables add the feeds they read).  Tables live in a folder of this application
-    below the shared root, one per feed folder and target drop, so every job
-    of the application reuses the loads already done."""
-    source = ParquetFeeds(feeds_dir)
-    app = application_root(spark)
+    reporting tables add the feeds they read).  Every job that wants the latest
+    state shares one set of tables, to which a new drop is applied when it has
+    arrived; earlier states have tables of their own."""
     calendar = drop_calendar(spark, feeds_dir)
     target = through or calendar[-1]
-    root = f"{app}/{digest(feeds_dir, target, data_source, str(races_per_folder))}"
-    with _LOCKS_GUARD:
-        lock = _LOCKS.setdefault(root, threading.Lock())
-    with lock:
-        p = _LOADERS.get(root)
-        if p is None or p.spark is not spark:
-            p = DropLoader(spark, source, root, data_source, races_per_folder)
-            p._drops = calendar
-            _LOADERS[root] = p
-        p.run(through=target, reports=reports_too, feeds=feeds)
-    return p
+    loader = feed_loader(spark, feeds_dir, "latest" if target == calendar[-1] else f"through {target}", data_source, races_per_folder)
+    with loader.lock:
+        return loader.run(through=target, reports=reports_too, feeds=feeds)
 
 
 def drop_calendar(spark: SparkSession, feeds_dir: str) -> list[str]:
-    """Every drop date of the Parquet feeds in ``feeds_dir``, ascending."""
-    key = (application_root(spark), feeds_dir)
-    if key not in _CALENDARS:
-        _CALENDARS[key] = ParquetFeeds(feeds_dir).drops(spark)
-    return _CALENDARS[key]
+    """Every drop date of the Parquet feeds in ``feeds_dir``, ascending; read
+    again only when a feed's files have changed."""
+    source = ParquetFeeds(feeds_dir)
+    state = tuple(newest_change(spark, source.path(f)) for f in FEEDS)
+    if _CALENDARS.get(feeds_dir, (None,))[0] != state:
+        _CALENDARS[feeds_dir] = state, source.drops(spark)
+    return _CALENDARS[feeds_dir][1]

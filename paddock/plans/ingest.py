@@ -108,12 +108,19 @@ def load_dimension(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tup
     if stats["conflicts"]:
         raise ConflictingKeysError(f"{spec.name} drop {file_date}: a key has several different rows")
     snap = wh.read_drop(wh.snapshot_path(spec.name), schema, file_date)
-    target = wh.table_path(spec.name)
+    stored = wh.read(wh.table_path(spec.name), schema)
+    wh.note_changes(file_date, spec.name, stored, stored, snap)
+    replace_dimension(wh, spec, file_date)
+    return int(stats["rows"]), qn
+
+
+def replace_dimension(wh: Warehouse, spec: FeedSpec, file_date: str) -> None:
+    """Make a drop's stored snapshot the dimension's table."""
+    snap = wh.read_drop(wh.snapshot_path(spec.name), PROCESSED_SCHEMAS[spec.name], file_date)
     if spec.partition_by:
-        write_partitioned(snap, target, spec.partition_by)
+        write_partitioned(snap, wh.table_path(spec.name), spec.partition_by)
     else:
-        write_path(snap.hint("rebalance"), target)
-    return int(stats["rows"]), qn
+        write_path(snap.hint("rebalance"), wh.table_path(spec.name))
 
 
 def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[int, int]:
@@ -144,14 +151,16 @@ def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[in
             current = rows_in_partitions(wh.read(target, stored), RACE_GROUP, touched)
             if wh.was_reopened(file_date, step_staged):
                 # More of the drop has come since: what it first left may no longer hold.
-                so_far = wh.read(wh.batch_path(spec.name), schema).filter(F.col("file_date") <= F.lit(file_date))
+                so_far = wh.read(wh.batch_path(spec.name), schema).filter((F.col("file_date") <= F.lit(file_date)) & ~F.col("file_date").isin(wh.withdrawn()))
                 grouped = so_far.withColumn(RACE_GROUP, race_group_of(F.col("race_id"), wh.races_per_folder))
                 merged = latest_delivery(rows_in_partitions(grouped, RACE_GROUP, touched), spec.upsert_keys).select(*current.columns)
             else:
                 merged = upsert_all(current, batch, spec.upsert_keys)
             write_path(merged, wh.staging_path(spec.name, file_date))
+            wh.note_changes(file_date, spec.name, wh.read(target, schema), current.drop(RACE_GROUP), wh.read(wh.staging_path(spec.name, file_date), schema))
             wh.record(file_date, step_staged, spec.name, quarantined=qn)
         else:
+            wh.note_changes(file_date, spec.name, None, None, batch.drop(RACE_GROUP))
             write_partitioned(batch, target, RACE_GROUP)
             wh.record(file_date, step_staged, spec.name, quarantined=qn)
             return _finish(wh, spec, file_date, qn, staged=False)

@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from paddock.functions.columns import first_word, format_date, second_word, string_concat
 from paddock.operators.checks import duplicate_keys, partition_row_counts
 from paddock.plans import analysis
-from paddock.plans.drops import REPORT_INPUTS, load_feeds
+from paddock.plans.drops import REPORT_INPUTS, drop_calendar, feed_loader, load_feeds
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
+from paddock.plans.withdraw import withdraw
 from paddock.session import application_root, digest
 from paddock.sources.feeds import FACTS, FEEDS
 from paddock.sources.readers import ParquetFeeds
@@ -125,6 +126,34 @@ def drop_to_reports(spark, feeds_dir, file_date=None):
     return out
 
 
+def apply_new_drop(spark, feeds_dir, file_date=None):
+    """Apply drop ``file_date`` (default: the latest) alone to tables that stand
+    at the drop before it, and report what it changed: per table its rows before
+    and after, the rows after without an equal one before, and the reverse.
+    Where and when a row was loaded doesn't count as a difference."""
+    calendar = drop_calendar(spark, feeds_dir)
+    d = file_date or calendar[-1]
+    loader = feed_loader(spark, feeds_dir, f"changes of {d}")
+    with loader.lock:
+        earlier = [x for x in calendar if x < d]
+        if earlier:
+            loader.run(through=earlier[-1], reports=True)
+        loader.wh.track_changes = True
+        loader.run(through=d, reports=True)
+    changes = loader.steps().filter(F.col("step").startswith("changes:") & (F.col("file_date") == d))
+    after = F.col("rows_before") + F.col("rows_new") - F.col("rows_gone")
+    return changes.select("table_name", "rows_before", after.alias("rows_after"), "rows_new", "rows_gone")
+
+
+def withdraw_drop(spark, feeds_dir, file_date="2024-05-05"):
+    """The driver standings after drop ``file_date`` was taken back out of tables
+    that held every drop."""
+    loader = feed_loader(spark, feeds_dir, f"without {file_date}")
+    with loader.lock:
+        withdraw(loader.run(reports=True).wh, file_date)
+    return loader.table("driver_standings")
+
+
 # ---------------------------------------------------------- reporting jobs
 def race_results(spark, feeds_dir, file_date=None):
     return report_table(spark, feeds_dir, "race_results", file_date)

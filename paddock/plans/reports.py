@@ -16,7 +16,7 @@ return DataFrames and are shared with the streaming and one-shot paths.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,13 @@ CALCULATED_BATCH_SCHEMA = (
     "position INT, points DOUBLE, file_date STRING"
 )
 
-REPORTS = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
+REPORT_SCHEMAS = {
+    "race_results": RACE_RESULTS_SCHEMA,
+    "driver_standings": DRIVER_STANDINGS_SCHEMA,
+    "constructor_standings": CONSTRUCTOR_STANDINGS_SCHEMA,
+    "calculated_race_results": CALCULATED_SCHEMA,
+}
+REPORTS = tuple(REPORT_SCHEMAS)
 
 
 # ---------------------------------------------------------------- pure steps
@@ -218,6 +224,38 @@ def merge_calculated(target: DataFrame | None, batch: DataFrame, now: Column | N
     )
 
 
+def calculated_from_deliveries(deliveries: DataFrame, now: Column) -> DataFrame:
+    """What merging scored batches of several drops in date order leaves.  A
+    finish is there when its latest delivery is in the top ten; it keeps the
+    names of the first delivery since it last was not."""
+    keys = ["driver_id", "race_id"]
+    events = deliveries.withColumn("q", F.coalesce(qualifies(F.col("position")), F.lit(False)))
+    per_key = events.groupBy(*keys).agg(
+        F.max("file_date").alias("last_fd"),
+        F.max(F.when(~F.col("q"), F.col("file_date"))).alias("broken_at"),
+        F.max_by(F.struct("position", "points"), F.col("file_date")).alias("last"),
+    ).filter(F.col("last_fd") > F.coalesce(F.col("broken_at"), F.lit("")))
+    run = events.join(per_key.select(*keys, "broken_at"), keys).filter(
+        F.col("file_date") > F.coalesce(F.col("broken_at"), F.lit(""))
+    )
+    first = run.groupBy(*keys).agg(
+        F.min_by(F.struct("race_year", "team_name", "driver_name"), F.col("file_date")).alias("first"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    return per_key.join(first, keys).select(
+        F.col("first.race_year").alias("race_year"),
+        F.col("first.team_name").alias("team_name"),
+        "driver_id",
+        F.col("first.driver_name").alias("driver_name"),
+        "race_id",
+        F.col("last.position").alias("position"),
+        F.col("last.points").alias("points"),
+        (F.lit(11) - F.col("last.position")).cast("int").alias("calculated_points"),
+        now.alias("created_date"),
+        F.when(F.col("deliveries") > 1, now).cast("timestamp").alias("updated_date"),
+    )
+
+
 # --------------------------------------------------------- incremental steps
 def _snapshot(wh: Warehouse, dim: str, file_date: str) -> DataFrame:
     return wh.read_drop(wh.snapshot_path(dim), PROCESSED_SCHEMAS[dim], file_date)
@@ -227,44 +265,58 @@ def _fact_batch(wh: Warehouse, feed: str, file_date: str) -> DataFrame:
     return wh.read_drop(wh.batch_path(feed), PROCESSED_SCHEMAS[feed], file_date)
 
 
-def _staged_merge(
-    wh: Warehouse, table: str, schema: str, file_date: str, part: str, merged_fn, may_empty: bool = True
+def staged_merge(
+    wh: Warehouse, table: str, schema: str, file_date: str, part: str,
+    merged_fn: Callable[[DataFrame | None], tuple[DataFrame, list]], job: str = "report",
 ) -> None:
     """Compute the next state of the touched partitions into staging (recorded),
     then swap it in with a dynamic partition overwrite.  A stop between the
-    two repeats only the swap.
+    two repeats only the swap.  ``merged_fn`` takes the table, or None when there
+    is none yet, and returns the next rows and the partitions they replace.
 
     A dynamic overwrite leaves alone a partition that receives no rows, so
     when a change empties a partition the whole next table is staged instead
     and swapped in with a plain overwrite, which Spark applies to the whole
     table.  Emptying is rare (every row of a season removed); nothing is
     deleted by hand."""
-    staged_step = f"report:{table}:staged"
+    staged_step = f"{job}:{table}:staged"
+    whole_step = f"{staged_step}:whole"
     target = wh.table_path(table)
-    staging = wh.staging_path(table, file_date)
+    staging = wh.staging_path(f"{table}-{job}", file_date)
     whole = staging + "_whole"
     if not wh.is_done(file_date, staged_step):
-        if not wh.exists(target):
-            nxt, _ = merged_fn(None)
-            write_partitioned(nxt, target, part)
-            wh.record(file_date, staged_step, table)
-            return
-        current = wh.read(target, schema)
+        current = wh.read(target, schema) if wh.exists(target) else None
         nxt, touched = merged_fn(current)
         write_path(nxt, staging)
-        if may_empty:
-            touched_values = [v for v in touched_partition_values(touched, part) if v is not None]
+        steps = [{"file_date": file_date, "step": staged_step, "table_name": table}]
+        if current is not None:
             present = set(touched_partition_values(wh.read(staging, schema), part))
-            if any(v not in present for v in touched_values):
-                rest = current.filter(~F.col(part).isin(touched_values))
+            replaced = rows_in_partitions(current, part, touched)
+            if set(touched) - present - {None} and not replaced.filter(~F.col(part).isin(list(present - {None}))).isEmpty():
+                rest = current.filter(~F.col(part).isin(touched))
                 write_path(rest.unionByName(wh.read(staging, schema)), whole)
-        wh.record(file_date, staged_step, table)
-    if wh.exists(whole):
+                steps.append({"file_date": file_date, "step": whole_step, "table_name": table})
+            if job == "report":
+                wh.note_changes(file_date, table, current, replaced, wh.read(staging, schema))
+        elif job == "report":
+            wh.note_changes(file_date, table, None, None, wh.read(staging, schema))
+        wh.record_all(steps)
+    if wh.is_done(file_date, whole_step):
         write_partitioned(wh.read(whole, schema), target, part)
-    elif wh.exists(staging):
+    else:
         overwrite_partitions(wh.read(staging, schema), target, part)
 
 
+def seasons_of(wh: Warehouse, file_date: str, through: str | None = None) -> dict[int, bool]:
+    """Every season that may hold rows of a drop's races, and whether the drop
+    itself puts them there.  A race can move to another season from one drop's
+    calendar to the next, so what its earlier drops left lies in the old one."""
+    races = wh.read(wh.snapshot_path("races"), PROCESSED_SCHEMAS["races"]).filter(F.col("file_date") <= F.lit(through or file_date))
+    delivered = _fact_batch(wh, "results", file_date).select("race_id").distinct()
+    seasons = races.join(delivered, "race_id", "left_semi").groupBy("race_year").agg(F.max(F.col("file_date") == F.lit(file_date)).alias("own"))
+    return {r["race_year"]: r["own"] for r in seasons.collect()}
+
+
 def refresh_race_results(wh: Warehouse, file_date: str) -> None:
     spark = wh.spark
     batch_path = wh.batch_path("race_results")
@@ -283,32 +335,33 @@ def refresh_race_results(wh: Warehouse, file_date: str) -> None:
     batch = wh.read_drop(batch_path, RACE_RESULTS_SCHEMA, file_date)
 
     def merged(current):
-        seasons = batch.select("race_year").distinct()
+        seasons = list(seasons_of(wh, file_date))
         if current is None:
             return batch, seasons
-        cur = rows_in_partitions(current, "race_year", touched_partition_values(batch, "race_year"))
+        cur = rows_in_partitions(current, "race_year", seasons)
         keys = batch.filter(F.col("driver_name").isNotNull()).select("driver_name", "race_id")
         # Rows without a driver name match nothing; the drop's own go in case it is applied again.
         own = F.col("driver_name").isNull() & F.col("file_date").eqNullSafe(file_date)
         nxt = cur.filter(~own).join(keys, ["driver_name", "race_id"], "left_anti").unionByName(batch)
         return nxt, seasons
 
-    _staged_merge(wh, "race_results", RACE_RESULTS_SCHEMA, file_date, "race_year", merged, may_empty=False)
+    staged_merge(wh, "race_results", RACE_RESULTS_SCHEMA, file_date, "race_year", merged)
 
 
-def touched_seasons_of(wh: Warehouse, file_date: str) -> DataFrame:
-    return wh.read_drop(wh.batch_path("race_results"), RACE_RESULTS_SCHEMA, file_date).select("race_year").distinct()
+def standings_table(wh: Warehouse, table: str, seasons: list) -> DataFrame:
+    """Standings of some seasons, from race_results as stored."""
+    rr = rows_in_partitions(wh.read(wh.table_path("race_results"), RACE_RESULTS_SCHEMA), "race_year", seasons)
+    return driver_standings_of(rr) if table == "driver_standings" else constructor_standings_of(rr)
 
 
 def refresh_standings(wh: Warehouse, file_date: str, table: str) -> None:
     """Recompute the seasons touched by a drop and replace only those partitions."""
-    seasons = touched_partition_values(touched_seasons_of(wh, file_date), "race_year")
-    rr = rows_in_partitions(wh.read(wh.table_path("race_results"), RACE_RESULTS_SCHEMA), "race_year", seasons)
-    if table == "driver_standings":
-        st = driver_standings_of(rr)
-    else:
-        st = constructor_standings_of(rr)
-    overwrite_partitions(st, wh.table_path(table), "race_year")
+    seasons = seasons_of(wh, file_date)
+    st = standings_table(wh, table, list(seasons))
+    if all(seasons.values()) and not wh.track_changes:
+        overwrite_partitions(st, wh.table_path(table), "race_year")
+    else:  # a season that races have left may have no standings any more
+        staged_merge(wh, table, REPORT_SCHEMAS[table], file_date, "race_year", lambda _: (st, list(seasons)))
 
 
 def refresh_calculated(wh: Warehouse, file_date: str) -> tuple[int, int]:
@@ -328,22 +381,13 @@ def refresh_calculated(wh: Warehouse, file_date: str) -> tuple[int, int]:
     batch_rows = batch.filter(qualifies(F.col("position"))).count()
 
     def merged(current):
-        seasons = batch.select("race_year").distinct()
-        if current is None:
-            return merge_calculated(None, batch), seasons
-        cur = rows_in_partitions(current, "race_year", touched_partition_values(batch, "race_year"))
-        return merge_calculated(cur, batch), seasons
+        seasons = list(seasons_of(wh, file_date))
+        return merge_calculated(None if current is None else rows_in_partitions(current, "race_year", seasons), batch), seasons
 
-    _staged_merge(wh, "calculated_race_results", CALCULATED_SCHEMA, file_date, "race_year", merged)
+    staged_merge(wh, "calculated_race_results", CALCULATED_SCHEMA, file_date, "race_year", merged)
     rows = wh.read(wh.table_path("calculated_race_results"), CALCULATED_SCHEMA).count()
     return batch_rows, rows
 
 
 def read_report(wh: Warehouse, table: str) -> DataFrame:
-    schema = {
-        "race_results": RACE_RESULTS_SCHEMA,
-        "driver_standings": DRIVER_STANDINGS_SCHEMA,
-        "constructor_standings": CONSTRUCTOR_STANDINGS_SCHEMA,
-        "calculated_race_results": CALCULATED_SCHEMA,
-    }[table]
-    return wh.read(wh.table_path(table), schema)
+    return wh.read(wh.table_path(table), REPORT_SCHEMAS[table])

@@ -24,13 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.operators.checks import changed_rows
 from paddock.sinks.writers import path_exists, write_small_file
 from paddock.sources.feeds import DEFAULT_RACES_PER_FOLDER
 
 LOG_SCHEMA = (
     "file_date STRING, step STRING, table_name STRING, row_count BIGINT, quarantined BIGINT, "
-    "batch_rows BIGINT, finished_at TIMESTAMP"
+    "batch_rows BIGINT, rows_before BIGINT, rows_new BIGINT, rows_gone BIGINT, finished_at TIMESTAMP"
 )
+LOG_COUNTS = ("row_count", "quarantined", "batch_rows", "rows_before", "rows_new", "rows_gone")
+
+#: Columns that say where and when a row was loaded, not what it holds.
+LOAD_COLUMNS = ("data_source", "file_date", "ingestion_date", "created_date", "updated_date")
+#: The step that takes a drop back out of all tables.
+WITHDRAWN = "withdrawn"
 
 #: Log entries under this name cancel the earlier ones of a drop.
 REOPENED = "reopened:"
@@ -47,6 +54,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.data_source = data_source
         self.races_per_folder = races_per_folder
+        #: Whether applying a drop also counts what it changes in each table.
+        self.track_changes = False
         self._done: dict[tuple[str, str], dict] | None = None
         self._log_lock = threading.Lock()
 
@@ -108,20 +117,26 @@ class Warehouse:
     def is_done(self, file_date: str, step: str) -> bool:
         return (file_date, step) in self._load_log()
 
-    def record(
-        self,
-        file_date: str,
-        step: str,
-        table_name: str | None = None,
-        row_count: int | None = None,
-        quarantined: int | None = None,
-        batch_rows: int | None = None,
-    ) -> None:
-        """Durably note a finished step."""
-        self.record_all([{
-            "file_date": file_date, "step": step, "table_name": table_name,
-            "row_count": row_count, "quarantined": quarantined, "batch_rows": batch_rows,
-        }])
+    def record(self, file_date: str, step: str, table_name: str | None = None, **counts: int | None) -> None:
+        """Durably note a finished step; ``counts`` are columns of the log."""
+        self.record_all([{"file_date": file_date, "step": step, "table_name": table_name, **counts}])
+
+    def note_changes(self, file_date: str, table: str, stored: DataFrame | None, before: DataFrame | None, after: DataFrame) -> None:
+        """Count, once, what a drop is about to change in ``table``: ``before``
+        are the stored rows that ``after`` will replace, null if there are none."""
+        step = f"changes:{table}"
+        if not self.track_changes or self.is_done(file_date, step):
+            return
+        new, gone = changed_rows(after.limit(0) if before is None else before, after, LOAD_COLUMNS)
+        self.record(file_date, step, table, rows_before=stored.count() if stored is not None else 0, rows_new=new, rows_gone=gone)
+
+    def loaded(self, step: str) -> list[str]:
+        """Drops for which a step is finished, in date order."""
+        return sorted(d for d, s in list(self._load_log()) if s == step)
+
+    def withdrawn(self) -> list[str]:
+        """Drops that were taken back."""
+        return [d for d, s in list(self._load_log()) if s == WITHDRAWN]
 
     def reopen(self, file_dates: list[str], steps: str) -> None:
         """Durably forget what was finished of some drops, in the steps whose
@@ -143,7 +158,7 @@ class Warehouse:
         file, written in one call to the file system, so recording costs no
         Spark job."""
         finished = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        rows = [dict.fromkeys(("table_name", "row_count", "quarantined", "batch_rows")) | s | {"finished_at": finished} for s in steps]
+        rows = [dict.fromkeys(("table_name", *LOG_COUNTS)) | s | {"finished_at": finished} for s in steps]
         name = f"{rows[-1]['file_date']}__{name or rows[-1]['step']}.json".replace(":", "-")
         done = self._load_log()
         write_small_file(self.spark, f"{self.log_path}/{name}", "".join(json.dumps(r) + "\n" for r in rows))

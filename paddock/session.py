@@ -35,6 +35,13 @@ def digest(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:12]
 
 
+def lasting_root(spark: SparkSession) -> str | None:
+    """The folder whose tables outlive the application: that of the setting
+    ``spark.paddock.tables.dir``, if there is one."""
+    root = spark.conf.get("spark.paddock.tables.dir", None)
+    return root.rstrip("/") if root else None
+
+
 def application_root(spark: SparkSession) -> str:
     """A folder private to this Spark application below the shared root."""
     return f"{shared_root(spark)}/paddock/{spark.sparkContext.applicationId}"

@@ -114,6 +114,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def newest_change(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(number of files, latest time of change) of a file or a folder and what
+    lies directly in it; (0, 0) if there is nothing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0, 0
+    found = [fs.getFileStatus(hpath), *fs.listStatus(hpath)]
+    return len(found), max(f.getModificationTime() for f in found)
+
+
 def list_partition_values(spark: SparkSession, path: str, col: str) -> list[str]:
     """Values of a partition column present as ``col=value`` folders."""
     jvm = spark.sparkContext._jvm

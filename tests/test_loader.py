@@ -1,21 +1,30 @@
 """Drop-by-drop loading over small feeds built here, with odd rows."""
 
 import pytest
+
 from paddock.operators.changes import ConflictingKeysError
-from paddock.plans.drops import DropLoader
+from paddock.plans import drops, queries
+from paddock.plans.backfill import backfill_reports
+from paddock.plans.drops import DropLoader, load_feeds
+from paddock.plans.warehouse import Warehouse
+from paddock.plans.withdraw import withdraw
 from paddock.sources.feeds import FEEDS
 from paddock.sources.readers import ParquetFeeds
 
 D1, D2, D3 = "2024-01-01", "2024-01-08", "2024-01-15"
 
 
-def write_feeds(spark, root, facts_extra=None):
-    """Made-up racing feeds: two races of 2023 and one of 2024 over three drops."""
+TABLES = [*FEEDS, "race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
+
+
+def write_feeds(spark, root, facts_extra=None, season_of_race_10=None, without=None):
+    """Made-up racing feeds: two races of 2023 and one of 2024 over three drops.
+    ``season_of_race_10`` gives it another season in a drop; ``without`` leaves one out."""
     rows = {f: [] for f in FEEDS}
     for d in (D1, D2, D3):
         rows["circuits"].append((1, "c1", "Circuit", "Town", "Land", 1.0, 2.0, None, "u", d))
         rows["races"] += [
-            (10, 2023, 1, 1, "Race A", "2023-03-01", "14:00:00", "u", d),
+            (10, (season_of_race_10 or {}).get(d, 2023), 1, 1, "Race A", "2023-03-01", "14:00:00", "u", d),
             (11, 2023, 2, 1, "Race B", "2023-04-01", "\\N", "u", d),
             (12, 2024, 1, 1, "Race C", "2024-03-01", "", "u", d),
         ]
@@ -44,6 +53,7 @@ def write_feeds(spark, root, facts_extra=None):
     for f, extra in (facts_extra or {}).items():
         rows[f] += extra
     for name, spec in FEEDS.items():
+        rows[name] = [r for r in rows[name] if r[-1] != without]
         spark.createDataFrame(rows[name], f"{spec.schema}, file_date STRING").write.parquet(f"{root}/{name}.parquet")
     return ParquetFeeds(root)
 
@@ -189,3 +199,76 @@ def test_a_first_load_stopped_at_its_record_is_repeated_whole(spark, feeds, scra
     assert table_rows(whole, "results") == table_rows(resumed, "results")
     counts = lambda loader: sorted((r.file_date, r.step, r.row_count) for r in loader.steps().collect() if r.row_count is not None)
     assert counts(whole) == counts(resumed)
+
+
+@pytest.mark.parametrize("seasons", [{D3: 2022}, {D1: 1999}])
+def test_a_race_that_changes_season_leaves_no_rows_behind(spark, scratch, seasons):
+    # D3 corrects one result of race 10; in the second case that race had a season to itself.
+    extra = {"results": [(1, 10, 1, 100, 1, 1, 11, "11", 1, 0.0, 50, "t", 1, 1, 1, "t", "s", "1", D3)]}
+    feeds = write_feeds(spark, f"{scratch}/feeds", extra, season_of_race_10=seasons)
+    stepwise = DropLoader(spark, feeds, f"{scratch}/a", backfill=False).run(reports=True)
+    at_once = DropLoader(spark, feeds, f"{scratch}/b").run()
+    backfill_reports(at_once.wh, [D1, D2, D3])
+    for name in TABLES:
+        assert table_rows(stepwise, name) == table_rows(at_once, name), name
+    rows = [(r.driver_name, r.race_id) for r in stepwise.table("race_results").collect() if r.driver_name]
+    assert len(rows) == len(set(rows))
+
+
+@pytest.mark.parametrize("drop", [D1, D2, D3])
+def test_a_withdrawn_drop_was_never_delivered(spark, scratch, drop):
+    # D2 and D3 correct results of D1, and race 10 changes season with D3.
+    extra = {"results": [(2, 10, 2, 100, 1, 1, 1, "1", 1, 25.0, 50, "t", 1, 1, 1, "t", "s", "1", D2)]}
+    loader = DropLoader(spark, write_feeds(spark, f"{scratch}/all", extra, {D3: 2022}), f"{scratch}/a", races_per_folder=1).run(reports=True)
+    assert withdraw(loader.wh, drop)
+    other = DropLoader(spark, write_feeds(spark, f"{scratch}/rest", extra, {D3: 2022}, without=drop), f"{scratch}/b").run(reports=True)
+    wanted = {name: table_rows(other, name) for name in TABLES}
+    assert {name: table_rows(loader, name) for name in TABLES} == wanted
+    assert not withdraw(loader.wh, drop) and not withdraw(loader.wh, "1999-01-01")
+    # A new application goes on from the tables as they are.
+    again = DropLoader(spark, loader.source, f"{scratch}/a", races_per_folder=1).run(reports=True)
+    assert {name: table_rows(again, name) for name in TABLES} == wanted
+
+
+def test_a_stopped_withdrawal_is_finished_by_the_next(spark, feeds, scratch, monkeypatch):
+    loader = DropLoader(spark, feeds, f"{scratch}/a").run(reports=True)
+    with monkeypatch.context() as m:
+        m.setattr("paddock.plans.reports.standings_table", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            withdraw(loader.wh, D2)
+    assert withdraw(Warehouse(spark, f"{scratch}/a"), D2)
+    other = DropLoader(spark, write_feeds(spark, f"{scratch}/rest", without=D2), f"{scratch}/b").run(reports=True)
+    assert [table_rows(loader, name) for name in TABLES] == [table_rows(other, name) for name in TABLES]
+
+
+def test_changes_of_a_new_drop(spark, feeds):
+    found = {r.table_name: tuple(r)[1:] for r in queries.apply_new_drop(spark, feeds.root).collect()}
+    assert found == {
+        "circuits": (1, 1, 0, 0), "races": (3, 3, 0, 0), "constructors": (1, 1, 0, 0), "drivers": (3, 3, 0, 0),
+        "results": (5, 6, 2, 1), "pit_stops": (1, 1, 0, 0), "lap_times": (2, 2, 0, 0), "qualifying": (1, 1, 0, 0),
+        "race_results": (5, 6, 2, 1), "driver_standings": (3, 4, 2, 1), "constructor_standings": (1, 2, 2, 1), "calculated_race_results": (5, 5, 1, 1),
+    }
+    latest = load_feeds(spark, feeds.root, reports_too=True)
+    assert {name: row[1] for name, row in found.items()} == {name: latest.table(name).count() for name in TABLES}
+    assert {r.table_name: tuple(r)[1:] for r in queries.apply_new_drop(spark, feeds.root).collect()} == found
+
+
+def test_tables_outlive_the_application(spark, scratch, monkeypatch):
+    """With a lasting folder, the next application reads a new drop only."""
+    spark.conf.set("spark.paddock.tables.dir", f"{scratch}/tables")
+    try:
+        feeds = write_feeds(spark, f"{scratch}/feeds", without=D3)
+        load_feeds(spark, feeds.root, reports_too=True)
+        drops._LOADERS.clear()  # what a new application starts with
+        more = write_feeds(spark, f"{scratch}/more")
+        for name in FEEDS:
+            spark.read.parquet(more.path(name)).where(f"file_date = '{D3}'").write.mode("append").parquet(feeds.path(name))
+        read = []
+        plain = ParquetFeeds.read
+        monkeypatch.setattr(ParquetFeeds, "read", lambda self, s, spec, d: read.append(d) or plain(self, s, spec, d))
+        loader = load_feeds(spark, feeds.root, reports_too=True)
+        assert set(read) == {D3} and len(read) == len(FEEDS)
+        whole = DropLoader(spark, more, f"{scratch}/b").run(reports=True)
+        assert [table_rows(loader, name) for name in TABLES] == [table_rows(whole, name) for name in TABLES]
+    finally:
+        spark.conf.unset("spark.paddock.tables.dir")

@@ -65,7 +65,7 @@ def test_drop_and_append_equals_dynamic_overwrite(spark):
 
 
 def test_a_merge_that_empties_a_partition_removes_it(spark, scratch):
-    from paddock.plans.reports import _staged_merge
+    from paddock.plans.reports import staged_merge
     from paddock.plans.warehouse import Warehouse
 
     wh = Warehouse(spark, f"{scratch}/wh")
@@ -74,10 +74,9 @@ def test_a_merge_that_empties_a_partition_removes_it(spark, scratch):
     write_partitioned(start, wh.table_path("t"), "race_year")
 
     def merged(current):
-        touched = spark.createDataFrame([(2020,), (2021,)], "race_year int")
         nxt = current.filter("race_year = 2021").withColumn("v", F.lit("B"))
-        return nxt, touched
+        return nxt, [2020, 2021]
 
-    _staged_merge(wh, "t", schema, "2024-01-01", "race_year", merged)
+    staged_merge(wh, "t", schema, "2024-01-01", "race_year", merged)
     after = sorted(tuple(r) for r in wh.read(wh.table_path("t"), schema).collect())
     assert after == [(2, "B", 2021), (3, "c", 2022)]
