@@ -512,7 +512,7 @@ def driver_season_laps(spark, feeds_dir):
         lt.join(races, "race_id")
         .groupBy("driver_id", "race_year")
         .agg(
-            F.count(F.lit(1)).alias("laps"),
+            F.count("milliseconds").alias("laps"),
             F.min("milliseconds").alias("best_milliseconds"),
             F.avg("milliseconds").alias("mean_milliseconds"),
         )

@@ -361,7 +361,7 @@ WHERE milliseconds IS NOT NULL
 QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY raceId)"""
 
 DRIVER_SEASON_LAPS_SQL = _with(_CALENDAR, _DIMENSIONS, _FACTS) + _TIMED_LAPS + """
-SELECT l.driverId AS driver_id, r.year AS race_year, count(*) AS laps,
+SELECT l.driverId AS driver_id, r.year AS race_year, count(l.milliseconds) AS laps,
        min(l.milliseconds) AS best_milliseconds, avg(l.milliseconds) AS mean_milliseconds
 FROM timed l JOIN ra r ON r.raceId = l.raceId AND r.file_date = (SELECT d FROM last_drop)
 GROUP BY l.driverId, r.year"""
@@ -397,6 +397,97 @@ SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
 FROM pit_final GROUP BY raceId, driverId"""
 
 
+# -- form over seasons, teams and stints ---------------------------------------------
+CHAMPIONSHIP_PROGRESS_SQL = _RR_PREFIX + """,
+calendar AS (SELECT raceId, round FROM ra WHERE file_date = (SELECT d FROM last_drop)),
+ordered AS (
+  SELECT rr.race_year, c.round, rr.race_id, driver_name, driver_nationality, coalesce(points, 0) AS points,
+         dense_rank() OVER (PARTITION BY rr.race_year ORDER BY c.round NULLS LAST, rr.race_id) AS n
+  FROM rr LEFT JOIN calendar c ON c.raceId = rr.race_id),
+entered AS (SELECT DISTINCT race_year, round, race_id, driver_name, driver_nationality, n FROM ordered),
+so_far AS (
+  SELECT e.race_year, e.round, e.race_id, e.driver_name, e.driver_nationality, e.n, sum(o.points) AS points_so_far
+  FROM entered e JOIN ordered o ON o.race_year = e.race_year AND o.n <= e.n
+   AND o.driver_name IS NOT DISTINCT FROM e.driver_name AND o.driver_nationality IS NOT DISTINCT FROM e.driver_nationality
+  GROUP BY ALL)
+SELECT s.race_year, s.round, s.race_id, s.driver_name, s.driver_nationality, s.points_so_far,
+       max(l.best) AS lead_points, max(l.best - s.points_so_far) AS gap
+FROM so_far s JOIN (SELECT race_year, n, max(points_so_far) AS best FROM so_far GROUP BY ALL) l ON l.race_year = s.race_year AND l.n <= s.n
+GROUP BY ALL"""
+
+TEAMMATE_DUELS_SQL = _with(_CALENDAR, _DIMENSIONS, _RESULT_BATCHES) + """,
+entry AS (SELECT * FROM res_final QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) = 1)
+SELECT r.year AS race_year, a.constructorId AS constructor_id, a.driverId AS driver_id, b.driverId AS rival_id, count(*) AS duels,
+       count(*) FILTER (WHERE coalesce(a.position, 9999) < coalesce(b.position, 9999)) AS driver_ahead,
+       count(*) FILTER (WHERE coalesce(b.position, 9999) < coalesce(a.position, 9999)) AS rival_ahead
+FROM entry a JOIN entry b ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId
+JOIN ra r ON r.raceId = a.raceId AND r.file_date = (SELECT d FROM last_drop)
+WHERE a.position IS NOT NULL OR b.position IS NOT NULL
+GROUP BY ALL"""
+
+STINT_PACE_SQL = _with(_CALENDAR, _FACTS) + _TIMED_LAPS + """,
+stopped AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+numbered AS (
+  SELECT t.*, 1 + (SELECT count(*) FROM stopped s WHERE s.raceId = t.raceId AND s.driverId = t.driverId AND s.lap < t.lap) AS stint
+  FROM timed t WHERE NOT EXISTS (SELECT 1 FROM stopped s WHERE s.raceId = t.raceId AND s.driverId = t.driverId AND s.lap = t.lap))
+SELECT raceId AS race_id, driverId AS driver_id, CAST(stint AS INTEGER) AS stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) AS laps, avg(milliseconds) AS mean_ms, CASE WHEN count(*) > 1 THEN regr_slope(milliseconds, lap) END AS wear_ms_per_lap
+FROM numbered WHERE milliseconds < 600000 GROUP BY ALL"""
+
+UNKNOWN_IDS_SQL = _with(_CALENDAR, _DIMENSIONS, _RESULT_BATCHES, _FACTS) + """,
+now AS (SELECT d FROM last_drop),
+held AS (
+  SELECT 'results' AS table_name, 'race_id' AS column_name, raceId AS missing_id FROM res_final
+  UNION ALL SELECT 'results', 'driver_id', driverId FROM res_final
+  UNION ALL SELECT 'results', 'constructor_id', constructorId FROM res_final
+  UNION ALL SELECT 'qualifying', 'race_id', raceId FROM qual_final
+  UNION ALL SELECT 'qualifying', 'driver_id', driverId FROM qual_final
+  UNION ALL SELECT 'qualifying', 'constructor_id', constructorId FROM qual_final
+  UNION ALL SELECT 'pit_stops', 'race_id', raceId FROM pit_final
+  UNION ALL SELECT 'pit_stops', 'driver_id', driverId FROM pit_final
+  UNION ALL SELECT 'lap_times', 'race_id', raceId FROM lap_final
+  UNION ALL SELECT 'lap_times', 'driver_id', driverId FROM lap_final
+  UNION ALL SELECT 'races', 'circuit_id', circuitId FROM ra WHERE file_date = (FROM now))
+SELECT table_name, column_name, missing_id, count(*) AS row_count FROM held
+WHERE NOT coalesce(CASE column_name
+    WHEN 'race_id' THEN missing_id IN (SELECT raceId FROM ra WHERE file_date = (FROM now))
+    WHEN 'driver_id' THEN missing_id IN (SELECT driverId FROM dr WHERE file_date = (FROM now))
+    WHEN 'constructor_id' THEN missing_id IN (SELECT constructorId FROM co WHERE file_date = (FROM now))
+    ELSE missing_id IN (SELECT circuitId FROM ci WHERE file_date = (FROM now)) END, false)
+GROUP BY ALL"""
+
+
+# -- corrections in dimension snapshots -------------------------------------------------
+def _snapshot_changes(feed: str, key: str, columns: dict[str, str]) -> str:
+    """Differences between neighbouring snapshots; ``columns`` are SQL conditions by name."""
+    corrected = "\n".join(
+        f"UNION ALL SELECT '{feed}', a.file_date, a.{key}, '{name}' FROM a JOIN b ON a.{key} = b.{key} AND a.earlier = b.file_date WHERE {differs}"
+        for name, differs in columns.items()
+    )
+    return f"""
+SELECT * FROM (
+WITH dates AS (SELECT file_date, lag(file_date) OVER (ORDER BY file_date) AS earlier FROM (SELECT DISTINCT file_date FROM {feed})),
+b AS (SELECT DISTINCT * FROM {feed}), a AS (SELECT b.*, earlier FROM b JOIN dates USING (file_date) WHERE earlier IS NOT NULL)
+SELECT '{feed}' AS table_name, a.file_date, a.{key} AS entity_id, 'added' AS change
+FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.{key} = a.{key} AND b.file_date = a.earlier)
+UNION ALL SELECT '{feed}', d.file_date, b.{key}, 'removed' FROM b JOIN dates d ON d.earlier = b.file_date
+WHERE NOT EXISTS (SELECT 1 FROM b c WHERE c.{key} = b.{key} AND c.file_date = d.file_date)
+{corrected})"""
+
+
+def _differ(*columns: str) -> dict[str, str]:
+    return {c: f"a.{c} IS DISTINCT FROM b.{c}" for c in columns}
+
+
+DIMENSION_CHANGES_SQL = "\nUNION ALL".join((
+    _snapshot_changes("circuits", "circuitId", _differ("circuitRef", "name", "location", "country", "lat", "lng", "alt", "url")),
+    _snapshot_changes("races", "raceId", _differ("year", "round", "circuitId", "name", "date", "time", "url")),
+    _snapshot_changes("constructors", "constructorId", _differ("constructorRef", "name", "nationality", "url")),
+    _snapshot_changes("drivers", "driverId", _differ("driverRef", "number", "code", "url", "nationality", "dob") | {
+        "name": "a.name.forename IS DISTINCT FROM b.name.forename OR a.name.surname IS DISTINCT FROM b.name.surname"}),
+))
+
+
 # -- tables whose rows carry a load or write time ----------------------------------
 # These state every column except the load/write time stamps (ingestion_date,
 # created_date, updated_date), which no query can know in advance; tests
@@ -451,3 +542,8 @@ INGEST_QUALIFYING_ROWS_SQL = _with(_CALENDAR, _FACTS) + """
 SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
        number, position, q1, q2, q3, 'feed' AS data_source, file_date
 FROM qual_final"""
+
+
+LAP_TIMES_BY_WHOLE_RACE_ROWS_SQL = """
+SELECT DISTINCT driverId AS driver_id, lap, position, time, milliseconds, 'feed' AS data_source, file_date, raceId AS race_id
+FROM lap_times l WHERE file_date = (SELECT max(file_date) FROM lap_times m WHERE m.raceId = l.raceId)"""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from paddock.operators.changes import delete_where, latest_delivery, update_where
 from paddock.operators.history import VersionedTable
 from paddock.operators.transforms import rows_in_partitions, touched_partition_values
+from paddock.plans.catalog_jobs import typed_view
 from paddock.plans.drops import drop_calendar, load_feeds
 from paddock.plans.queries import private_database, report_table, reports_loader, scratch_folder
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
@@ -46,10 +47,7 @@ def raw_feed_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
         bad = F.lit(False)
         for col, typ in typed.items():
             bad = bad | (F.col(col).isNotNull() & F.expr(f"try_cast({col} AS {typ})").isNull())
-        view = f"raw_{name}_typed"
-        raw.select(
-            *[F.expr(f"try_cast({c} AS {typed[c]})").alias(c) if c in typed else F.col(c) for c in raw.columns]
-        ).createOrReplaceTempView(view)
+        typed_view(spark, f"{table}_typed", table, name)
         counts = raw.groupBy("file_date").agg(
             F.count(F.lit(1)).alias("line_count"),
             F.count(F.when(bad, F.lit(1))).alias("bad_typed"),
