@@ -32,7 +32,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: An id pair as one number: id of A times this, plus id of B.
 PAIR = 1 << 24
 #: Windows remembered by a worker before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: White space of so many characters goes to the slower encoder.
 LONG_GAP = 50_000
 #: Counted pairs sent to every executor: at most this many, of 24 bytes each.
@@ -134,31 +134,31 @@ class Aligner:
         self.encode_b, self.b = pieces(piece_file)
         self.windows = Windows(self.a, self.b)
 
-    def bytes_encoded(self, text: str) -> list[int]:
+    def bytes_encoded(self, text: str) -> np.ndarray:
         if len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
             # The quick encoder runs out of stack over very long white space.
             slow = Tokenizer.from_file(self.byte_file)
             slow.encode_special_tokens = True
-            return slow.encode(text, add_special_tokens=False).ids
-        return self.encode_a.encode_ordinary(text)
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.encode_a.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
-    def tokens(self, text: str) -> tuple[list[int], list[int]]:
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids by A and by B; none if either doesn't give the text's bytes back."""
         if not text:
-            return [], []
+            return NONE, NONE
         whole = " " + text
         a, b = self.bytes_encoded(whole), self.encode_b.encode(text)
         raw = whole.encode()
-        if any(b"".join(map(v.tokens.__getitem__, ids)) != raw for v, ids in ((self.a, a), (self.b, b))):
-            return [], []
-        return a, b
+        # Tokens of A are stretches of the text in order, so none is lost if their bytes are as many.
+        if self.a.size[a].sum() != len(raw) or b"".join(map(self.b.tokens.__getitem__, b)) != raw:
+            return NONE, NONE
+        return a, np.array(b, np.int32)
 
     def __call__(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """(tokens of A, of B, groups, the groups as text, linked pairs, how often each is)."""
-        ids_a, ids_b = self.tokens(text)
-        if not ids_a:
+        a, b = self.tokens(text)
+        if not len(a):
             return 0, 0, 0, "", NONE, NONE
-        a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
         end_a, end_b = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
         # Where a token ends and a space-marked one follows, or the text ends: by A 1, by both 3.
         marks = np.zeros(end_a[-1] + 1, np.int8)

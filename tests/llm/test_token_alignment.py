@@ -43,7 +43,7 @@ def test_ids_are_those_of_the_tokenizer(files):
     own.encode_special_tokens = True
     align = ta.aligner(*files)
     for text in filter(None, TEXTS):
-        assert align.bytes_encoded(" " + text) == own.encode(" " + text, add_special_tokens=False).ids
+        assert align.bytes_encoded(" " + text).tolist() == own.encode(" " + text, add_special_tokens=False).ids
     gap = " " * (ta.LONG_GAP + 5) + "x"
     assert sum(align.a.size[align.bytes_encoded(gap)]) == len(gap)
 
