@@ -45,7 +45,8 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``n_base`` counts the places of ``phrases``; the first and last of them are
     word numbers from 0, null if there is none.  ``labels`` also has those of
     ``notices``.  ``score`` is the largest share of a found notice's words that
-    stand in their places, 0 if none is found.  Null texts count as empty.
+    stand in their places, 0 if none is found.  Null texts count as empty, and
+    every repeated row gets the findings of one.  Rows without an id are kept.
     """
     templates = [(n, label, notice.split(), key.split(), n < len(phrases)) for n, (label, notice, key) in enumerate((*phrases, *notices))]
     vocabulary = sorted({w for t in templates for w in t[3]})
@@ -69,17 +70,17 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     hits = (
         files.select("id", "words", F.posexplode("words").alias("pos", "word")).join(F.broadcast(index), "word")
         .where((start >= 0) & whole).select("id", "template", start.alias("start"), "offset", "words")
-        .withColumn("alike", alike).groupBy("id", "template", "start").agg(F.count("*").alias("agreeing"), F.max("alike").alias("alike"))
+        .withColumn("alike", alike).groupBy("id", "template", "start").agg(F.size(F.collect_set("offset")).alias("agreeing"), F.max("alike").alias("alike"))
         .join(F.broadcast(index.groupBy("template").agg(F.count("*").alias("asked"))), "template").where("agreeing = asked")
     )
     base = F.col("template") < len(phrases)
     label = pick(lambda t: F.lit(t[1]))
     joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
-    found = hits.groupBy("id").agg(
+    found = hits.groupBy(F.col("id").alias("found_in")).agg(
         F.sum(base.cast("long")).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"), F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         joined(F.when(base, label)).alias("base_labels"), joined(label).alias("labels"), F.max("alike").alias("score"),
     )
-    return files.select("id", F.size("words").cast("long").alias("n_words")).join(found, "id", "left").select(
+    return files.select("id", F.size("words").cast("long").alias("n_words")).join(found, F.col("id").eqNullSafe(F.col("found_in")), "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"),
     )

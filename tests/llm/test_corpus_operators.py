@@ -300,3 +300,9 @@ def test_empty_tables(spark):
         docs.select(quality.quality_of(docs, labels)(F.col("text"))), docs.select(toxicity.toxicity_of(docs, labels)(F.col("text"))),
     ):
         assert frame.collect() == []
+
+
+def test_repeated_rows_keep_their_licences(spark):
+    text = "Licensed under the MIT License."
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
+    assert [(r.n_base, r.first_word, r.base_labels) for r in licence_scan(docs).collect()] == [(1, 1, "mit")] * 3
