@@ -17,8 +17,6 @@ from paddock.plans.queries import RED_FLAG_MILLISECONDS, lap_milliseconds, repor
 from paddock.sources.feeds import FACTS, FEEDS
 from paddock.sources.readers import ParquetFeeds
 
-IN_ORDER = (F.asc_nulls_last("round"), "race_id")
-
 
 def championship_progress_of(race_results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's points after every race entered, and the gap to the lead.
@@ -26,12 +24,12 @@ def championship_progress_of(race_results: DataFrame, races: DataFrame) -> DataF
     A driver's sum runs over that driver's races only; the lead is the highest
     sum of each race carried forward, so a season never meets in one task except
     as one row a race."""
-    driver = ["race_year", "driver_name", "driver_nationality"]
+    driver, in_order = ["race_year", "driver_name", "driver_nationality"], (F.asc_nulls_last("round"), "race_id")
     scored = race_results.groupBy(*driver, "race_id").agg(F.sum(F.coalesce("points", F.lit(0.0))).alias("points"))
     scored = scored.join(races.select("race_id", "round").distinct(), "race_id", "left")
-    so_far = scored.withColumn("points_so_far", F.sum("points").over(Window.partitionBy(*driver).orderBy(*IN_ORDER)))
+    so_far = scored.withColumn("points_so_far", F.sum("points").over(Window.partitionBy(*driver).orderBy(*in_order)))
     best = so_far.groupBy("race_year", "race_id", "round").agg(F.max("points_so_far").alias("best"))
-    lead = best.select("race_year", "race_id", F.max("best").over(Window.partitionBy("race_year").orderBy(*IN_ORDER)).alias("lead_points"))
+    lead = best.select("race_year", "race_id", F.max("best").over(Window.partitionBy("race_year").orderBy(*in_order)).alias("lead_points"))
     return so_far.join(lead, ["race_year", "race_id"]).select(
         "race_year", "round", "race_id", "driver_name", "driver_nationality", "points_so_far", "lead_points",
         (F.col("lead_points") - F.col("points_so_far")).alias("gap"),
@@ -80,11 +78,41 @@ def stint_pace_of(lap_times: DataFrame, pit_laps: DataFrame) -> DataFrame:
     )
 
 
-def stint_pace(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Pit laps are those that any drop has named, also if a later one corrected them."""
+def pit_laps_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Laps that any drop has named as pit laps, also if a later one corrected them."""
     stops = ParquetFeeds(feeds_dir).read_all(spark, FEEDS["pit_stops"])
-    pit_laps = stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap")
-    return stint_pace_of(load_feeds(spark, feeds_dir, feeds=["lap_times"]).table("lap_times"), pit_laps)
+    return stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap")
+
+
+def stint_pace(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stint_pace_of(load_feeds(spark, feeds_dir, feeds=["lap_times"]).table("lap_times"), pit_laps_of(spark, feeds_dir))
+
+
+def overtakes_of(lap_times: DataFrame, pit_laps: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
+    """How often cars passed each other on track, by circuit.
+
+    Two cars are compared on each two successive laps that neither stops on.  The
+    cars of a lap, as many as are on track, are gathered in one row, and the pairs
+    that changed order are counted there without being listed."""
+    lap = ["race_id", "driver_id", "lap"]
+    driven = lap_times.select(*lap, "position").where("position IS NOT NULL").join(pit_laps.select(*lap).distinct(), lap, "left_anti")
+    before = driven.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"), F.col("position").alias("was"))
+    orders = driven.join(before, lap).groupBy("race_id", "lap").agg(F.collect_list(F.struct("was", "position")).alias("cars"))
+    passed = F.transform("cars", lambda x: F.size(F.filter("cars", lambda y: (x["was"] > y["was"]) & (x["position"] < y["position"]))))
+    counts = orders.select(
+        "race_id", (F.size("cars") * (F.size("cars") - 1) / 2).cast("long").alias("comparisons"), F.aggregate(passed, F.lit(0), lambda a, b: a + b).alias("overtakes")
+    ).where("comparisons > 0")
+    per_race = counts.groupBy("race_id").agg(F.sum("comparisons").alias("comparisons"), F.sum("overtakes").alias("overtakes"))
+    held = per_race.join(races.select("race_id", "circuit_id").distinct(), "race_id").where("circuit_id IS NOT NULL").groupBy("circuit_id").agg(
+        F.count("*").alias("races"), F.sum("comparisons").alias("comparisons"), F.sum("overtakes").alias("overtakes")
+    )
+    named = held.join(circuits.select("circuit_id", F.col("name").alias("circuit_name")).distinct(), "circuit_id", "left")
+    return named.select("circuit_id", "circuit_name", "races", "comparisons", "overtakes", (F.col("overtakes") / F.col("comparisons")).alias("pass_rate"))
+
+
+def overtakes_by_circuit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    loader = load_feeds(spark, feeds_dir, feeds=["lap_times", "races", "circuits"])
+    return overtakes_of(loader.table("lap_times"), pit_laps_of(spark, feeds_dir), loader.table("races"), loader.table("circuits"))
 
 
 #: Which table knows the ids of a column.

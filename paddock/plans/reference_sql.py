@@ -434,6 +434,19 @@ SELECT raceId AS race_id, driverId AS driver_id, CAST(stint AS INTEGER) AS stint
        count(*) AS laps, avg(milliseconds) AS mean_ms, CASE WHEN count(*) > 1 THEN regr_slope(milliseconds, lap) END AS wear_ms_per_lap
 FROM numbered WHERE milliseconds < 600000 GROUP BY ALL"""
 
+OVERTAKES_BY_CIRCUIT_SQL = _with(_CALENDAR, _DIMENSIONS, _FACTS) + """,
+clear AS (
+  SELECT raceId, driverId, lap, position FROM lap_final l WHERE position IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pit_stops p WHERE p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap = l.lap)),
+running AS (SELECT a.raceId, a.driverId, b.lap, a.position AS was, b.position FROM clear a JOIN clear b ON a.raceId = b.raceId AND a.driverId = b.driverId AND b.lap = a.lap + 1)
+SELECT r.circuitId AS circuit_id, any_value(c.name) AS circuit_name, count(DISTINCT x.raceId) AS races, count(*) AS comparisons,
+       count(*) FILTER (WHERE (x.was < y.was AND x.position > y.position) OR (x.was > y.was AND x.position < y.position)) AS overtakes,
+       overtakes / comparisons AS pass_rate
+FROM running x JOIN running y ON x.raceId = y.raceId AND x.lap = y.lap AND x.driverId < y.driverId
+JOIN ra r ON r.raceId = x.raceId AND r.file_date = (SELECT d FROM last_drop) AND r.circuitId IS NOT NULL
+LEFT JOIN ci c ON c.circuitId = r.circuitId AND c.file_date = r.file_date
+GROUP BY r.circuitId"""
+
 UNKNOWN_IDS_SQL = _with(_CALENDAR, _DIMENSIONS, _RESULT_BATCHES, _FACTS) + """,
 now AS (SELECT d FROM last_drop),
 held AS (
