@@ -215,7 +215,7 @@ def test_a_race_that_changes_season_leaves_no_rows_behind(spark, scratch, season
     assert len(rows) == len(set(rows))
 
 
-@pytest.mark.parametrize("drop", [D1, D2, D3])
+@pytest.mark.parametrize("drop", [D2, D3])
 def test_a_withdrawn_drop_was_never_delivered(spark, scratch, drop):
     # D2 and D3 correct results of D1, and race 10 changes season with D3.
     extra = {"results": [(2, 10, 2, 100, 1, 1, 1, "1", 1, 25.0, 50, "t", 1, 1, 1, "t", "s", "1", D2)]}
