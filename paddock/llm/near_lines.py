@@ -3,19 +3,22 @@
 A line is cut into one segment more than the edits allowed, so a line within
 that distance contains at least one segment unharmed.  Each distinct line offers
 its segments to an index, keyed by its length, and looks up the substrings at
-which a segment of a line as long or a little shorter could lie.  Pairs that meet
-are verified by a bit-parallel edit distance that keeps to the band around the
-diagonal.
+which a segment of a line as long or a little shorter could lie.  Pairs that meet,
+and whose letter counts are close enough for so few edits, are verified by a
+bit-parallel edit distance that keeps to the band around the diagonal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.common import staged
+
 
 def within(a: str, b: str, edits: int) -> bool:
     """Whether the two texts are at most ``edits`` insertions, deletions or
@@ -63,29 +66,54 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
     return offered, asked
 
 
-def _compare(docs: DataFrame, id_col: str, text_col: str, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every line that isn't blank, the distinct ones with their first places, and
-    the pairs of these within ``edits`` edits."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("no", "line")).withColumn("line", F.trim("line"))
-    filled = lines.where(F.col("line").rlike(r"\S")).withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
-    # One value per line, so that every use of the distinct lines reads the same shuffle.
-    distinct = filled.groupBy("h1", "h2").agg(F.min(F.struct("id", "no", "line")).alias("first"))
-    offered, asked = _keys(F.col("first.line"), edits)
-    compared = distinct.where(F.char_length("first.line") > edits)
-    index = compared.select(F.col("h1").alias("a1"), F.col("h2").alias("a2"), F.explode(F.array(*offered)).alias("segment"))
-    lookups = compared.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), F.explode(F.array_distinct(F.array(*asked))).alias("segment"))
-    ends = ("a1", "a2", "b1", "b2")
-    swap = F.struct("a1", "a2") > F.struct(F.col("b1").alias("a1"), F.col("b2").alias("a2"))
-    met = index.join(lookups, "segment").where("a1 <> b1 or a2 <> b2").select(*(F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in zip(ends, ends[2:] + ends[:2], strict=True))).distinct()
+def letter_signs(text: str) -> np.ndarray:
+    """30 bits for each line: how often the characters of 15 classes stand there.
+
+    Counts are taken modulo four in Gray code, so a count that is one higher or
+    lower changes one bit, and an edit at most two.  Spaces aren't counted.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    line, seen = np.cumsum(codes == ord("\n")), codes > ord(" ")
+    counts = np.bincount(line[seen] * 15 + codes[seen] % 15, minlength=15 * (text.count("\n") + 1)).reshape(-1, 15) % 4
+    return ((counts ^ counts >> 1) << np.arange(0, 30, 2)).sum(axis=1).astype(np.int32)
+
+
+def _compare(docs: DataFrame, id_col: str, text_col: str, edits: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Every line that isn't blank, the first places of the distinct ones, the
+    pairs of these within ``edits`` edits, and the texts of lines that may have one."""
+
+    @F.pandas_udf("array<int>")
+    def signs(texts: pd.Series) -> pd.Series:
+        return texts.map(letter_signs)
+
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+    def split_up(*parts: Column) -> DataFrame:
+        lines = texts.select("id", F.posexplode(F.arrays_zip(F.split("text", "\n").alias("line"), *parts)).alias("no", "of")).select("id", "no", "of.*")
+        return lines.withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S")).withColumns({"h1": F.xxhash64("line"), "h2": F.hash("line")})
+
+    lines = split_up()
+    # Only hashes are shuffled; the texts of the few lines that need a closer look are fetched later.
+    distinct = lines.groupBy("h1", "h2").agg(F.min(F.struct("id", "no")).alias("first"))
+    offered, asked = _keys(F.col("line"), edits)
+    keys = F.struct("sign", F.array(*offered).alias("offered"), F.array_distinct(F.array(*asked)).alias("asked"))
+    compared = split_up(signs("text").alias("sign")).where(F.char_length("line") > edits).groupBy("h1").agg(F.min(keys).alias("k"))
+    index = compared.select(F.col("h1").alias("a"), F.col("k.sign").alias("a_sign"), F.explode("k.offered").alias("segment"))
+    lookups = compared.select(F.col("h1").alias("b"), F.col("k.sign").alias("b_sign"), F.explode("k.asked").alias("segment"))
+    alike = F.bit_count(F.col("a_sign").bitwiseXOR(F.col("b_sign"))) <= 2 * edits
+    met = index.join(lookups, (index["segment"] == lookups["segment"]) & (F.col("a") != F.col("b")) & alike)
+    met = staged(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-lines")
+    ends = staged(met.select(F.explode(F.array("a", "b")).alias("h1")).distinct(), "near-line-ends")
+    close = staged(lines.join(ends, "h1", "left_semi").groupBy("h1", "h2").agg(F.min(F.struct("id", "no", "line")).alias("first")), "near-line-texts")
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[[within(x, y, edits) for x, y in zip(batch["a_line"], batch["b_line"], strict=True)]].drop(columns=["a_line", "b_line"])
 
-    side = lambda s: distinct.select(F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(s))
-    pairs = met.join(side("a"), ["a1", "a2"]).join(side("b"), ["b1", "b2"]).select(*ends, (F.col("a") < F.col("b")).alias("a_earlier"), F.col("a.line").alias("a_line"), F.col("b.line").alias("b_line"))
+    side = lambda s: close.select(F.col("h1").alias(s), F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(f"{s}_first"))
+    pairs = met.join(side("a"), "a").join(side("b"), "b").select("a1", "a2", "b1", "b2", (F.col("a_first") < F.col("b_first")).alias("a_earlier"), F.col("a_first.line").alias("a_line"), F.col("b_first.line").alias("b_line"))
     links = pairs.mapInPandas(verified, "a1 long, a2 int, b1 long, b2 int, a_earlier boolean")
-    return filled, distinct, links
+    return lines, distinct, links, close
 
 
 def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
@@ -99,7 +127,7 @@ def near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     up to ``edits`` characters can only be a copy: so many edits turn it into any
     other as short.
     """
-    filled, distinct, links = _compare(docs, id_col, text_col, edits)
+    filled, distinct, links, _ = _compare(docs, id_col, text_col, edits)
     end = lambda s, later: F.struct(F.col(f"{s}1").alias("h1"), F.col(f"{s}2").alias("h2"), later.alias("later"))
     both = links.select(F.explode(F.array(end("a", ~F.col("a_earlier")), end("b", F.col("a_earlier")))).alias("e")).select("e.*")
     linked = both.groupBy("h1", "h2").agg(F.count("*").alias("links"), F.max("later").alias("near"))
@@ -125,9 +153,9 @@ def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     near_id, near_no, near_line), has each two different lines within ``edits``
     edits once, by their first places, the earlier one first.
     """
-    filled, distinct, links = _compare(docs, id_col, text_col, edits)
+    filled, distinct, links, close = _compare(docs, id_col, text_col, edits)
     places = filled.join(distinct, ["h1", "h2"]).select(F.col("id").alias(id_col), "no", F.col("first.id").alias("first_id"), F.col("first.no").alias("first_no"))
-    side = lambda s: distinct.select(F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(s))
+    side = lambda s: close.select(F.col("h1").alias(f"{s}1"), F.col("h2").alias(f"{s}2"), F.col("first").alias(s))
     ends = links.join(side("a"), ["a1", "a2"]).join(side("b"), ["b1", "b2"]).select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
     names = ("first_id", "first_no", "line", "near_id", "near_no", "near_line")
     return places, ends.select(*(F.col(c).alias(n) for c, n in zip(("x.id", "x.no", "x.line", "y.id", "y.no", "y.line"), names, strict=True)))

@@ -141,6 +141,18 @@ def test_edit_distance_against_the_full_table():
                 assert near_lines.within(a, b, k) == (distance(a, b) <= k)
 
 
+def test_letter_signs_move_two_bits_an_edit():
+    rng = random.Random(4)
+    letters = "abcxyz É漢😀"
+    for _ in range(300):
+        line = "".join(rng.choices(letters, k=rng.randint(1, 12)))
+        at, new = rng.randrange(len(line)), rng.choice(letters)
+        for edited in (line[:at] + line[at + 1 :], line[:at] + new + line[at:], line[:at] + new + line[at + 1 :]):
+            before, after = near_lines.letter_signs(f"{line}\n{edited}").tolist()
+            assert min(before, after) >= 0 and (before ^ after).bit_count() <= 2
+    assert near_lines.letter_signs("").tolist() == [0] and near_lines.letter_signs("\n\n").tolist() == [0, 0, 0]
+
+
 def test_near_lines(docs):
     lines = [(i, n, s.strip(" ")) for i, t in enumerate(TEXTS) for n, s in enumerate((t or "").split("\n"))]
     filled = [x for x in lines if x[2]]
