@@ -56,7 +56,7 @@ def backfill_dimension(wh: Warehouse, source, spec: FeedSpec, drops: list[str])
     """Load every drop of a dimension; returns the drops recorded."""
     spark = wh.spark
     schema = PROCESSED_SCHEMAS[spec.name]
-    raw = _read_drops(spark, source, spec, drops)
+    raw = wh.without_erased(_read_drops(spark, source, spec, drops))
     qn = _quarantine(wh, spec, raw, drops)
     overwrite_partitions(shape(spec, clean_drop(spec, raw), wh.data_source, None), wh.snapshot_path(spec.name), "file_date")
     snaps = wh.read(wh.snapshot_path(spec.name), f"{schema}, {CONFLICT} BOOLEAN").filter(F.col("file_date").isin(drops))
@@ -85,7 +85,7 @@ def backfill_fact(wh: Warehouse, source, spec: FeedSpec, drops: list[str]) -> li
     spark = wh.spark
     schema = PROCESSED_SCHEMAS[spec.name]
     keys = list(spec.upsert_keys)
-    raw = _read_drops(spark, source, spec, drops)
+    raw = wh.without_erased(_read_drops(spark, source, spec, drops))
     qn = _quarantine(wh, spec, raw, drops)
     overwrite_partitions(shape(spec, clean_drop(spec, raw), wh.data_source, None), wh.batch_path(spec.name), "file_date")
     stored = wh.read(wh.batch_path(spec.name), f"{schema}, {CONFLICT} BOOLEAN").filter(F.col("file_date").isin(drops))

@@ -96,7 +96,7 @@ def quarantine(wh: Warehouse, spec: FeedSpec, raw: DataFrame, file_date: str) ->
 def load_dimension(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[int, int]:
     """Replace a dimension table with one drop's snapshot.  Returns (rows, quarantined)."""
     spark = wh.spark
-    raw = source.read(spark, spec, file_date)
+    raw = wh.without_erased(source.read(spark, spec, file_date))
     qn = quarantine(wh, spec, raw, file_date)
     snap = shape(spec, clean_drop(spec, raw), wh.data_source, file_date)
     overwrite_partitions(snap, wh.snapshot_path(spec.name), "file_date")
@@ -138,7 +138,7 @@ def load_fact(wh: Warehouse, source, spec: FeedSpec, file_date: str) -> tuple[in
     step_staged = f"ingest:{spec.name}:staged"
     qn = None
     if not wh.is_done(file_date, step_staged):
-        raw = source.read(spark, spec, file_date)
+        raw = wh.without_erased(source.read(spark, spec, file_date))
         qn = quarantine(wh, spec, raw, file_date)
         batch = shape(spec, clean_drop(spec, raw), wh.data_source, file_date)
         overwrite_partitions(batch, wh.batch_path(spec.name), "file_date")

@@ -18,6 +18,7 @@ from paddock.functions.columns import first_word, format_date, second_word, stri
 from paddock.operators.checks import duplicate_keys, partition_row_counts
 from paddock.plans import analysis
 from paddock.plans.drops import REPORT_INPUTS, drop_calendar, feed_loader, load_feeds
+from paddock.plans.erasure import erase
 from paddock.plans.reports import RACE_RESULTS_SCHEMA
 from paddock.plans.withdraw import withdraw
 from paddock.session import application_root, digest
@@ -154,6 +155,14 @@ def withdraw_drop(spark, feeds_dir, file_date="2024-05-05"):
     return loader.table("driver_standings")
 
 
+def erase_driver(spark, feeds_dir, driver_id=1):
+    """Erase one driver for good from tables that held every drop, and report
+    per table what that changed, in the columns of ``apply_new_drop``."""
+    loader = feed_loader(spark, feeds_dir, f"without driver {driver_id}")
+    with loader.lock:
+        return erase(loader.run(reports=True).wh, driver_id)
+
+
 # ---------------------------------------------------------- reporting jobs
 def race_results(spark, feeds_dir, file_date=None):
     return report_table(spark, feeds_dir, "race_results", file_date)

@@ -38,6 +38,8 @@ LOG_COUNTS = ("row_count", "quarantined", "batch_rows", "rows_before", "rows_new
 LOAD_COLUMNS = ("data_source", "file_date", "ingestion_date", "created_date", "updated_date")
 #: The step that takes a drop back out of all tables.
 WITHDRAWN = "withdrawn"
+#: Steps under this name say which driver was erased, and is kept out of later loads.
+ERASED = "erased:"
 
 #: Log entries under this name cancel the earlier ones of a drop.
 REOPENED = "reopened:"
@@ -138,6 +140,13 @@ class Warehouse:
         """Drops that were taken back."""
         return [d for d, s in list(self._load_log()) if s == WITHDRAWN]
 
+    def without_erased(self, raw: DataFrame) -> DataFrame:
+        """A feed's rows but for those of erased drivers."""
+        erased = [int(s.removeprefix(ERASED)) for _, s in list(self._load_log()) if s.startswith(ERASED)]
+        if not erased or "driverId" not in raw.columns:
+            return raw
+        return raw.filter(F.col("driverId").isNull() | ~F.col("driverId").isin(erased))
+
     def reopen(self, file_dates: list[str], steps: str) -> None:
         """Durably forget what was finished of some drops, in the steps whose
         names start with ``steps``, so that they are applied again."""
