@@ -1,6 +1,7 @@
 """Drop-by-drop loading over small feeds built here, with odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators.changes import ConflictingKeysError
 from paddock.plans import drops, queries
@@ -272,3 +273,17 @@ def test_tables_outlive_the_application(spark, scratch, monkeypatch):
         assert [table_rows(loader, name) for name in TABLES] == [table_rows(whole, name) for name in TABLES]
     finally:
         spark.conf.unset("spark.paddock.tables.dir")
+
+
+def test_loading_facts_shuffles_each_row_once_a_pass(spark):
+    from paddock.operators.changes import latest_delivery
+    from paddock.plans.ingest import clean_drop
+    from paddock.sources.feeds import FEEDS, RACE_GROUP, race_group_of
+
+    laps = spark.createDataFrame([(1, 1, 1, 1, "1:30.0", 90000, "d1"), (1, 1, 1, 2, "1:31.0", 91000, "d2")], f"{FEEDS['lap_times'].schema}, file_date STRING")
+    dealt = laps.withColumn(RACE_GROUP, race_group_of(F.col("raceId"), 256)).repartition(RACE_GROUP)
+    latest = latest_delivery(dealt, [RACE_GROUP, "raceId", "driverId", "lap"])
+    for rows, n in ((clean_drop(FEEDS["lap_times"], laps), 2), (latest, 1)):
+        assert rows.count() == n
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
