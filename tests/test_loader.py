@@ -287,3 +287,20 @@ def test_loading_facts_shuffles_each_row_once_a_pass(spark):
         assert rows.count() == n
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_history_of_facts_is_shuffled_once_for_batches_and_table(spark, feeds, scratch, monkeypatch):
+    from paddock.plans import backfill
+
+    plans, write = [], backfill.write_partitioned
+
+    def noting(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(backfill, "write_partitioned", noting)
+    loader = DropLoader(spark, feeds, f"{scratch}/wh")
+    backfill.backfill_fact(loader.wh, feeds, FEEDS["lap_times"], [D1, D2])
+    assert {r["lap"]: r["milliseconds"] for r in loader.table("lap_times").collect()} == {1: 90000, 2: 88000}
+    above, kept, _ = plans[0].partition("InMemoryRelation")
+    assert kept and "Exchange" not in above
