@@ -65,11 +65,12 @@ def stint_pace_of(lap_times: DataFrame, pit_laps: DataFrame) -> DataFrame:
     """Mean lap time and wear, in milliseconds a lap, of every stint.
 
     Pit laps are counted before each lap of the same car, which needs no join by
-    range; a pit lap ends its stint and isn't measured, nor is a red-flag lap."""
+    range; a pit lap ends its stint and isn't measured, nor is a red-flag lap.  Rows
+    are dealt by car first, so all of this happens where they lie."""
     lap = ["race_id", "driver_id", "lap"]
     laps = lap_times.select(*lap, lap_milliseconds().alias("ms"), F.lit(0).alias("pit"))
     stops = pit_laps.select(*lap).dropna().select(*lap, F.lit(None).cast("long").alias("ms"), F.lit(1).alias("pit"))
-    each = laps.union(stops).groupBy(*lap).agg(F.max("ms").alias("ms"), F.max("pit").alias("pit"))
+    each = laps.union(stops).repartition("race_id", "driver_id").groupBy(*lap).agg(F.max("ms").alias("ms"), F.max("pit").alias("pit"))
     before = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
     numbered = each.withColumn("stint", (1 + F.coalesce(F.sum("pit").over(before), F.lit(0))).cast("int"))
     return numbered.where((F.col("pit") == 0) & (F.col("ms") < RED_FLAG_MILLISECONDS)).groupBy("race_id", "driver_id", "stint").agg(

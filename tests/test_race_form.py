@@ -37,6 +37,8 @@ def test_stints_end_with_their_pit_lap(spark):
     pits = spark.createDataFrame([(1, 1, 3), (1, 1, 3), (1, 1, 4), (None, 1, 2), (1, 2, None)], "race_id long, driver_id long, lap int")
     found = stint_pace_of(spark.createDataFrame(laps, "race_id long, driver_id long, lap int, milliseconds long, time string"), pits)
     assert rows(found) == [(1, 1, 1, 1, 2, 2, 100500.0, 1000.0), (1, 1, 3, 5, 5, 1, 99000.0, None), (1, 2, 1, 1, 1, 1, 90000.0, None)]
+    plan, _, _ = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")
+    assert plan.count("Exchange hashpartitioning") == 1  # laps are shuffled once
 
 
 def test_unknown_ids_count_under_every_column(spark):
