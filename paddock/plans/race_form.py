@@ -94,11 +94,15 @@ def overtakes_of(lap_times: DataFrame, pit_laps: DataFrame, races: DataFrame, ci
 
     Two cars are compared on each two successive laps that neither stops on.  The
     cars of a lap, as many as are on track, are gathered in one row, and the pairs
-    that changed order are counted there without being listed."""
+    that changed order are counted there without being listed.  A car has one row a
+    lap.  Rows are dealt by race once, and every later step finds them together."""
     lap = ["race_id", "driver_id", "lap"]
-    driven = lap_times.select(*lap, "position").where("position IS NOT NULL").join(pit_laps.select(*lap).distinct(), lap, "left_anti")
-    before = driven.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"), F.col("position").alias("was"))
-    orders = driven.join(before, lap).groupBy("race_id", "lap").agg(F.collect_list(F.struct("was", "position")).alias("cars"))
+    laps = lap_times.select(*lap, "position", F.lit(0).alias("pit")).dropna()
+    stops = pit_laps.select(*lap).dropna().select(*lap, F.lit(None).cast("int").alias("position"), F.lit(1).alias("pit"))
+    each = laps.union(stops).repartition("race_id").groupBy(*lap).agg(F.max("position").alias("position"), F.max("pit").alias("pit"))
+    car = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    last = each.where("pit = 0").withColumns({"was": F.lag("position").over(car), "was_lap": F.lag("lap").over(car)})
+    orders = last.where("was_lap = lap - 1").groupBy("race_id", "lap").agg(F.collect_list(F.struct("was", "position")).alias("cars"))
     passed = F.transform("cars", lambda x: F.size(F.filter("cars", lambda y: (x["was"] > y["was"]) & (x["position"] < y["position"]))))
     counts = orders.select(
         "race_id", (F.size("cars") * (F.size("cars") - 1) / 2).cast("long").alias("comparisons"), F.aggregate(passed, F.lit(0), lambda a, b: a + b).alias("overtakes")

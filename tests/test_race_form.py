@@ -1,6 +1,8 @@
 """Form analyses and the id check on hand-written rows."""
 
-from paddock.plans.race_form import championship_progress_of, stint_pace_of, teammate_duels_of, unknown_ids_of
+import re
+
+from paddock.plans.race_form import championship_progress_of, overtakes_of, stint_pace_of, teammate_duels_of, unknown_ids_of
 from paddock.sources.feeds import FACTS
 
 
@@ -41,6 +43,21 @@ def test_stints_end_with_their_pit_lap(spark):
     assert plan.count("Exchange hashpartitioning") == 1  # laps are shuffled once
 
 
+def test_passes_count_between_laps_that_neither_car_stops_on(spark):
+    laps = [
+        (1, 1, 1, 1), (1, 2, 1, 2), (1, 3, 1, 3), (1, 1, 2, 2), (1, 2, 2, 1), (1, 3, 2, 3),  # 2 passes 1
+        (1, 1, 3, 1), (1, 2, 3, 3), (1, 3, 3, 2), (1, 1, 4, 2), (1, 3, 4, 1),  # 2 stops on lap 3; 1 passes nobody, 3 passes 1
+        (1, 1, 5, None), (1, 3, 5, 1), (1, 1, 6, 1), (1, 3, 6, 2),  # no place on lap 5
+    ]
+    pits = spark.createDataFrame([(1, 2, 3), (1, 2, 3), (None, 1, 2)], "race_id long, driver_id long, lap int")
+    races = spark.createDataFrame([(1, 7), (2, 7)], "race_id long, circuit_id long")
+    circuits = spark.createDataFrame([(7, "Ring")], "circuit_id long, name string")
+    found = overtakes_of(spark.createDataFrame(laps, "race_id long, driver_id long, lap int, position int"), pits, races, circuits)
+    assert rows(found) == [(7, "Ring", 1, 5, 2, 0.4)]
+    # Laps are dealt by race alone, once, and not again by car or lap.
+    assert not re.search(r"Exchange hashpartitioning\(race_id#\d+L, (driver_id|lap)#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_unknown_ids_count_under_every_column(spark):
     known = {"races": "race_id long, circuit_id long", "drivers": "driver_id long", "constructors": "constructor_id long", "circuits": "circuit_id long"}
     held = {"races": [(1, 5), (2, 6), (3, None)], "drivers": [(1,)], "constructors": [(1,)], "circuits": [(5,)]}
