@@ -304,3 +304,40 @@ def test_history_of_facts_is_shuffled_once_for_batches_and_table(spark, feeds, s
     assert {r["lap"]: r["milliseconds"] for r in loader.table("lap_times").collect()} == {1: 90000, 2: 88000}
     above, kept, _ = plans[0].partition("InMemoryRelation")
     assert kept and "Exchange" not in above
+
+
+def test_a_fact_drop_writes_its_folders_once_and_mends_a_stopped_write(spark, feeds, scratch, monkeypatch):
+    from paddock.plans import ingest
+
+    def load(loader, drop):
+        rows, quarantined = ingest.load_feed(loader.wh, feeds, "results", drop)
+        loader.wh.record(drop, "ingest:results", "results", row_count=rows, quarantined=quarantined)
+
+    written, write = [], ingest.overwrite_partitions
+
+    def noting(rows, path, *args, **kwargs):
+        written.append(path.removeprefix(scratch))
+        write(rows, path, *args, **kwargs)
+
+    def stopping(rows, path, *args, **kwargs):
+        if "/tables/" in path:
+            # Folders are replaced one by one; here the stop leaves one without its earlier rows.
+            write(rows.filter("file_date = '2024-01-15'"), path, *args, **kwargs)
+            raise RuntimeError("stopped")
+        write(rows, path, *args, **kwargs)
+
+    whole, stopped = (DropLoader(spark, feeds, f"{scratch}/{name}") for name in ("whole", "stopped"))
+    for loader in (whole, stopped):
+        load(loader, D1)
+        load(loader, D2)
+    monkeypatch.setattr(ingest, "overwrite_partitions", noting)
+    load(whole, D3)
+    assert [p for p in written if "quarantine" not in p] == ["/whole/batches/results", "/whole/tables/results"]
+    assert not whole.wh.exists(f"{scratch}/whole/staging")
+    monkeypatch.setattr(ingest, "overwrite_partitions", stopping)
+    with pytest.raises(RuntimeError):
+        load(stopped, D3)
+    assert table_rows(stopped, "results") != table_rows(whole, "results")
+    monkeypatch.setattr(ingest, "overwrite_partitions", write)
+    load(DropLoader(spark, feeds, f"{scratch}/stopped"), D3)
+    assert table_rows(stopped, "results") == table_rows(whole, "results")
