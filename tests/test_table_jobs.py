@@ -42,6 +42,24 @@ def test_partition_overwrite_equals_brute_force(spark, sf):
     assert rows(got) == rows(expected)
 
 
+def test_replaced_races_share_folders_with_others(spark, scratch):
+    schema = "race_id long, driver_id long, race_group long"
+    path = f"{scratch}/results"
+    spark.createDataFrame([(1, 1, 0), (1, 2, 0), (2, 1, 0), (300, 1, 1)], schema).write.partitionBy("race_group").parquet(path)
+    read = lambda: spark.read.schema(schema).parquet(path)
+    files = lambda: {r[0] for r in read().where("race_group = 1").select("_metadata.file_path").collect()}
+    untouched = files()
+    tj.replace_whole_races(read(), spark.createDataFrame([(1, 3, 0), (3, 1, 0)], schema), path)
+    assert sorted(map(tuple, read().select("race_id", "driver_id").collect())) == [(1, 3), (2, 1), (3, 1), (300, 1)]
+    assert files() == untouched
+
+
+def test_partition_overwrite_writes_fewer_folders_than_races(spark, sf):
+    stored = tj.results_partition_overwrite(spark, sf)
+    ranges = stored.select(F.floor(F.col("race_id") / 256)).distinct().count()
+    assert len({f.rsplit("/", 1)[0] for f in stored.inputFiles()}) == ranges
+
+
 def test_score_update_and_delete_where(spark, sf):
     results = q.ingest_results(spark, sf)
     cols = ["result_id", "race_id", "driver_id", "position", "points", "file_date"]
