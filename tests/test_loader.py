@@ -9,7 +9,7 @@ from paddock.plans.backfill import backfill_reports
 from paddock.plans.drops import DropLoader, load_feeds
 from paddock.plans.warehouse import Warehouse
 from paddock.plans.withdraw import withdraw
-from paddock.sources.feeds import FEEDS
+from paddock.sources.feeds import FACTS, FEEDS
 from paddock.sources.readers import ParquetFeeds
 
 D1, D2, D3 = "2024-01-01", "2024-01-08", "2024-01-15"
@@ -231,6 +231,12 @@ def test_a_withdrawn_drop_was_never_delivered(spark, scratch, drop):
     assert {name: table_rows(again, name) for name in TABLES} == wanted
 
 
+def test_a_withdrawal_writes_fact_folders_once(spark, feeds, scratch):
+    loader = DropLoader(spark, feeds, f"{scratch}/a").run(reports=True)
+    assert withdraw(loader.wh, D2)
+    assert not any(loader.wh.exists(loader.wh.staging_path(f"{feed}-withdraw", D2)) for feed in FACTS)
+
+
 def test_a_stopped_withdrawal_is_finished_by_the_next(spark, feeds, scratch, monkeypatch):
     loader = DropLoader(spark, feeds, f"{scratch}/a").run(reports=True)
     with monkeypatch.context() as m:
