@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from paddock.operators.transforms import affected_partitions, rows_in_partitions, touched_partition_values
-from paddock.plans import analysis
+from paddock.plans import analysis, reports
 from paddock.plans.reports import driver_standings_of
 from paddock.sinks.writers import write_partitioned
 
@@ -80,3 +80,12 @@ def test_a_merge_that_empties_a_partition_removes_it(spark, scratch):
     staged_merge(wh, "t", schema, "2024-01-01", "race_year", merged)
     after = sorted(tuple(r) for r in wh.read(wh.table_path("t"), schema).collect())
     assert after == [(2, "B", 2021), (3, "c", 2022)]
+
+
+def test_results_without_a_driver_name_stay_in_one_pass(spark):
+    """A name keeps its lowest result id in a race; rows without a name all stay."""
+    columns = "result_id long, " + reports.RACE_RESULTS_SCHEMA
+    row = lambda result, name: (result, 1, 2020, "r", None, "c", name, 1, "n", "t", 1, "1", 1, float(result), 1, "d1", None)
+    batch = reports.race_results_batch(spark.createDataFrame([row(2, "A"), row(1, "A"), row(3, None), row(3, None)], columns))
+    assert sorted((r.driver_name or "", r.points) for r in batch.collect()) == [("", 3.0), ("", 3.0), ("A", 1.0)]
+    assert "Union" not in batch._jdf.queryExecution().optimizedPlan().toString()
